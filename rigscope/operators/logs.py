@@ -53,12 +53,12 @@ def clean_logs(lines: DataFrame, value: str = "value") -> DataFrame:
 def line_validity(lines: DataFrame, value: str = "value") -> DataFrame:
     """The input lines with a boolean ``valid`` (what :func:`clean_logs` keeps)
     and ``n_fields``; the value is kept."""
-    parts = parsing.split_line(F.col(value))
-    fields = parsing.field_columns(parts)
+    split = lines.select("*", parsing.split_line(F.col(value)).alias(_PARTS))
+    parts = F.col(_PARTS)
     valid = F.size(parts) == len(SAMPLE_FIELDS)
-    for f in fields:
+    for f in parsing.field_columns(parts):
         valid = valid & f.isNotNull()
-    return lines.select("*", valid.alias("valid"), F.size(parts).alias("n_fields"))
+    return split.select(*lines.columns, valid.alias("valid"), F.size(parts).alias("n_fields"))
 
 
 def count_lines(lines: DataFrame) -> DataFrame:

@@ -65,8 +65,9 @@ def valid_lines(records: DataFrame) -> DataFrame:
     dropped."""
     text = parsing.decode_utf8_strict(F.col("value"))
     device = F.make_valid_utf8(F.col("key").cast("string"))
-    parts = parsing.split_line(text)
-    base = records.select("partition", "offset", "timestamp", device.alias("device"),
-                          text.alias("text"), F.size(parts).alias("_n"),
-                          *parsing.field_columns(parts))
+    decoded = records.select("partition", "offset", "timestamp", device.alias("device"),
+                             text.alias("text"))
+    split = decoded.select("*", parsing.split_line(F.col("text")).alias("_parts"))
+    base = split.select("partition", "offset", "timestamp", "device", "text",
+                        F.size("_parts").alias("_n"), *parsing.field_columns(F.col("_parts")))
     return base.where(F.col("text").isNotNull() & parsing.is_complete(F.col("_n"))).drop("_n")

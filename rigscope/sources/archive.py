@@ -117,8 +117,20 @@ def publish_version(df: DataFrame, root: str) -> str:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Newest complete version folder under ``root``, or None."""
-    markers = list_archive_files(spark, root, "_SUCCESS")
-    top = (markers.select(F.regexp_extract("path", r"^(.*)/_SUCCESS$", 1).alias("v"))
-           .agg(F.max("v")).first()[0])
-    return top or None
+    """Newest complete version folder under ``root``, or None.
+
+    Lists only the version folders of ``root`` through the Hadoop file system
+    of the path (a handful of entries) and keeps those with a ``_SUCCESS``
+    marker.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()),
+                   reverse=True)
+    for name in names:
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(base, f"{name}/_SUCCESS")):
+            return f"{root.rstrip('/')}/{name}"
+    return None

@@ -42,11 +42,11 @@ def publish(messages: DataFrame, sink_format: str = "kafka", options: dict | Non
     producer raises on a failed delivery, which fails the task and the job.
     """
     opts = dict(options or {})
-    cols = ["key", "value"] + (["capture"] if sink_format != "kafka" else [])
+    path = opts.pop("path", None)
+    cols = ["key", "value"] + (["capture", "seq"] if sink_format != "kafka" else [])
     ordered = messages.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
     writer = ordered.select(*cols).write.options(**opts)
     if sink_format == "kafka":
         writer.format("kafka").save()
     else:
-        path = opts.pop("path")
         writer.mode("errorifexists").format(sink_format).save(path)

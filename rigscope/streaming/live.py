@@ -24,9 +24,10 @@ def parse_stream(records: DataFrame) -> DataFrame:
     timestamp and the rig (``device``, the key as text).  Bad or missing
     fields are NULL; undecodable bytes become U+FFFD."""
     dec = decode_records(records)
-    parts = parsing.split_line(F.col("text"))
-    return dec.select("partition", "offset", "timestamp", "device",
-                      *parsing.field_columns(parts))
+    split = dec.select("partition", "offset", "timestamp", "device",
+                       parsing.split_line(F.col("text")).alias("_parts"))
+    return split.select("partition", "offset", "timestamp", "device",
+                        *parsing.field_columns(F.col("_parts")))
 
 
 def measured_lines(records: DataFrame) -> DataFrame:
