@@ -162,6 +162,191 @@ REBASE_RUNS_SQL = _with(
     "SELECT path, line_no, time, cycle, conf, run + 255 * b AS run, x, y, z, b::INTEGER AS batch "
     "FROM (SELECT *, unnest(range(4)) AS b FROM clean)")
 
+
+# NaN test on x that also catches NaNs with a sign or payload, which DuckDB's
+# isnan() does not report.
+_NAN_X = "(isnan(x) OR lower(x::VARCHAR) LIKE '%nan%')"
+
+
+def _field_exprs(parts: str) -> str:
+    cols = []
+    for i, (name, expr) in enumerate(_FIELDS):
+        t = _TRIM.format(f=f"{parts}[{i + 1}]")
+        cols.append(expr.format(t=t) + f" AS {name}")
+    return ", ".join(cols)
+
+
+_COMPLETE = ("n_fields = 7 AND time IS NOT NULL AND cycle IS NOT NULL AND conf IS NOT NULL "
+             "AND run IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
+
+# Topic records whose value is UTF-8 and a valid log line, parsed.
+VALID_RECORDS_CTE = (
+    "rec_text AS (SELECT partition, \"offset\", \"timestamp\", "
+    "CASE WHEN key IS NULL THEN NULL ELSE try(decode(key)) END AS device, "
+    "try(decode(value)) AS text FROM stream_records), "
+    "rec_split AS (SELECT *, string_split(replace(text, ',', ':'), ':') AS p FROM rec_text "
+    "WHERE text IS NOT NULL), "
+    "rec_parsed AS (SELECT partition, \"offset\", \"timestamp\", device, text, "
+    "len(p) AS n_fields, " + _field_exprs("p") + " FROM rec_split), "
+    "rec_valid AS (SELECT * FROM rec_parsed WHERE " + _COMPLETE + "), "
+    "rec_measured AS (SELECT * FROM rec_valid WHERE NOT isnan(time))")
+
+# Raw readings once per (capture, seq), with position and rig labels.
+LABELLED_READINGS_CTE = (
+    "rd AS (SELECT DISTINCT ON (capture, seq) * FROM raw_readings), "
+    "rd_pos AS (SELECT *, coalesce(x >= 0 AND NOT " + _NAN_X + ", false) AS pos, "
+    "row_number() OVER (PARTITION BY capture ORDER BY seq) - 1 AS idx FROM rd), "
+    "rd_edge AS (SELECT *, pos AND NOT coalesce(lag(pos) OVER (PARTITION BY capture "
+    "ORDER BY seq), false) AS edge FROM rd_pos), "
+    "rd_cyc AS (SELECT *, (sum(edge::INTEGER) OVER (PARTITION BY capture ORDER BY seq "
+    "ROWS UNBOUNDED PRECEDING))::BIGINT AS cycle FROM rd_edge), "
+    "rd_lab AS (SELECT *, cycle // 500 AS run, (cycle // 500) % 18 AS conf FROM rd_cyc)")
+
+
+def _line(time: str, cycle: str, conf: str, run: str, x: str, y: str, z: str) -> str:
+    return (f"printf('%.6f', {time}) || ':' || {cycle}::VARCHAR || ':' || {conf}::VARCHAR "
+            f"|| ':' || {run}::VARCHAR || ':' || printf('%.6f', {x}) || ',' || "
+            f"printf('%.6f', {y}) || ',' || printf('%.6f', {z})")
+
+
+def _histogram(values_sql: str, keys: tuple[str, ...], bins: int) -> str:
+    """Equal-width histogram per group; ``values_sql`` yields keys and v."""
+    k = ", ".join(keys)
+    kp = (k + ", ") if keys else ""
+    on = " AND ".join([f"e.{c} IS NOT DISTINCT FROM v.{c}" for c in keys] + ["TRUE"])
+    grp = f"GROUP BY {k}" if keys else ""
+    return (
+        f"WITH v AS (SELECT {kp}v FROM ({values_sql}) WHERE v IS NOT NULL AND NOT isnan(v)), "
+        f"r AS (SELECT {kp}min(v) AS lo0, max(v) AS hi0 FROM v {grp}), "
+        "b AS (SELECT *, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, "
+        "CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r WHERE lo0 IS NOT NULL), "
+        f"e AS (SELECT {kp}i AS bin, lo + i::DOUBLE * ((hi - lo) / {bins}.0) AS e_lo, "
+        f"CASE WHEN i + 1 = {bins} THEN hi ELSE lo + (i + 1)::DOUBLE * ((hi - lo) / {bins}.0) "
+        f"END AS e_hi FROM b, range({bins}) AS t(i)) "
+        f"SELECT {', '.join('e.' + c for c in keys) + ', ' if keys else ''}e.bin::INTEGER AS bin, "
+        "e.e_lo AS lo, e.e_hi AS hi, count(v.v)::BIGINT AS cnt FROM e LEFT JOIN v ON "
+        f"{on} AND v.v >= e.e_lo AND (v.v < e.e_hi OR (e.bin = {bins - 1} AND v.v <= e.e_hi)) "
+        f"GROUP BY {', '.join('e.' + c for c in keys) + ', ' if keys else ''}e.bin, e.e_lo, e.e_hi")
+
+
+READING_GAPS_SQL = (
+    "SELECT capture, count(*)::BIGINT AS n_rows, count(DISTINCT seq)::BIGINT AS n_readings, "
+    "max(seq) AS max_seq, (max(seq) + 1 - count(DISTINCT seq))::BIGINT AS n_missing, "
+    "(count(*) - count(DISTINCT seq))::BIGINT AS n_resent, "
+    "(count(DISTINCT seq) FILTER (WHERE " + _NAN_X + "))::BIGINT AS n_nan, "
+    "max(time) - min(time) AS span_s FROM raw_readings GROUP BY capture")
+SAMPLING_RATE_SQL = (
+    "WITH b AS (SELECT capture, seq // 10000 AS block, max(time) AS t FROM raw_readings "
+    "GROUP BY capture, seq // 10000), "
+    "c AS (SELECT capture, max(seq) AS m FROM raw_readings GROUP BY capture) "
+    "SELECT b.capture, b.block, CASE WHEN b.block >= 1 AND p.t IS NOT NULL "
+    "THEN 10000.0 / (b.t - p.t) END AS hz FROM b JOIN c ON b.capture = c.capture "
+    "LEFT JOIN b AS p ON p.capture = b.capture AND p.block = b.block - 1 "
+    "WHERE c.m >= (b.block + 1) * 10000 - 1")
+SLICE_SERIES_SQL = (
+    f"WITH {LABELLED_READINGS_CTE} SELECT capture, idx, seq, x, y, z FROM rd_lab "
+    "WHERE idx >= 0 AND idx < 2000")
+PHASE_PORTRAIT_SQL = (
+    f"WITH {LABELLED_READINGS_CTE} SELECT capture, idx, x, y FROM rd_lab "
+    "WHERE idx >= 0 AND idx < 2500")
+SEGMENT_CYCLES_SQL = f"WITH {LABELLED_READINGS_CTE} SELECT capture, seq, edge, cycle FROM rd_lab"
+UNROLLED_PORTRAIT_SQL = (
+    f"WITH {LABELLED_READINGS_CTE} SELECT capture, idx, cycle, x + 2.0 * cycle AS u, y "
+    "FROM rd_lab WHERE idx >= 35000 AND idx < 40000")
+LIVE_SEGMENT_READINGS_SQL = (
+    f"WITH {LABELLED_READINGS_CTE} SELECT capture, seq, edge, cycle, run, conf FROM rd_lab")
+ARCHIVE_RAW_READINGS_SQL = (
+    f"WITH {LABELLED_READINGS_CTE} SELECT capture, seq, conf, "
+    + _line("time", "cycle", "conf", "run", "x", "y", "z") + " AS value FROM rd_lab")
+PUBLISH_RAW_READINGS_SQL = (
+    f"WITH {LABELLED_READINGS_CTE} SELECT encode(capture) AS key, encode("
+    + _line("time", "cycle", "conf", "run", "x", "y", "z") + ") AS value, seq FROM rd_lab")
+
+_SIGNED = "(CASE WHEN {h} * 256 + {l} >= 32768 THEN {h} * 256 + {l} - 65536 ELSE {h} * 256 + {l} END)"
+
+
+def _signed(c: str) -> str:
+    return _SIGNED.format(h=f"{c}_h", l=f"{c}_l")
+
+
+_DECODED = (
+    f"{_signed('accel_xout')}::DOUBLE * (16 / 32768) AS accel_x, "
+    f"{_signed('accel_yout')}::DOUBLE * (16 / 32768) AS accel_y, "
+    f"{_signed('accel_zout')}::DOUBLE * (16 / 32768) AS accel_z, "
+    f"{_signed('temp_out')}::DOUBLE / 340.0 + 36.53 AS temp_c, "
+    f"{_signed('gyro_xout')}::INTEGER AS gyro_x, "
+    f"{_signed('gyro_yout')}::INTEGER AS gyro_y, "
+    f"{_signed('gyro_zout')}::INTEGER AS gyro_z")
+DECODE_REGISTER_DUMPS_SQL = f"SELECT path, line_no, {_DECODED} FROM register_dumps"
+REGISTER_TRACES_SQL = (
+    "SELECT path, idx, accel_x, accel_y, accel_z, temp_c, gyro_x, gyro_y, gyro_z FROM ("
+    f"SELECT path, row_number() OVER (PARTITION BY path ORDER BY line_no) - 1 AS idx, {_DECODED} "
+    "FROM (SELECT DISTINCT ON (path, line_no) * FROM register_dumps)) WHERE idx >= 0 AND idx < 2000")
+LATE_RECORD_REPORT_SQL = (
+    "SELECT partition, \"offset\", \"timestamp\", "
+    "(epoch_us(prior) - epoch_us(\"timestamp\")) / 1e6 AS lag_s FROM ("
+    "SELECT partition, \"offset\", \"timestamp\", max(\"timestamp\") OVER (PARTITION BY partition "
+    "ORDER BY \"offset\" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior "
+    "FROM stream_records) WHERE epoch_us(prior) - epoch_us(\"timestamp\") > 5000000")
+DEDUPE_STREAM_RECORDS_SQL = (
+    "SELECT partition, \"offset\", \"timestamp\", key, value FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY key, value, \"timestamp\" "
+    "ORDER BY partition, \"offset\") AS rn FROM stream_records) WHERE rn = 1")
+_WINDOWED = (
+    f"WITH {VALID_RECORDS_CTE}, "
+    "w AS (SELECT *, epoch_us(\"timestamp\") // 5000000 * 5000000 AS b FROM rec_measured), "
+    "ww AS (SELECT *, b AS ws FROM w UNION ALL SELECT *, b - 5000000 AS ws FROM w), "
+    "agg AS (SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, "
+    "ws, device, conf, cycle, min(time) AS mint, max(time) AS maxt, count(*)::BIGINT AS n "
+    "FROM ww GROUP BY ws, device, conf, cycle), "
+    "closed AS (SELECT * FROM agg WHERE ws + 10000000 <= "
+    "(SELECT max(epoch_us(\"timestamp\")) FROM stream_records) - 5000000) ")
+WINDOWED_CYCLES_SQL = (
+    _WINDOWED + "SELECT window_start, window_end, device, conf, cycle, mint, maxt, n FROM closed")
+LIVE_SLOW_CYCLE_ALARMS_SQL = (
+    _WINDOWED + "SELECT c.window_start, c.window_end, c.device, c.conf, c.cycle, "
+    "t.q99::DOUBLE AS q99, c.maxt - c.mint AS duration_s, "
+    "CASE WHEN isnan(t.q99) THEN false ELSE c.maxt - c.mint > t.q99::DOUBLE END AS alarm "
+    "FROM closed c JOIN thresholds t ON c.conf = t.conf")
+LIVE_CYCLE_DURATIONS_SQL = (
+    f"WITH {VALID_RECORDS_CTE} SELECT device, conf, run, cycle, count(*)::BIGINT AS n, "
+    "min(\"timestamp\") AS first_ts, max(\"timestamp\") AS last_ts, max(time) - min(time) AS duration "
+    "FROM rec_measured GROUP BY device, conf, run, cycle")
+STREAM_TO_ARCHIVE_SQL = (
+    f"WITH {VALID_RECORDS_CTE} SELECT partition, \"offset\", conf, "
+    r"regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS value FROM rec_valid")
+FORMAT_SAMPLES_SQL = _with(
+    "SELECT path, line_no, " + _line("time", "cycle", "conf", "run", "x", "y", "z")
+    + " AS value FROM clean")
+REWRITE_ARCHIVE_BATCH_SQL = _with(
+    "SELECT conf, 1 AS batch, " + _line("time", "cycle", "conf", "(run + 255)", "x", "y", "z")
+    + " AS value FROM clean")
+LOG_FILE_QUALITY_SQL = _with(
+    "SELECT path, count(*)::BIGINT AS n_lines, (count(*) FILTER (WHERE ok))::BIGINT AS n_valid, "
+    "(count(*) FILTER (WHERE NOT ok))::BIGINT AS n_invalid, "
+    "min(line_no) FILTER (WHERE NOT ok) AS first_invalid, (sum(n) - count(*))::BIGINT AS "
+    "n_repeated_rows, max(len)::INTEGER AS max_length FROM ("
+    "SELECT path, line_no, count(*) AS n, bool_and(" + _COMPLETE + ") AS ok, "
+    "max(length(value)) AS len FROM parsed GROUP BY path, line_no) GROUP BY path")
+PATH_CONF_MISMATCH_SQL = _with(
+    "SELECT path, folder_conf, count(*)::BIGINT AS n_valid, "
+    "(count(*) FILTER (WHERE folder_conf IS NULL OR conf <> folder_conf))::BIGINT AS n_other_conf, "
+    "list_sort(list_distinct(list(conf))) AS confs FROM ("
+    "SELECT v.*, CASE WHEN regexp_matches(path, 'configs/[^/]*/') THEN (CASE WHEN "
+    "regexp_full_match(regexp_extract(path, 'configs/([^/]*)/', 1), '[+-]?[0-9]+') THEN "
+    "TRY_CAST(regexp_extract(path, 'configs/([^/]*)/', 1) AS BIGINT) END) END AS folder_conf "
+    "FROM (SELECT DISTINCT ON (path, line_no) path, line_no, conf FROM clean) v) "
+    "GROUP BY path, folder_conf")
+DURATION_HISTOGRAM_SQL = _with(
+    "SELECT * FROM (" + _histogram("SELECT duration AS v FROM durations WHERE duration < 6000",
+                                   (), 50) + ")")
+X_HISTOGRAM_SQL = _with("SELECT * FROM (" + _histogram("SELECT x AS v FROM clean", (), 50) + ")")
+CONF_DURATION_HISTOGRAMS_SQL = _with(
+    "SELECT h.conf, h.stage, n.name, h.bin, h.lo, h.hi, h.cnt FROM (" + _histogram(
+        "SELECT conf, 'all' AS stage, duration AS v FROM durations UNION ALL "
+        "SELECT conf, 'band' AS stage, duration AS v FROM band", ("conf", "stage"), 10)
+    + ") h LEFT JOIN names_min n ON h.conf = n.conf")
+
 # Query name -> reference SQL.
 QUERIES = {
     "parse_samples": PARSE_SAMPLES_SQL,
@@ -191,4 +376,28 @@ QUERIES = {
     "quarantine_invalid_lines": QUARANTINE_INVALID_LINES_SQL,
     "archive_to_parquet": ARCHIVE_TO_PARQUET_SQL,
     "rebase_runs": REBASE_RUNS_SQL,
+    "reading_gaps": READING_GAPS_SQL,
+    "sampling_rate": SAMPLING_RATE_SQL,
+    "slice_series": SLICE_SERIES_SQL,
+    "phase_portrait": PHASE_PORTRAIT_SQL,
+    "segment_cycles": SEGMENT_CYCLES_SQL,
+    "unrolled_portrait": UNROLLED_PORTRAIT_SQL,
+    "live_segment_readings": LIVE_SEGMENT_READINGS_SQL,
+    "archive_raw_readings": ARCHIVE_RAW_READINGS_SQL,
+    "publish_raw_readings": PUBLISH_RAW_READINGS_SQL,
+    "decode_register_dumps": DECODE_REGISTER_DUMPS_SQL,
+    "register_traces": REGISTER_TRACES_SQL,
+    "late_record_report": LATE_RECORD_REPORT_SQL,
+    "dedupe_stream_records": DEDUPE_STREAM_RECORDS_SQL,
+    "windowed_cycles": WINDOWED_CYCLES_SQL,
+    "live_slow_cycle_alarms": LIVE_SLOW_CYCLE_ALARMS_SQL,
+    "live_cycle_durations": LIVE_CYCLE_DURATIONS_SQL,
+    "stream_to_archive": STREAM_TO_ARCHIVE_SQL,
+    "format_samples": FORMAT_SAMPLES_SQL,
+    "rewrite_archive_batch": REWRITE_ARCHIVE_BATCH_SQL,
+    "log_file_quality": LOG_FILE_QUALITY_SQL,
+    "path_conf_mismatch": PATH_CONF_MISMATCH_SQL,
+    "duration_histogram": DURATION_HISTOGRAM_SQL,
+    "x_histogram": X_HISTOGRAM_SQL,
+    "conf_duration_histograms": CONF_DURATION_HISTOGRAMS_SQL,
 }
