@@ -3,13 +3,14 @@
 The rig prints reals with C's ``%f``: six decimals, rounded half to even from
 the exact binary value of the double.  Java's formatter rounds the shortest
 decimal representation half up instead, so ``0.0078125`` would print as
-``0.007813`` where the rig prints ``0.007812``.  :func:`printf_fixed6` does the
-rounding exactly with double arithmetic that Spark evaluates in codegen.
+``0.007813`` where the rig prints ``0.007812``.  :func:`with_fixed6` does the
+rounding exactly with double arithmetic (an exact product split in two
+doubles) that Spark evaluates in codegen, staged over a few projections.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Above this magnitude the integer part times 10**6 no longer fits a bigint;
@@ -24,17 +25,78 @@ def _lit(v: float) -> Column:
     return F.lit(v).cast("double")
 
 
-def printf_fixed6(v: Column) -> Column:
-    """Format a double like C ``printf("%f")``.
+def _stages(v: str, tag: str) -> list[list[Column]]:
+    """Successive projections that format column ``v`` into ``{tag}_txt``.
+
+    Each intermediate is its own column, so it is computed once; chaining
+    the arithmetic as one expression would repeat subtrees and bloat codegen.
+    """
+    def c(name: str) -> Column:
+        return F.col(f"{tag}_{name}")
+
+    x = F.col(v)
+    finite = ~F.isnan(x) & (F.abs(x) < _lit(_EXACT_LIMIT))
+    return [
+        # v - trunc(v) is exact; fr lies in (-1, 1).
+        [F.when(finite, x.try_cast("bigint")).alias(f"{tag}_ip")],
+        [(x - c("ip").cast("double")).alias(f"{tag}_fr")],
+        # fr * 1e6 as an exact sum p + err (Dekker's product; 1e6 needs no split).
+        [(c("fr") * _lit(_MICRO)).alias(f"{tag}_p"),
+         (c("fr") * _lit(_SPLITTER)).alias(f"{tag}_c")],
+        [(c("c") - (c("c") - c("fr"))).alias(f"{tag}_hi"), F.rint(c("p")).alias(f"{tag}_n")],
+        [(c("fr") - c("hi")).alias(f"{tag}_lo"), (c("p") - c("n")).alias(f"{tag}_d")],
+        [((c("hi") * _lit(_MICRO) - c("p")) + c("lo") * _lit(_MICRO)).alias(f"{tag}_err"),
+         (_lit(0.5) - c("d")).alias(f"{tag}_up"), (_lit(-0.5) - c("d")).alias(f"{tag}_dn"),
+         (F.pmod(c("n"), _lit(2.0)) == 0).alias(f"{tag}_even")],
+        [F.when(c("err") > c("up"), c("n") + 1)
+         .when(c("err") < c("dn"), c("n") - 1)
+         .when(c("err") == c("up"), F.when(c("even"), c("n")).otherwise(c("n") + 1))
+         .when(c("err") == c("dn"), F.when(c("even"), c("n")).otherwise(c("n") - 1))
+         .otherwise(c("n")).cast("bigint").alias(f"{tag}_r")],
+        [F.abs(c("r")).alias(f"{tag}_fa")],
+        [_text(x, c("ip"), c("fa"), finite).alias(f"{tag}_txt")],
+    ]
+
+
+def _text(x: Column, ip: Column, frac_abs: Column, finite: Column) -> Column:
+    # ip and the rounded fraction share a sign; |rounded| <= 10**6.
+    carry = frac_abs >= F.lit(_MICRO)
+    int_part = F.abs(ip) + F.when(carry, F.lit(1)).otherwise(F.lit(0))
+    frac = frac_abs - F.when(carry, F.lit(_MICRO)).otherwise(F.lit(0))
+    negative = (x < 0) | ((x == 0) & (x.cast("string") == "-0.0"))
+    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")),
+                    int_part.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 6, "0"))
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(x), F.lit("nan"))
+            .when(x == float("inf"), F.lit("inf"))
+            .when(x == float("-inf"), F.lit("-inf"))
+            .when(finite, text)
+            .otherwise(F.format_string("%.6f", x)))
+
 
-    NaN prints ``nan``, infinities ``inf`` and ``-inf``, negative zero and
+def with_fixed6(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add text columns formatted like C ``printf("%f")``.
+
+    ``columns`` maps each new column to the double column it formats.  NaN
+    prints ``nan``, infinities ``inf`` and ``-inf``; negative zero and
     negative values that round to zero keep their sign (``-0.000000``).
     """
-    finite = ~F.isnan(v) & (F.abs(v) < _lit(_EXACT_LIMIT))
-    ip = F.when(finite, v.try_cast("bigint"))
-    # v - trunc(v) is exact; fr lies in (-1, 1).
-    fr = v - ip.cast("double")
-    # fr * 1e6 as an exact sum p + err (Dekker's product; 1e6 needs no split).
+    original = list(df.columns)
+    plans = [(new, src, f"_fx{i}") for i, (new, src) in enumerate(columns.items())]
+    all_stages = [_stages(src, tag) for _, src, tag in plans]
+    out = df
+    for depth in range(len(all_stages[0])):
+        out = out.select("*", *[col for stages in all_stages for col in stages[depth]])
+    return out.select(*original, *[F.col(f"{tag}_txt").alias(new) for new, _, tag in plans])
+
+
+def printf_fixed6(v: Column) -> Column:
+    """Single-expression form of :func:`with_fixed6` for one value; prefer
+    :func:`with_fixed6` on large tables."""
+    x = v
+    finite = ~F.isnan(x) & (F.abs(x) < _lit(_EXACT_LIMIT))
+    ip = F.when(finite, x.try_cast("bigint"))
+    fr = x - ip.cast("double")
     p = fr * _lit(_MICRO)
     c = fr * _lit(_SPLITTER)
     hi = c - (c - fr)
@@ -42,47 +104,25 @@ def printf_fixed6(v: Column) -> Column:
     err = (hi * _lit(_MICRO) - p) + lo * _lit(_MICRO)
     n = F.rint(p)
     d = p - n
-    upper = _lit(0.5) - d
-    lower = _lit(-0.5) - d
+    up = _lit(0.5) - d
+    dn = _lit(-0.5) - d
     even = F.pmod(n, _lit(2.0)) == 0
-    rounded = (
-        F.when(err > upper, n + 1)
-        .when(err < lower, n - 1)
-        .when(err == upper, F.when(even, n).otherwise(n + 1))
-        .when(err == lower, F.when(even, n).otherwise(n - 1))
-        .otherwise(n)
-    )
-    # ip and the rounded fraction share a sign; |rounded| <= 10**6.
-    frac = F.abs(rounded.cast("bigint"))
-    carry = frac >= F.lit(_MICRO)
-    int_part = F.abs(ip) + F.when(carry, F.lit(1)).otherwise(F.lit(0))
-    frac = frac - F.when(carry, F.lit(_MICRO)).otherwise(F.lit(0))
-    negative = (v < 0) | ((v == 0) & (v.cast("string") == "-0.0"))
-    text = F.concat(
-        F.when(negative, F.lit("-")).otherwise(F.lit("")),
-        int_part.cast("string"),
-        F.lit("."),
-        F.lpad(frac.cast("string"), 6, "0"),
-    )
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(v), F.lit("nan"))
-        .when(v == float("inf"), F.lit("inf"))
-        .when(v == float("-inf"), F.lit("-inf"))
-        .when(finite, text)
-        .otherwise(F.format_string("%.6f", v))
-    )
-
-
-def format_line(time: Column, cycle: Column, conf: Column, run: Column,
-                x: Column, y: Column, z: Column) -> Column:
-    """``time:cycle:conf:run:x,y,z`` with integers in decimal, reals as ``%f``."""
-    return F.concat(
-        printf_fixed6(time), F.lit(":"),
-        cycle.cast("string"), F.lit(":"),
-        conf.cast("string"), F.lit(":"),
-        run.cast("string"), F.lit(":"),
-        printf_fixed6(x), F.lit(","),
-        printf_fixed6(y), F.lit(","),
-        printf_fixed6(z),
-    )
+    r = (F.when(err > up, n + 1).when(err < dn, n - 1)
+         .when(err == up, F.when(even, n).otherwise(n + 1))
+         .when(err == dn, F.when(even, n).otherwise(n - 1))
+         .otherwise(n)).cast("bigint")
+    return _text(x, ip, F.abs(r), finite)
+
+
+def with_log_line(df: DataFrame, out: str = "value", keep: tuple[str, ...] | None = None,
+                  time: str = "time", cycle: str = "cycle", conf: str = "conf",
+                  run: str = "run", x: str = "x", y: str = "y", z: str = "z") -> DataFrame:
+    """Add ``time:cycle:conf:run:x,y,z`` with integers in decimal and reals
+    printed as C ``%f``; returns ``keep`` columns (default: all) plus ``out``."""
+    base = keep if keep is not None else tuple(df.columns)
+    texts = with_fixed6(df, {"_t_time": time, "_t_x": x, "_t_y": y, "_t_z": z})
+    line = F.concat(F.col("_t_time"), F.lit(":"), F.col(cycle).cast("string"), F.lit(":"),
+                    F.col(conf).cast("string"), F.lit(":"), F.col(run).cast("string"),
+                    F.lit(":"), F.col("_t_x"), F.lit(","), F.col("_t_y"), F.lit(","),
+                    F.col("_t_z"))
+    return texts.select(*base, line.alias(out))

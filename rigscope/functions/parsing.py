@@ -71,6 +71,18 @@ def field_columns(parts: Column) -> list[Column]:
     return cols
 
 
+def parsed_fields(parts: Column, n_fields: str = "_n_fields") -> Column:
+    """The field count and seven typed fields as one generator expression.
+
+    ``select(..., parsed_fields(parts))`` yields the columns ``n_fields`` and
+    time .. z.  Emitting them through ``inline`` of a one-element array
+    evaluates every parse exactly once per line: a filter on the parsed
+    columns cannot be pushed below the generator, whereas a filter above a
+    plain projection would be rewritten to re-evaluate each parse.
+    """
+    return F.inline(F.array(F.struct(F.size(parts).alias(n_fields), *field_columns(parts))))
+
+
 def is_complete(n_fields: Column) -> Column:
     """True when a split line has exactly seven fields and all of them parsed."""
     ok = n_fields == len(SAMPLE_FIELDS)

@@ -33,9 +33,8 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
         raise ValueError("bins must be at least 1")
     vals = _values(df, [], value)
     rng = vals.agg(F.min(_V).alias("lo"), F.max(_V).alias("hi"))
-    lo0 = rng.select("lo").scalar()
-    hi0 = rng.select("hi").scalar()
-    lo, hi = binning.bounds(lo0, hi0)
+    bounds = rng.select(F.struct("lo", "hi")).scalar()
+    lo, hi = binning.bounds(bounds["lo"], bounds["hi"])
     counts = (vals.select(binning.bin_index(F.col(_V), lo, hi, bins).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("cnt")))
     lo_b, hi_b = binning.bounds(F.col("lo"), F.col("hi"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigscope.functions import parsing
-from rigscope.functions.formatting import format_line
+from rigscope.functions.formatting import with_log_line
 
 SAMPLE_FIELDS = parsing.SAMPLE_FIELDS
 LINE_KEYS = ("path", "line_no")
@@ -25,11 +25,7 @@ def _with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines plus the field count and the seven typed fields (value dropped)."""
     keep = [c for c in lines.columns if c != value]
     split = lines.select(*keep, parsing.split_line(F.col(value)).alias(_PARTS))
-    return split.select(
-        *keep,
-        F.size(_PARTS).alias(_N_FIELDS),
-        *parsing.field_columns(F.col(_PARTS)),
-    )
+    return split.select(*keep, parsing.parsed_fields(F.col(_PARTS), _N_FIELDS))
 
 
 def parse_samples(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -54,11 +50,9 @@ def line_validity(lines: DataFrame, value: str = "value") -> DataFrame:
     """The input lines with a boolean ``valid`` (what :func:`clean_logs` keeps)
     and ``n_fields``; the value is kept."""
     split = lines.select("*", parsing.split_line(F.col(value)).alias(_PARTS))
-    parts = F.col(_PARTS)
-    valid = F.size(parts) == len(SAMPLE_FIELDS)
-    for f in parsing.field_columns(parts):
-        valid = valid & f.isNotNull()
-    return split.select(*lines.columns, valid.alias("valid"), F.size(parts).alias("n_fields"))
+    parsed = split.select(*lines.columns, parsing.parsed_fields(F.col(_PARTS), "n_fields"))
+    valid = parsing.is_complete(F.col("n_fields"))
+    return parsed.select(*lines.columns, valid.alias("valid"), "n_fields")
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -166,9 +160,7 @@ def path_conf_mismatch(lines: DataFrame) -> DataFrame:
 
 def format_samples(samples: DataFrame, keep: tuple[str, ...] = LINE_KEYS) -> DataFrame:
     """Turn sample rows back into log lines in the rig's text format."""
-    c = F.col
-    return samples.select(*keep, format_line(c("time"), c("cycle"), c("conf"), c("run"),
-                                             c("x"), c("y"), c("z")).alias("value"))
+    return with_log_line(samples, "value", keep=tuple(keep))
 
 
 def rebase_runs(samples: DataFrame, n: int = 4, stride: int = 255,

@@ -39,34 +39,37 @@ def _clean_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def _select_ranks(vals: DataFrame, keys: Sequence[str], brackets: DataFrame,
-                  n_probs: int) -> DataFrame:
+                  ps: Sequence[float]) -> DataFrame:
     """Exact values at ranks r0 and r1 of every (group, prob) bracket.
 
-    ``brackets`` has keys, ``_pi``, ``_a``, ``_b``, ``_r0``, ``_r1``, ``_pos``.
-    Returns keys, ``_pi``, ``_pos``, ``_r0``, ``_r1``, ``_v0``, ``_v1`` and
-    ``_ok`` (False when the bracket did not contain both ranks).
+    ``brackets`` has one row per group: keys, ``_n`` and arrays ``_a``/``_b``
+    of bracket bounds, one entry per probability.  Returns keys, ``_pi``,
+    ``_pos``, ``_r0``, ``_r1``, ``_v0``, ``_v1`` and ``_ok`` (False when the
+    bracket did not contain both ranks).
     """
-    # Wide form, one row per group, so the values are joined once.
-    wide = brackets.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_pi") == i, F.struct("_a", "_b"))).alias(f"_br{i}")
-        for i in range(n_probs)])
-    wide = broadcast_if_small(wide.checkpoint(eager=True))
-    joined = vals.join(wide, list(keys))
-    below = [F.count(F.when(F.col(_V) < F.col(f"_br{i}._a"), 1)).alias(f"_below{i}")
-             for i in range(n_probs)]
-    counts = joined.groupBy(*keys).agg(*below)
-    counts = counts.select(*keys, F.inline(F.array(*[
+    k = len(ps)
+    small = broadcast_if_small(brackets)
+    joined = vals.join(small, list(keys))
+    a = [F.col("_a")[i] for i in range(k)]
+    b = [F.col("_b")[i] for i in range(k)]
+    counts = joined.groupBy(*keys).agg(*[
+        F.count(F.when(F.col(_V) < a[i], 1)).alias(f"_below{i}") for i in range(k)])
+    ranks = brackets.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pi"),
+                 (F.lit(ps[i]) * (F.col(_N) - 1)).alias("_pos"))
+        for i in range(k)])))
+    ranks = (ranks.withColumn("_r0", F.floor("_pos").cast("bigint"))
+             .withColumn("_r1", F.ceil("_pos").cast("bigint")))
+    below = counts.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(i).alias("_pi"), F.col(f"_below{i}").alias("_below"))
-        for i in range(n_probs)])))
-    hits = F.array(*[
-        F.when((F.col(_V) >= F.col(f"_br{i}._a")) & (F.col(_V) <= F.col(f"_br{i}._b")),
-               F.lit(i)) for i in range(n_probs)])
+        for i in range(k)])))
+    hits = F.array(*[F.when((F.col(_V) >= a[i]) & (F.col(_V) <= b[i]), F.lit(i))
+                     for i in range(k)])
     cand = (joined.select(*keys, _V, F.explode(F.array_compact(hits)).alias("_pi"))
             .groupBy(*keys, "_pi", _V).agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy(*keys, "_pi").orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_cum", F.sum("_c").over(w))
-    cand = cand.join(counts, [*keys, "_pi"]).join(
-        brackets.select(*keys, "_pi", "_r0", "_r1", "_pos"), [*keys, "_pi"])
+    cand = cand.join(below, [*keys, "_pi"]).join(ranks, [*keys, "_pi"])
     lo = F.col("_cum") - F.col("_c") + F.col("_below")   # first rank held by this value
     hi = F.col("_cum") + F.col("_below")                 # one past its last rank
     covers0 = (lo <= F.col("_r0")) & (F.col("_r0") < hi)
@@ -90,13 +93,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
     ``probs`` maps output column names to probabilities in [0, 1].  NULL and
     NaN values are ignored; groups without values get no row.  Returns the keys
-    and one double column per probability.
+    and one double column per probability.  Runs two passes over ``df``
+    (checkpoint it first if it is expensive to recompute).
     """
     names = list(probs)
     ps = [float(probs[k]) for k in names]
     if not ps or any(not 0.0 <= p <= 1.0 for p in ps):
         raise ValueError("probabilities must be in [0, 1]")
     keys = list(keys)
+    k = len(ps)
     vals = _clean_values(df, keys, value)
     margin = 2.0 / accuracy
     lows = [max(0.0, p - margin) for p in ps]
@@ -104,28 +109,23 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     approx = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(_N),
         F.percentile_approx(_V, lows + highs, accuracy).alias("_ap"))
-    k = len(ps)
-    brackets = approx.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_pi"),
-                 F.col("_ap")[i].alias("_a"),
-                 F.col("_ap")[k + i].alias("_b"),
-                 (F.lit(ps[i]) * (F.col(_N) - 1)).alias("_pos"))
-        for i in range(k)])))
-    brackets = brackets.withColumn("_r0", F.floor("_pos").cast("bigint")) \
-                       .withColumn("_r1", F.ceil("_pos").cast("bigint"))
-    brackets = brackets.checkpoint(eager=True)
-    picked = _select_ranks(vals, keys, brackets, k).checkpoint(eager=True)
+    brackets = approx.select(
+        *keys, _N,
+        F.array(*[F.col("_ap")[i] for i in range(k)]).alias("_a"),
+        F.array(*[F.col("_ap")[k + i] for i in range(k)]).alias("_b"),
+    ).checkpoint(eager=True)
+    picked = _select_ranks(vals, keys, brackets, ps).checkpoint(eager=True)
     missed = picked.where(~F.col("_ok")).select(*keys).distinct()
     if missed.limit(1).count() > 0:
         # A sketch missed its rank bound: redo those groups over their full range.
         full = (brackets.join(missed, keys, "left_semi")
-                .withColumn("_a", F.lit(-math.inf)).withColumn("_b", F.lit(math.inf)))
-        redo = _select_ranks(vals.join(missed, keys, "left_semi"), keys, full, k)
+                .withColumn("_a", F.array_repeat(F.lit(-math.inf), k))
+                .withColumn("_b", F.array_repeat(F.lit(math.inf), k)))
+        redo = _select_ranks(vals.join(missed, keys, "left_semi"), keys, full, ps)
         picked = picked.where(F.col("_ok")).unionByName(redo)
-    result = picked.groupBy(*keys).agg(*[
+    return picked.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_pi") == i, _interpolate())).alias(names[i])
         for i in range(k)])
-    return result
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

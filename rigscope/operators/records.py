@@ -69,5 +69,5 @@ def valid_lines(records: DataFrame) -> DataFrame:
                              text.alias("text"))
     split = decoded.select("*", parsing.split_line(F.col("text")).alias("_parts"))
     base = split.select("partition", "offset", "timestamp", "device", "text",
-                        F.size("_parts").alias("_n"), *parsing.field_columns(F.col("_parts")))
+                        parsing.parsed_fields(F.col("_parts"), "_n"))
     return base.where(F.col("text").isNotNull() & parsing.is_complete(F.col("_n"))).drop("_n")

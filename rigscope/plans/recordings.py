@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigscope import workspace
-from rigscope.functions.formatting import format_line
+from rigscope.functions.formatting import with_log_line
 from rigscope.operators import registers, sequence, spectral
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables
@@ -32,11 +32,7 @@ def labelled_readings(readings: DataFrame) -> DataFrame:
 
 
 def _log_lines_of(labelled: DataFrame) -> DataFrame:
-    c = F.col
-    return labelled.select(
-        "capture", "seq", "conf",
-        format_line(c("time"), c("cycle"), c("conf"), c("run"), c("x"), c("y"), c("z"))
-        .alias("value"))
+    return with_log_line(labelled, "value", keep=("capture", "seq", "conf"))
 
 
 def archive_raw_readings(spark: SparkSession, folder: str,

@@ -16,24 +16,42 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as one large row group is read by a single task, which
+    leaves the CPU-heavy parsing on one core.  Only then are rows dealt
+    round-robin over ``defaultParallelism`` partitions; a large table already
+    has at least that many splits and is returned untouched, so no shuffle is
+    added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The log archive as one row per text line: path, line_no, value."""
-    return spark.read.schema(schemas.LOG_LINES).parquet(table_path(folder, "log_lines"))
+    return spread(spark.read.schema(schemas.LOG_LINES).parquet(table_path(folder, "log_lines")))
 
 
 def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Unlabelled recordings: capture, seq, time, x, y, z."""
-    return spark.read.schema(schemas.RAW_READINGS).parquet(table_path(folder, "raw_readings"))
+    return spread(spark.read.schema(schemas.RAW_READINGS)
+                  .parquet(table_path(folder, "raw_readings")))
 
 
 def register_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Register dumps already loaded as a table: path, line_no and 14 bytes."""
-    return spark.read.schema(schemas.REGISTER_DUMPS).parquet(table_path(folder, "register_dumps"))
+    return spread(spark.read.schema(schemas.REGISTER_DUMPS)
+                  .parquet(table_path(folder, "register_dumps")))
 
 
 def topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the live topic as a batch table."""
-    return spark.read.schema(schemas.TOPIC_RECORDS).parquet(table_path(folder, "stream_records"))
+    return spread(spark.read.schema(schemas.TOPIC_RECORDS)
+                  .parquet(table_path(folder, "stream_records")))
 
 
 def conf_names(spark: SparkSession, folder: str) -> DataFrame:
