@@ -7,7 +7,7 @@ leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a field: every code point at or below
@@ -23,6 +23,11 @@ REAL_FIELDS = ("time", "x", "y", "z")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # An optionally signed decimal real, with an optional exponent.
 REAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Spark's string-to-double cast (Java's parser) accepts REAL_PATTERN plus
+# hexadecimal literals (which contain an x), type suffixes (a trailing f or d)
+# and the words NaN and Infinity.  A field without an x whose last character
+# is a digit or a point is therefore valid exactly when the cast succeeds.
+PLAIN_LAST_CHARS = tuple("0123456789.")
 # Special reals, matched case-insensitively.
 NAN_WORDS = ("nan", "+nan", "-nan")
 POSITIVE_INFINITY_WORDS = ("inf", "+inf", "infinity", "+infinity")
@@ -34,31 +39,39 @@ def trim_controls(c: Column) -> Column:
     return F.btrim(c, F.lit(CONTROL_AND_SPACE))
 
 
-def parse_integer(field: Column) -> Column:
-    """Strict 64-bit integer: optional sign and decimal digits, else NULL."""
-    t = trim_controls(field)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
+def integer_of_trimmed(t: Column) -> Column:
+    """Strict 64-bit integer from a trimmed field: optional sign and decimal
+    digits (the ANSI cast rejects everything else and overflow), else NULL."""
+    return t.try_cast("bigint")
 
 
-def parse_real(field: Column) -> Column:
-    """Strict double: decimal or exponent notation, or nan/inf in any case."""
-    t = trim_controls(field)
+def real_of_trimmed(t: Column) -> Column:
+    """Strict double from a trimmed field: decimal or exponent notation, or
+    nan/inf/infinity with an optional sign in any case, else NULL."""
+    plain = (~t.contains("x") & ~t.contains("X")
+             & F.substring(t, -1, 1).isin(*PLAIN_LAST_CHARS))
     word = F.lower(t)
     return (
-        F.when(t.rlike(REAL_PATTERN), t.try_cast("double"))
+        F.when(plain, t.try_cast("double"))
         .when(word.isin(*NAN_WORDS), F.lit(float("nan")))
         .when(word.isin(*POSITIVE_INFINITY_WORDS), F.lit(float("inf")))
         .when(word.isin(*NEGATIVE_INFINITY_WORDS), F.lit(float("-inf")))
     )
 
 
-def split_line(value: Column) -> Column:
-    """Split a line on every ':' and ','.
+def parse_integer(field: Column) -> Column:
+    """Strict 64-bit integer: optional sign and decimal digits, else NULL."""
+    return integer_of_trimmed(trim_controls(field))
 
-    Commas are first turned into colons so that the split uses a single-
-    character separator, which avoids a regular expression per row.
-    """
-    return F.split(F.translate(value, ",", ":"), ":", -1)
+
+def parse_real(field: Column) -> Column:
+    """Strict double: decimal or exponent notation, or nan/inf in any case."""
+    return real_of_trimmed(trim_controls(field))
+
+
+def split_line(value: Column) -> Column:
+    """Split a line on every ':' and ','."""
+    return F.split(value, "[:,]", -1)
 
 
 def field_columns(parts: Column) -> list[Column]:
@@ -71,16 +84,27 @@ def field_columns(parts: Column) -> list[Column]:
     return cols
 
 
-def parsed_fields(parts: Column, n_fields: str = "_n_fields") -> Column:
-    """The field count and seven typed fields as one generator expression.
+def parse_lines(df: DataFrame, text: Column, keep: list[str],
+                n_fields: str = "_n_fields") -> DataFrame:
+    """Parse a text column into the field count and the seven typed fields.
 
-    ``select(..., parsed_fields(parts))`` yields the columns ``n_fields`` and
-    time .. z.  Emitting them through ``inline`` of a one-element array
-    evaluates every parse exactly once per line: a filter on the parsed
-    columns cannot be pushed below the generator, whereas a filter above a
-    plain projection would be rewritten to re-evaluate each parse.
+    Three projections: split the line, trim each field once into its own
+    column, then parse all fields inside one ``inline`` generator.  Every step
+    is a built-in expression evaluated once per row; a later filter on the
+    parsed columns cannot be pushed below the generator, which would otherwise
+    re-evaluate each parse inside the filter.
     """
-    return F.inline(F.array(F.struct(F.size(parts).alias(n_fields), *field_columns(parts))))
+    split = df.select(*keep, split_line(text).alias("_parts"))
+    trimmed = split.select(
+        *keep, F.size("_parts").alias("_n"),
+        *[trim_controls(F.get("_parts", i)).alias(f"_t{i}") for i in range(len(SAMPLE_FIELDS))])
+    fields = []
+    for i, name in enumerate(SAMPLE_FIELDS):
+        t = F.col(f"_t{i}")
+        fields.append((integer_of_trimmed(t) if name in INTEGER_FIELDS
+                       else real_of_trimmed(t)).alias(name))
+    return trimmed.select(*keep, F.inline(F.array(F.struct(F.col("_n").alias(n_fields),
+                                                             *fields))))
 
 
 def is_complete(n_fields: Column) -> Column:

@@ -18,14 +18,12 @@ SAMPLE_FIELDS = parsing.SAMPLE_FIELDS
 LINE_KEYS = ("path", "line_no")
 
 _N_FIELDS = "_n_fields"
-_PARTS = "_parts"
 
 
 def _with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines plus the field count and the seven typed fields (value dropped)."""
     keep = [c for c in lines.columns if c != value]
-    split = lines.select(*keep, parsing.split_line(F.col(value)).alias(_PARTS))
-    return split.select(*keep, parsing.parsed_fields(F.col(_PARTS), _N_FIELDS))
+    return parsing.parse_lines(lines, F.col(value), keep, _N_FIELDS)
 
 
 def parse_samples(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -49,8 +47,7 @@ def clean_logs(lines: DataFrame, value: str = "value") -> DataFrame:
 def line_validity(lines: DataFrame, value: str = "value") -> DataFrame:
     """The input lines with a boolean ``valid`` (what :func:`clean_logs` keeps)
     and ``n_fields``; the value is kept."""
-    split = lines.select("*", parsing.split_line(F.col(value)).alias(_PARTS))
-    parsed = split.select(*lines.columns, parsing.parsed_fields(F.col(_PARTS), "n_fields"))
+    parsed = parsing.parse_lines(lines, F.col(value), list(lines.columns), "n_fields")
     valid = parsing.is_complete(F.col("n_fields"))
     return parsed.select(*lines.columns, valid.alias("valid"), "n_fields")
 

@@ -67,7 +67,6 @@ def valid_lines(records: DataFrame) -> DataFrame:
     device = F.make_valid_utf8(F.col("key").cast("string"))
     decoded = records.select("partition", "offset", "timestamp", device.alias("device"),
                              text.alias("text"))
-    split = decoded.select("*", parsing.split_line(F.col("text")).alias("_parts"))
-    base = split.select("partition", "offset", "timestamp", "device", "text",
-                        parsing.parsed_fields(F.col("_parts"), "_n"))
+    base = parsing.parse_lines(decoded, F.col("text"),
+                               ["partition", "offset", "timestamp", "device", "text"], "_n")
     return base.where(F.col("text").isNotNull() & parsing.is_complete(F.col("_n"))).drop("_n")

@@ -24,10 +24,8 @@ def parse_stream(records: DataFrame) -> DataFrame:
     timestamp and the rig (``device``, the key as text).  Bad or missing
     fields are NULL; undecodable bytes become U+FFFD."""
     dec = decode_records(records)
-    split = dec.select("partition", "offset", "timestamp", "device",
-                       parsing.split_line(F.col("text")).alias("_parts"))
-    return split.select("partition", "offset", "timestamp", "device",
-                        *parsing.field_columns(F.col("_parts")))
+    keep = ["partition", "offset", "timestamp", "device"]
+    return parsing.parse_lines(dec, F.col("text"), keep, "_n").drop("_n")
 
 
 def measured_lines(records: DataFrame) -> DataFrame:
