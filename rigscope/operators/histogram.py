@@ -1,9 +1,12 @@
 """Equal-width histograms, global or one per group on the group's own range.
 
-Two passes: an aggregation finds each group's range, then every value is
-binned with built-in expressions and counted with a map-side partial count.
-Empty bins are emitted from ``sequence(0, bins - 1)`` per group.  The global
-form reads its range through scalar subqueries, so no join is needed.
+The input is scanned once: values are compressed to (value, count) with a
+map-side partial count and the compressed table is written to the shared
+folder.  Sensor readings repeat a small set of quantized values, so that table
+is tiny; for continuous values it is at most one row per distinct value.  The
+range and the binning both read the compressed table.  Empty bins are emitted
+from ``sequence(0, bins - 1)`` per group.  The global form reads its range
+through a scalar subquery, so no join is needed.
 """
 
 from __future__ import annotations
@@ -20,8 +23,12 @@ _V = "_hv"
 
 
 def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-NaN values per group with their counts (``_hc``),
+    materialized once."""
     v = F.col(value).cast("double")
-    return df.select(*keys, v.alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
+    vals = df.select(*keys, v.alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
+    return (vals.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias("_hc"))
+            .checkpoint(eager=True))
 
 
 def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
@@ -35,8 +42,8 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     rng = vals.agg(F.min(_V).alias("lo"), F.max(_V).alias("hi"))
     bounds = rng.select(F.struct("lo", "hi")).scalar()
     lo, hi = binning.bounds(bounds["lo"], bounds["hi"])
-    counts = (vals.select(binning.bin_index(F.col(_V), lo, hi, bins).alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("cnt")))
+    counts = (vals.select(binning.bin_index(F.col(_V), lo, hi, bins).alias("bin"), "_hc")
+              .groupBy("bin").agg(F.sum("_hc").alias("cnt")))
     lo_b, hi_b = binning.bounds(F.col("lo"), F.col("hi"))
     grid = rng.where(F.col("lo").isNotNull()).select(
         lo_b.alias("_lo"), hi_b.alias("_hi"),
@@ -64,8 +71,8 @@ def grouped_histogram(df: DataFrame, keys: Sequence[str], value: str,
     lo_b, hi_b = binning.bounds(F.col("_min"), F.col("_max"))
     rng = rng.select(*keys, lo_b.alias("_lo"), hi_b.alias("_hi")).checkpoint(eager=True)
     binned = vals.join(broadcast_if_small(rng), keys).select(
-        *keys, binning.bin_index(F.col(_V), F.col("_lo"), F.col("_hi"), bins).alias("bin"))
-    counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("cnt"))
+        *keys, binning.bin_index(F.col(_V), F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_hc")
+    counts = binned.groupBy(*keys, "bin").agg(F.sum("_hc").alias("cnt"))
     grid = rng.select(*keys, "_lo", "_hi",
                       F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, [*keys, "bin"], "left")

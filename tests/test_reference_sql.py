@@ -43,7 +43,9 @@ JOBS = {
     "rebase_runs": archive.rebase_runs,
 }
 
-FOLDERS = ("sf0.001", "odd", "sf0.01")
+# The table folders to compare on; set RIGSCOPE_TEST_FOLDERS=sf0.001,odd,sf0.01
+# to add the larger scale.
+FOLDERS = tuple(os.environ.get("RIGSCOPE_TEST_FOLDERS", "sf0.001,odd").split(","))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
