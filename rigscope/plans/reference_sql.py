@@ -347,6 +347,54 @@ CONF_DURATION_HISTOGRAMS_SQL = _with(
         "SELECT conf, 'band' AS stage, duration AS v FROM band", ("conf", "stage"), 10)
     + ") h LEFT JOIN names_min n ON h.conf = n.conf")
 
+
+def _stft(series_sql: str, keys: tuple[str, ...], nperseg: int = 1000, fs: float = 100.0) -> str:
+    """Direct DFT of the short-time frames of ``series_sql`` (keys, idx, x)."""
+    hop = nperseg // 2
+    k = ", ".join(keys)
+    on = " AND ".join(f"f.{c} = d.{c}" for c in keys)
+    return (
+        f"ser AS ({series_sql}), "
+        f"nn AS (SELECT {k}, count(*) AS n FROM ser GROUP BY {k}), "
+        f"fr AS (SELECT {k}, unnest(range(0, (n + {hop - 1}) // {hop} + 1)) AS frame FROM nn), "
+        f"pts AS (SELECT {k}, idx // {hop} + 1 AS frame, idx % {hop} AS m, x FROM ser "
+        f"UNION ALL SELECT {k}, idx // {hop} AS frame, idx % {hop} + {hop} AS m, x FROM ser), "
+        f"wp AS (SELECT {k}, frame, m, x * (0.5 - 0.5 * cos(2 * pi() * m / {nperseg})) AS wx "
+        f"FROM pts), "
+        f"kb AS (SELECT unnest(range(0, {nperseg // 2 + 1})) AS bin), "
+        f"dft AS (SELECT {k}, frame, bin, sum(wx * cos(2 * pi() * ((bin * m) % {nperseg}) / {nperseg})) AS re, "
+        f"sum(wx * sin(2 * pi() * ((bin * m) % {nperseg}) / {nperseg})) AS im FROM wp, kb "
+        f"GROUP BY {k}, frame, bin), "
+        f"wsum AS (SELECT sum(0.5 - 0.5 * cos(2 * pi() * m / {nperseg})) AS s "
+        f"FROM (SELECT unnest(range(0, {nperseg})) AS m)), "
+        f"spec AS (SELECT {', '.join('f.' + c for c in keys)}, f.frame::INTEGER AS frame, "
+        f"kb.bin::INTEGER AS bin, f.frame * {hop} / {fs} AS t, kb.bin * {fs} / {nperseg} AS freq, "
+        f"coalesce(sqrt(d.re * d.re + d.im * d.im), 0) / (SELECT s FROM wsum) AS magnitude "
+        f"FROM fr f CROSS JOIN kb LEFT JOIN dft d ON {on} AND f.frame = d.frame AND kb.bin = d.bin)")
+
+
+_READING_SERIES = (
+    "SELECT capture, row_number() OVER (PARTITION BY capture ORDER BY seq) - 1 AS idx, "
+    f"CASE WHEN {_NAN_X} THEN 0.0 ELSE x END AS x "
+    "FROM (SELECT DISTINCT ON (capture, seq) capture, seq, x FROM raw_readings)")
+_RUN_SERIES = (
+    "SELECT conf, run, row_number() OVER (PARTITION BY conf, run ORDER BY time, path, line_no) "
+    f"- 1 AS idx, CASE WHEN {_NAN_X} THEN 0.0 ELSE x END AS x "
+    "FROM (SELECT DISTINCT ON (path, line_no) * FROM clean)")
+SPECTROGRAM_SQL = (
+    "WITH " + _stft(_READING_SERIES, ("capture",))
+    + " SELECT capture, frame, bin, t, freq, magnitude FROM spec")
+RUN_SPECTROGRAM_SQL = (
+    f"WITH {PARSED_LINES_CTE}, " + _stft(_RUN_SERIES, ("conf", "run"))
+    + " SELECT conf, run, frame, bin, t, freq, magnitude FROM spec")
+DOMINANT_FREQUENCY_SQL = (
+    "WITH " + _stft(_READING_SERIES, ("capture",))
+    + ", top AS (SELECT capture, frame, max(magnitude) AS mx FROM spec WHERE bin >= 1 "
+    "GROUP BY capture, frame) "
+    "SELECT s.capture, s.frame, min(s.bin) AS bin, arg_min(s.freq, s.bin) AS freq, "
+    "arg_min(s.magnitude, s.bin) AS magnitude FROM spec s JOIN top USING (capture, frame) "
+    "WHERE s.bin >= 1 AND s.magnitude >= top.mx * (1 - 1e-9) GROUP BY s.capture, s.frame")
+
 # Query name -> reference SQL.
 QUERIES = {
     "parse_samples": PARSE_SAMPLES_SQL,
@@ -400,4 +448,7 @@ QUERIES = {
     "duration_histogram": DURATION_HISTOGRAM_SQL,
     "x_histogram": X_HISTOGRAM_SQL,
     "conf_duration_histograms": CONF_DURATION_HISTOGRAMS_SQL,
+    "spectrogram": SPECTROGRAM_SQL,
+    "run_spectrogram": RUN_SPECTROGRAM_SQL,
+    "dominant_frequency": DOMINANT_FREQUENCY_SQL,
 }
