@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # U+0020 (NUL, tab, CR, LF and the other control characters, and space).
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
+# Any control character (U+0000 to U+001F).
+CONTROL_PATTERN = "[\\x00-\\x1f]"
+
 # Field order of a log line.
 SAMPLE_FIELDS = ("time", "cycle", "conf", "run", "x", "y", "z")
 INTEGER_FIELDS = ("cycle", "conf", "run")
@@ -92,12 +95,20 @@ def parse_lines(df: DataFrame, text: Column, keep: list[str],
     column, then parse all fields inside one ``inline`` generator.  Every step
     is a built-in expression evaluated once per row; a later filter on the
     parsed columns cannot be pushed below the generator, which would otherwise
-    re-evaluate each parse inside the filter.
+    re-evaluate each parse inside the filter.  Lines without control
+    characters (almost all of them) only need Spark's fast space trim; the
+    others get the full trim of every character at or below U+0020.
     """
-    split = df.select(*keep, split_line(text).alias("_parts"))
+    split = df.select(*keep, split_line(text).alias("_parts"),
+                      text.rlike(CONTROL_PATTERN).alias("_ctl"))
+
+    def trimmed_field(i: int) -> Column:
+        raw = F.get("_parts", i)
+        return F.when(F.col("_ctl"), trim_controls(raw)).otherwise(F.trim(raw))
+
     trimmed = split.select(
         *keep, F.size("_parts").alias("_n"),
-        *[trim_controls(F.get("_parts", i)).alias(f"_t{i}") for i in range(len(SAMPLE_FIELDS))])
+        *[trimmed_field(i).alias(f"_t{i}") for i in range(len(SAMPLE_FIELDS))])
     fields = []
     for i, name in enumerate(SAMPLE_FIELDS):
         t = F.col(f"_t{i}")

@@ -26,6 +26,9 @@ LINES = [
     ("a", 12, "1.5:99999999999999999999:3:4:0,0,0"),   # integer overflow
     ("a", 13, "\x001.5\x00:2:3:4:0,0,0"),       # NUL bytes around a field
     ("a", 14, "1.5#2#3#4#0.1,0.2,0.3"),         # '#' in place of ':'
+    ("a", 15, "1.5: 2 :3:4:0.1, 0.2 ,0.3"),     # spaces inside, no control characters
+    ("a", 16, "1.5:\t2\x01:3:4:0.1,0.2,0.3"),   # control characters around a field
+    ("a", 17, "1.5:2:3:4:0.1,0.2,\u20030.3"),   # a wide space is not trimmed
 ]
 
 
@@ -57,11 +60,14 @@ def test_parse_keeps_every_row(lines):
     assert rows[12]["cycle"] is None
     assert rows[13]["time"] == 1.5
     assert rows[14]["time"] is None
+    assert rows[15]["cycle"] == 2 and rows[15]["y"] == 0.2
+    assert rows[16]["cycle"] == 2
+    assert rows[17]["z"] is None
 
 
 def test_clean_keeps_only_complete_lines(lines):
     kept = sorted(r["line_no"] for r in logs.clean_logs(lines).collect())
-    assert kept == [0, 1, 6, 7, 11, 13]
+    assert kept == [0, 1, 6, 7, 11, 13, 15, 16]
 
 
 def test_validate_counts_clean_input(lines):
@@ -77,7 +83,7 @@ def test_validate_fails_naming_a_bad_line(lines):
 
 def test_quarantine_reports_fields_and_length(lines):
     rows = _rows(logs.quarantine(lines.unionByName(lines)))
-    assert sorted(rows) == [2, 3, 4, 5, 8, 9, 10, 12, 14]
+    assert sorted(rows) == [2, 3, 4, 5, 8, 9, 10, 12, 14, 17]
     assert rows[5]["n_fields"] == 1 and rows[5]["length"] == 0
     assert rows[4]["n_fields"] == 8
     assert rows[14]["n_fields"] == 3
