@@ -51,7 +51,7 @@ def approx_baseline(durations: DataFrame, q: float = 0.99, lo: float = cycles.BA
     return out.select("conf", F.col("n").alias("n_cycles"), "q99")
 
 
-def score(durations: DataFrame, baseline: DataFrame) -> DataFrame:
+def score(durations: DataFrame, baseline: DataFrame, only_alarms: bool = False) -> DataFrame:
     """Every cycle of a configuration that has a threshold, with its alarm.
 
     ``alarm = duration > q99``; a NaN threshold never alarms and a NULL one
@@ -61,7 +61,8 @@ def score(durations: DataFrame, baseline: DataFrame) -> DataFrame:
     base = broadcast_if_small(baseline.select("conf", F.col("q99").cast("double").alias("q99")))
     joined = durations.join(base, "conf")
     alarm = F.when(F.isnan("q99"), F.lit(False)).otherwise(F.col("duration") > F.col("q99"))
-    return joined.select("conf", "run", "cycle", "duration", "q99", alarm.alias("alarm"))
+    out = joined.select("conf", "run", "cycle", "duration", "q99", alarm.alias("alarm"))
+    return out.where(F.col("alarm")) if only_alarms else out
 
 
 def alarm_rates(scored: DataFrame) -> DataFrame:

@@ -26,13 +26,19 @@ def _with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     return parsing.parse_lines(lines, F.col(value), keep, _N_FIELDS)
 
 
-def parse_samples(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_samples(lines: DataFrame, value: str = "value", real_type: str = "double") -> DataFrame:
     """Parse every line by position; bad or missing fields become NULL.
 
     One row per input row.  The line is split on every ':' and ','; fields
-    beyond the seventh are ignored.
+    beyond the seventh are ignored.  ``real_type='float'`` narrows the reals
+    to 32 bits for parity with tables stored that way; note that a 32-bit time
+    cannot resolve a cycle once the clock passes a few hours.
     """
-    return _with_fields(lines, value).drop(_N_FIELDS)
+    out = _with_fields(lines, value).drop(_N_FIELDS)
+    if real_type != "double":
+        out = out.select(*[F.col(c).cast(real_type).alias(c) if c in parsing.REAL_FIELDS
+                           else F.col(c) for c in out.columns])
+    return out
 
 
 def clean_logs(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -46,3 +46,24 @@ def smallest_run(samples: DataFrame) -> DataFrame:
     """Every row of the run that has the fewest rows, unchanged."""
     run_id = smallest_run_id(samples).select("run").scalar()
     return samples.where(F.col("run") == run_id)
+
+
+def select_key(samples: DataFrame, key: str, value) -> DataFrame:
+    """Rows whose ``key`` equals ``value`` (one run, one configuration, ...).
+    On a Parquet samples table partitioned by conf this prunes partitions."""
+    return samples.where(F.col(key) == F.lit(value))
+
+
+def join_names(samples: DataFrame, names: DataFrame) -> DataFrame:
+    """Inner equi-join of rows with configuration names on conf: unnamed
+    configurations vanish and a conf listed under two names appears twice.
+    The names table is broadcast after a size check."""
+    return samples.join(broadcast_if_small(names.select("conf", "name")), "conf")
+
+
+def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; sorted first when ``order`` is given, so the
+    result is reproducible (a top-n, not a sample)."""
+    if order:
+        df = df.orderBy(*order)
+    return df.limit(n)

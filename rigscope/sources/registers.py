@@ -27,8 +27,3 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
     w = Window.partitionBy("path").orderBy("_blk", "_rid")
     return base.select("path", (F.row_number().over(w) - 1).cast("bigint").alias("line_no"),
                        *schemas.REGISTER_COLUMNS)
-
-
-def read_names_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Configuration names from a CSV file with a header: conf, name."""
-    return spark.read.schema(schemas.CONF_NAMES).option("header", "true").csv(path)

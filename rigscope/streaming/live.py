@@ -34,6 +34,14 @@ def measured_lines(records: DataFrame) -> DataFrame:
     return v.where(~F.isnan("time"))
 
 
+def with_lateness(stream: DataFrame, delay: str = LATENESS,
+                  column: str = "timestamp") -> DataFrame:
+    """Watermark on the record timestamp (not on the rig's own clock): state
+    older than ``delay`` behind the newest record is closed and rows that
+    arrive behind the watermark are dropped."""
+    return stream.withWatermark(column, delay)
+
+
 def windowed_cycles(records: DataFrame, size: str = WINDOW, slide: str = SLIDE,
                     lateness: str = LATENESS) -> DataFrame:
     """First and last sample time of each cycle inside sliding event-time
@@ -43,7 +51,7 @@ def windowed_cycles(records: DataFrame, size: str = WINDOW, slide: str = SLIDE,
     emitted once its end passes the watermark, and records older than the
     watermark are dropped.
     """
-    lines = measured_lines(records).withWatermark("timestamp", lateness)
+    lines = with_lateness(measured_lines(records), lateness)
     agg = lines.groupBy(F.window("timestamp", size, slide), "device", "conf", "cycle").agg(
         F.min("time").alias("mint"), F.max("time").alias("maxt"),
         F.count(F.lit(1)).alias("n"))
@@ -53,7 +61,8 @@ def windowed_cycles(records: DataFrame, size: str = WINDOW, slide: str = SLIDE,
 
 
 def slow_cycle_alarms(records: DataFrame, thresholds: DataFrame, size: str = WINDOW,
-                      slide: str = SLIDE, lateness: str = LATENESS) -> DataFrame:
+                      slide: str = SLIDE, lateness: str = LATENESS,
+                      only_alarms: bool = False) -> DataFrame:
     """Every measured (window, rig, conf, cycle) whose configuration has a
     threshold, with ``alarm = duration_s > q99`` (a NaN threshold never
     alarms).  Thresholds are a static table fixed for the life of the query;
@@ -63,8 +72,9 @@ def slow_cycle_alarms(records: DataFrame, thresholds: DataFrame, size: str = WIN
     joined = win.join(th, "conf")
     duration = F.col("maxt") - F.col("mint")
     alarm = F.when(F.isnan("q99"), F.lit(False)).otherwise(duration > F.col("q99"))
-    return joined.select("window_start", "window_end", "device", "conf", "cycle", "q99",
-                         duration.alias("duration_s"), alarm.alias("alarm"))
+    out = joined.select("window_start", "window_end", "device", "conf", "cycle", "q99",
+                        duration.alias("duration_s"), alarm.alias("alarm"))
+    return out.where(F.col("alarm")) if only_alarms else out
 
 
 def cycle_extents(records: DataFrame) -> DataFrame:

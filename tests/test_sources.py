@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rigscope.operators import logs
-from rigscope.sources import archive, registers
+from rigscope.sources import archive, names, registers
 from rigscope.schemas import REGISTER_COLUMNS
 
 
@@ -82,5 +82,5 @@ def test_register_csv(spark, work):
 def test_names_csv(spark, work):
     with open(f"{work}/names.csv", "w") as fh:
         fh.write("conf,name\n0,washers\n1,gears\n")
-    df = registers.read_names_csv(spark, f"{work}/names.csv")
+    df = names.read_names_csv(spark, f"{work}/names.csv")
     assert sorted(tuple(r) for r in df.collect()) == [(0, "washers"), (1, "gears")]
