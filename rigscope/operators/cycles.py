@@ -103,3 +103,24 @@ def drive_setpoints(samples: DataFrame) -> DataFrame:
         rig.speed_of(c("conf")).alias("speed"),
         rig.drive_setpoint(c("conf"), c("cycle")).alias("setpoint"),
     )
+
+
+def periods(samples: DataFrame) -> DataFrame:
+    """Start-to-start period of every cycle: the time from a cycle's first
+    sample to the first sample of the next cycle number in the same
+    (conf, run); NULL for the last cycle of a run.  Unlike the duration (the
+    span inside a cycle) it includes the interval to the next sample.
+
+    The window runs per (conf, run) over one row per cycle; a run holds a
+    bounded number of cycles (500 on the rig), so no window grows with the
+    archive.
+    """
+    per_cycle = with_valid_time(samples).groupBy(*CYCLE_KEYS).agg(
+        F.min("time").alias("start"), (F.max("time") - F.min("time")).alias("duration"))
+    w = Window.partitionBy("conf", "run").orderBy("cycle")
+    nxt = F.lead("start").over(w)
+    nxt_cycle = F.lead("cycle").over(w)
+    return per_cycle.select(
+        *CYCLE_KEYS, "start",
+        F.when(nxt_cycle == F.col("cycle") + 1, nxt - F.col("start")).alias("period"),
+        "duration")

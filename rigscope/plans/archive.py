@@ -186,6 +186,11 @@ def cycle_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return cycles.key_collisions(clean_logs(spark, folder))
 
 
+def cycle_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Start-to-start period of every archived cycle within its run."""
+    return cycles.periods(clean_logs(spark, folder))
+
+
 def run_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per (conf, run): cycle counts, in-band counts and duration range."""
     return cycles.run_profile(cycle_durations(spark, folder))

@@ -75,6 +75,15 @@ def live_slow_cycle_alarms(spark: SparkSession, folder: str) -> DataFrame:
         "window_start", "window_end", "device", "conf", "cycle", "q99", "duration_s", "alarm")
 
 
+def live_sampling_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rig, samples per second in tumbling 10 s windows of the live topic."""
+    root = workspace.new_path(spark, "live-rate")
+    runner.run_append(live.sampling_rate(_record_stream(spark, folder)), f"{root}/out",
+                      f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out").select(
+        "window_start", "window_end", "device", "n", "rate_hz", "rig_hz")
+
+
 def live_cycle_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Always-current duration per (rig, conf, run, cycle), kept as an
     update-mode changelog and compacted to the newest row per cycle."""

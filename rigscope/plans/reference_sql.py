@@ -395,6 +395,22 @@ DOMINANT_FREQUENCY_SQL = (
     "arg_min(s.magnitude, s.bin) AS magnitude FROM spec s JOIN top USING (capture, frame) "
     "WHERE s.bin >= 1 AND s.magnitude >= top.mx * (1 - 1e-9) GROUP BY s.capture, s.frame")
 
+CYCLE_PERIODS_SQL = _with(
+    "SELECT conf, run, cycle, start, CASE WHEN lead(cycle) OVER w = cycle + 1 "
+    "THEN lead(start) OVER w - start END AS period, duration FROM ("
+    "SELECT conf, run, cycle, min(time) AS start, max(time) - min(time) AS duration "
+    "FROM clean WHERE NOT isnan(time) GROUP BY conf, run, cycle) "
+    "WINDOW w AS (PARTITION BY conf, run ORDER BY cycle)")
+LIVE_SAMPLING_RATE_SQL = (
+    f"WITH {VALID_RECORDS_CTE}, "
+    "w AS (SELECT *, epoch_us(\"timestamp\") // 10000000 * 10000000 AS ws FROM rec_measured), "
+    "agg AS (SELECT ws, device, count(*)::BIGINT AS n, min(time) AS mint, max(time) AS maxt "
+    "FROM w GROUP BY ws, device) "
+    "SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, "
+    "device, n, n / 10.0 AS rate_hz, CASE WHEN maxt > mint THEN (n - 1) / (maxt - mint) END "
+    "AS rig_hz FROM agg WHERE ws + 10000000 <= "
+    "(SELECT max(epoch_us(\"timestamp\")) FROM stream_records) - 5000000")
+
 # Query name -> reference SQL.
 QUERIES = {
     "parse_samples": PARSE_SAMPLES_SQL,
@@ -451,4 +467,6 @@ QUERIES = {
     "spectrogram": SPECTROGRAM_SQL,
     "run_spectrogram": RUN_SPECTROGRAM_SQL,
     "dominant_frequency": DOMINANT_FREQUENCY_SQL,
+    "cycle_periods": CYCLE_PERIODS_SQL,
+    "live_sampling_rate": LIVE_SAMPLING_RATE_SQL,
 }

@@ -87,3 +87,22 @@ def cycle_extents(records: DataFrame) -> DataFrame:
         F.min("time").alias("_mint"), F.max("time").alias("_maxt"))
     return agg.select("device", "conf", "run", "cycle", "n", "first_ts", "last_ts",
                       (F.col("_maxt") - F.col("_mint")).alias("duration"))
+
+
+def sampling_rate(records: DataFrame, size: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
+    """Per rig, valid samples per second in tumbling event-time windows.
+
+    ``rate_hz`` counts records per second of topic time; ``rig_hz`` uses the
+    rig's own clock, (n - 1) / (max(time) - min(time)), and is NULL for a
+    single sample.  A rig polling well below its usual 1,475 Hz shows up
+    within one window.
+    """
+    lines = with_lateness(measured_lines(records), lateness)
+    agg = lines.groupBy(F.window("timestamp", size), "device").agg(
+        F.count(F.lit(1)).alias("n"), F.min("time").alias("_mint"), F.max("time").alias("_maxt"))
+    seconds = F.unix_micros(F.col("window.end")) - F.unix_micros(F.col("window.start"))
+    span = F.col("_maxt") - F.col("_mint")
+    return agg.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "device", "n", (F.col("n") / (seconds / F.lit(1e6))).alias("rate_hz"),
+        F.when(span > 0, (F.col("n") - 1) / span).alias("rig_hz"))

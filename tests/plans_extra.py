@@ -30,4 +30,6 @@ EXTRA_JOBS = {
     "spectrogram": recordings.spectrogram,
     "run_spectrogram": archive.run_spectrogram,
     "dominant_frequency": recordings.dominant_frequency,
+    "cycle_periods": archive.cycle_periods,
+    "live_sampling_rate": live.live_sampling_rate,
 }
