@@ -25,36 +25,41 @@ def _lit(v: float) -> Column:
     return F.lit(v).cast("double")
 
 
-def _stages(v: str, tag: str) -> list[list[Column]]:
+def _stages(v: str, tag: str) -> list[tuple[list[Column], list[str]]]:
     """Successive projections that format column ``v`` into ``{tag}_txt``.
 
-    Each intermediate is its own column, so it is computed once; chaining
-    the arithmetic as one expression would repeat subtrees and bloat codegen.
+    Each stage is (new columns, intermediates carried on).  Every intermediate
+    is computed once, and only live intermediates are carried, which keeps the
+    generated code of each operator small enough to be split and compiled.
     """
     def c(name: str) -> Column:
         return F.col(f"{tag}_{name}")
 
+    def n(name: str) -> str:
+        return f"{tag}_{name}"
+
     x = F.col(v)
     finite = ~F.isnan(x) & (F.abs(x) < _lit(_EXACT_LIMIT))
+    split = c("fr") * _lit(_SPLITTER)
+    d = c("p") - c("n")
+    up, dn = _lit(0.5) - d, _lit(-0.5) - d
+    even = F.pmod(c("n"), _lit(2.0)) == 0
     return [
         # v - trunc(v) is exact; fr lies in (-1, 1).
-        [F.when(finite, x.try_cast("bigint")).alias(f"{tag}_ip")],
-        [(x - c("ip").cast("double")).alias(f"{tag}_fr")],
+        ([F.when(finite, x.try_cast("bigint")).alias(n("ip"))], []),
+        ([(x - c("ip").cast("double")).alias(n("fr"))], [n("ip")]),
         # fr * 1e6 as an exact sum p + err (Dekker's product; 1e6 needs no split).
-        [(c("fr") * _lit(_MICRO)).alias(f"{tag}_p"),
-         (c("fr") * _lit(_SPLITTER)).alias(f"{tag}_c")],
-        [(c("c") - (c("c") - c("fr"))).alias(f"{tag}_hi"), F.rint(c("p")).alias(f"{tag}_n")],
-        [(c("fr") - c("hi")).alias(f"{tag}_lo"), (c("p") - c("n")).alias(f"{tag}_d")],
-        [((c("hi") * _lit(_MICRO) - c("p")) + c("lo") * _lit(_MICRO)).alias(f"{tag}_err"),
-         (_lit(0.5) - c("d")).alias(f"{tag}_up"), (_lit(-0.5) - c("d")).alias(f"{tag}_dn"),
-         (F.pmod(c("n"), _lit(2.0)) == 0).alias(f"{tag}_even")],
-        [F.when(c("err") > c("up"), c("n") + 1)
-         .when(c("err") < c("dn"), c("n") - 1)
-         .when(c("err") == c("up"), F.when(c("even"), c("n")).otherwise(c("n") + 1))
-         .when(c("err") == c("dn"), F.when(c("even"), c("n")).otherwise(c("n") - 1))
-         .otherwise(c("n")).cast("bigint").alias(f"{tag}_r")],
-        [F.abs(c("r")).alias(f"{tag}_fa")],
-        [_text(x, c("ip"), c("fa"), finite).alias(f"{tag}_txt")],
+        ([(c("fr") * _lit(_MICRO)).alias(n("p")), (split - (split - c("fr"))).alias(n("hi"))],
+         [n("ip"), n("fr")]),
+        ([F.rint(c("p")).alias(n("n")),
+          ((c("hi") * _lit(_MICRO) - c("p")) + (c("fr") - c("hi")) * _lit(_MICRO)).alias(n("err"))],
+         [n("ip"), n("p")]),
+        ([F.when(c("err") > up, c("n") + 1)
+          .when(c("err") < dn, c("n") - 1)
+          .when(c("err") == up, F.when(even, c("n")).otherwise(c("n") + 1))
+          .when(c("err") == dn, F.when(even, c("n")).otherwise(c("n") - 1))
+          .otherwise(c("n")).cast("bigint").alias(n("r"))], [n("ip")]),
+        ([_text(x, c("ip"), F.abs(c("r")), finite).alias(n("txt"))], []),
     ]
 
 
@@ -74,19 +79,45 @@ def _text(x: Column, ip: Column, frac_abs: Column, finite: Column) -> Column:
             .otherwise(F.format_string("%.6f", x)))
 
 
+# The JVM does not JIT-compile methods above 8000 bytes of bytecode.
+JIT_METHOD_LIMIT = 8000
+
+
+def limit_generated_methods(spark) -> None:
+    """Make whole-stage code generation fall back to the row iterator for a
+    stage whose generated method the JVM would not JIT-compile.
+
+    Formatting several reals in one stage generates such a method; run
+    uncompiled it is about five times slower than the fallback.  Spark's limit
+    defaults to 65535 bytes; it is only ever lowered here.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    current = int(spark.conf.get(key, "65535"))
+    if current > JIT_METHOD_LIMIT:
+        spark.conf.set(key, str(JIT_METHOD_LIMIT))
+
+
 def with_fixed6(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add text columns formatted like C ``printf("%f")``.
 
     ``columns`` maps each new column to the double column it formats.  NaN
     prints ``nan``, infinities ``inf`` and ``-inf``; negative zero and
     negative values that round to zero keep their sign (``-0.000000``).
+    Lowers the session's generated-method limit (see
+    :func:`limit_generated_methods`).
     """
+    limit_generated_methods(df.sparkSession)
     original = list(df.columns)
     plans = [(new, src, f"_fx{i}") for i, (new, src) in enumerate(columns.items())]
     all_stages = [_stages(src, tag) for _, src, tag in plans]
     out = df
+    done: list[str] = []
     for depth in range(len(all_stages[0])):
-        out = out.select("*", *[col for stages in all_stages for col in stages[depth]])
+        new_cols = [col for stages in all_stages for col in stages[depth][0]]
+        carried = [name for stages in all_stages for name in stages[depth][1]]
+        out = out.select(*original, *done, *carried, *new_cols)
+        if depth == len(all_stages[0]) - 1:
+            done = [f"{tag}_txt" for _, _, tag in plans]
     return out.select(*original, *[F.col(f"{tag}_txt").alias(new) for new, _, tag in plans])
 
 

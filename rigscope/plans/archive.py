@@ -115,7 +115,7 @@ def rewrite_archive_batch(spark: SparkSession, folder: str, b: int = 1,
     lines = logs.format_samples(shifted, keep=("conf", "batch", "path", "line_no"))
     archive_io.write_log_text(lines, out, partition_by=("conf", "batch"),
                               order_by=("path", "line_no"))
-    back = archive_io.scan_log_text(spark, out)
+    back = spark.read.text(out)
     return back.select(F.col("conf").cast("bigint").alias("conf"),
                        F.col("batch").cast("int").alias("batch"), "value")
 

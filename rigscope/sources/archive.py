@@ -22,6 +22,8 @@ from rigscope import schemas
 
 # Rows per output file when writing text archives.
 MAX_LINES_PER_FILE = 2_000_000
+# Consecutive positions of one source kept together when clustering writes.
+LINES_PER_BLOCK = 1_000_000
 
 
 def scan_log_text(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -54,21 +56,40 @@ def list_archive_files(spark: SparkSession, root: str, glob: str = "*") -> DataF
     return df.select("path", "length", "modificationTime")
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
+              block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Hash-cluster rows on the output partition columns plus blocks of the
+    order key, then sort each task's rows by partition and order columns.
+
+    A partition value that holds most of the data spreads over as many tasks
+    as it has blocks, and each task writes ordered, contiguous runs of lines.
+    Unlike range partitioning this needs no sampling pass, which would run the
+    whole upstream plan (parsing, formatting) a second time.
+    """
+    parts, order = list(partition_by), list(order_by)
+    cluster = [F.col(p) for p in parts]
+    if order:
+        cluster.append(F.col(order[0]))
+    if len(order) > 1:
+        o = F.col(order[1]).cast("bigint")
+        cluster.append(((o - F.pmod(o, F.lit(block))) / F.lit(block)).cast("bigint"))
+    out = df.repartition(*cluster) if cluster else df
+    return out.sortWithinPartitions(*parts, *order) if parts or order else out
+
+
 def write_log_text(lines: DataFrame, root: str, partition_by: Sequence[str] = ("conf",),
                    order_by: Sequence[str] = (), compression: str = "gzip",
                    mode: str = "overwrite",
                    max_lines_per_file: int = MAX_LINES_PER_FILE) -> None:
     """Write ``value`` lines as text under ``root``, partitioned by columns.
 
-    Rows are range-partitioned on the partition columns and then the order
-    columns, so each task writes contiguous, ordered slices of a partition and a
-    partition that holds most of the data is split over many tasks and files.
+    ``order_by`` is (source, position), e.g. (path, line_no) or (capture,
+    seq): rows are clustered by partition values, source and blocks of
+    positions (see :func:`clustered`), so a hot configuration becomes many
+    moderate files, each holding ordered runs of lines.
     """
     parts = list(partition_by)
-    keys = parts + list(order_by)
-    out = lines.select(*parts, *order_by, "value")
-    if keys:
-        out = out.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    out = clustered(lines.select(*parts, *order_by, "value"), parts, order_by)
     (out.select(*parts, "value").write.mode(mode)
      .option("compression", compression)
      .option("maxRecordsPerFile", max_lines_per_file)
@@ -77,7 +98,7 @@ def write_log_text(lines: DataFrame, root: str, partition_by: Sequence[str] = ("
 
 def write_samples_table(samples: DataFrame, root: str) -> None:
     """Store typed samples as Parquet partitioned by conf (overwrite)."""
-    (samples.repartitionByRange("conf", "path", "line_no")
+    (clustered(samples, ["conf"], ["path", "line_no"])
      .write.mode("overwrite").partitionBy("conf").parquet(root))
 
 
