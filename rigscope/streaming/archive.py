@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rigscope.functions import parsing
 from rigscope.operators.records import valid_lines
+from rigscope.sources.archive import clustered
 
 
 def archive_lines(records: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ def epoch_writer(root: str):
                               F.col("value").isNotNull().alias("_has"))
         lines = archive_lines(batch).persist()
         try:
-            (lines.repartitionByRange("conf", "partition", "offset")
-             .sortWithinPartitions("conf", "partition", "offset")
+            (clustered(lines, ["conf"], ["partition", "offset"])
              .select("conf", "value").write.mode("overwrite").partitionBy("conf")
              .option("compression", "gzip").text(f"{root}/archive/epoch={epoch}"))
             lines.write.mode("overwrite").parquet(f"{root}/ledger/epoch={epoch}")
