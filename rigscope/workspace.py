@@ -21,6 +21,10 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not d:
+        # A folder given to SparkContext.setCheckpointDir; Spark adds a
+        # per-application subfolder, which is as good a root.
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder")
