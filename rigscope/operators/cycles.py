@@ -19,7 +19,7 @@ CYCLE_KEYS = ("conf", "run", "cycle")
 # Noise band used when fitting thresholds: lo < duration < hi, both strict.
 BAND_LO = 0.05
 BAND_HI = 100.0
-# Cut used by the exploration profile to drop clock jumps.
+# Cut that drops cycles spanning a clock jump from duration profiles.
 LONG_CYCLE_CUT = 6000.0
 
 

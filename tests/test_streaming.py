@@ -4,7 +4,6 @@ checkpoint between batches."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest

@@ -5,9 +5,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
-from rigscope.operators import baseline, cycles, logs, profile
+from rigscope.operators import baseline, logs, profile
 from rigscope.sources import tables
 from rigscope.sources.views import register_views
 
