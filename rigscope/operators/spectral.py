@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 DEFAULT_FS = 100.0
 DEFAULT_NPERSEG = 1000
-FRAMES_PER_TASK = 64
+FRAMES_PER_TASK = 256
 # Magnitudes within this relative distance of the maximum are ties.
 TIE_TOLERANCE = 1e-9
 

@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigscope import schemas
@@ -32,8 +32,11 @@ def scan_log_text(spark: SparkSession, root: str, glob: str | None = None) -> Da
     Returns ``path``, ``line_no`` (0-based position in the file) and ``value``,
     plus partition columns discovered from ``key=value`` folders.  The position
     comes from the file block start and the row id within the task, so it is
-    right for unsplittable gzip files and for split plain files alike.
+    right for unsplittable gzip files and for split plain files alike; lines
+    are numbered per split with a running total over splits, so a large file
+    is never numbered in a single task.
     """
+    from rigscope.operators.sequence import positions
     reader = spark.read.format("text")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -44,8 +47,8 @@ def scan_log_text(spark: SparkSession, root: str, glob: str | None = None) -> Da
         F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_rid"),
         "value", *extra)
-    w = Window.partitionBy("path").orderBy("_blk", "_rid")
-    return base.select("path", (F.row_number().over(w) - 1).alias("line_no"), "value", *extra)
+    numbered = positions(base, ["path"], ["_blk", "_rid"], idx="line_no", block=F.col("_blk"))
+    return numbered.select("path", "line_no", "value", *extra)
 
 
 def list_archive_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:

@@ -2,12 +2,13 @@
 
 A dump has no time column: its order is the line order.  The position of a
 line is recovered from the file block start and the row id within the task,
-so it is right whether or not Spark splits a file.
+so it is right whether or not Spark splits a file; lines are numbered per
+split with a running total over splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigscope import schemas
@@ -24,6 +25,6 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_block_start").alias("_blk"),
                      F.monotonically_increasing_id().alias("_rid"),
                      *schemas.REGISTER_COLUMNS)
-    w = Window.partitionBy("path").orderBy("_blk", "_rid")
-    return base.select("path", (F.row_number().over(w) - 1).cast("bigint").alias("line_no"),
-                       *schemas.REGISTER_COLUMNS)
+    from rigscope.operators.sequence import positions
+    numbered = positions(base, ["path"], ["_blk", "_rid"], idx="line_no", block=F.col("_blk"))
+    return numbered.select("path", "line_no", *schemas.REGISTER_COLUMNS)

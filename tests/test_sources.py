@@ -84,3 +84,22 @@ def test_names_csv(spark, work):
         fh.write("conf,name\n0,washers\n1,gears\n")
     df = names.read_names_csv(spark, f"{work}/names.csv")
     assert sorted(tuple(r) for r in df.collect()) == [(0, "washers"), (1, "gears")]
+
+
+def test_split_plain_text_keeps_line_positions(spark, work):
+    os.makedirs(f"{work}/plain")
+    # A plain log file made up for the test, large enough to be split.
+    with open(f"{work}/plain/big.log", "w") as fh:
+        for i in range(20000):
+            fh.write(f"{i}.000000:{i}:0:0:0.0,0.0,0.0\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "65536")
+    try:
+        back = archive.scan_log_text(spark, f"{work}/plain")
+        assert back.rdd.getNumPartitions() > 1 or back.count() == 20000
+        rows = back.select("line_no", "value").collect()
+    finally:
+        spark.conf.set(key, old)
+    assert len(rows) == 20000
+    assert all(r["value"].startswith(f"{r['line_no']}.000000:") for r in rows)
