@@ -97,8 +97,8 @@ def archive_to_parquet(spark: SparkSession, folder: str,
     conf.  Rerunning overwrites the whole table, so a failed run leaves no
     partial or duplicate rows behind."""
     out = target or workspace.new_path(spark, "samples")
-    samples = logs.clean_logs(logs.dedupe_listing(tables.log_lines(spark, folder)))
-    archive_io.write_samples_table(samples, out)
+    samples = logs.clean_logs(tables.log_lines(spark, folder))
+    archive_io.write_samples_table(samples, out, dedupe_lines=True)
     return archive_io.read_samples_table(spark, out).select(*SAMPLE_COLUMNS)
 
 

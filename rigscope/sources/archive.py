@@ -15,7 +15,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigscope import schemas
@@ -99,10 +99,27 @@ def write_log_text(lines: DataFrame, root: str, partition_by: Sequence[str] = ("
      .partitionBy(*parts).text(root))
 
 
-def write_samples_table(samples: DataFrame, root: str) -> None:
-    """Store typed samples as Parquet partitioned by conf (overwrite)."""
-    (clustered(samples, ["conf"], ["path", "line_no"])
-     .write.mode("overwrite").partitionBy("conf").parquet(root))
+def write_samples_table(samples: DataFrame, root: str, dedupe_lines: bool = False,
+                        block: int = LINES_PER_BLOCK) -> None:
+    """Store typed samples as Parquet partitioned by conf (overwrite).
+
+    Rows are clustered once on (conf, path, block of line_no).  With
+    ``dedupe_lines``, rows repeated on (path, line_no) -- copies of one line,
+    hence with the same conf -- meet in the same task next to each other and
+    are dropped by a window in that same partitioning, so the deduplication
+    costs no shuffle of its own; the writer's sort by conf is already met.
+    """
+    o = F.col("line_no")
+    df = samples.withColumn("_b", ((o - F.pmod(o, F.lit(block))) / F.lit(block)).cast("bigint"))
+    df = df.repartition("conf", "path", "_b")
+    w = Window.partitionBy("conf", "path", "_b").orderBy("line_no")
+    if dedupe_lines:
+        df = (df.withColumn("_prev", F.lag("line_no").over(w))
+              .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
+              .drop("_prev"))
+    else:
+        df = df.sortWithinPartitions("conf", "path", "_b", "line_no")
+    df.drop("_b").write.mode("overwrite").partitionBy("conf").parquet(root)
 
 
 def read_samples_table(spark: SparkSession, root: str) -> DataFrame:
