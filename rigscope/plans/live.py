@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigscope import schemas, workspace
-from rigscope.operators import baseline as bl
 from rigscope.operators import records as rec
-from rigscope.operators import quantiles
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables, topic
 from rigscope.streaming import archive as stream_archive
-from rigscope.streaming import live, runner, segment
+from rigscope.streaming import live, refit, runner, segment
 
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,38 +116,20 @@ def live_segment_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_threshold_refit(spark: SparkSession, folder: str,
                          target: str | None = None) -> DataFrame:
-    """Refit every configuration's q99 from live cycles as they complete and
-    publish each refit as a new threshold version.
-
-    Each micro-batch merges the changed cycle extents into a cycle table
-    (a new version per epoch), refits the exact in-band q99 over all cycles,
-    merges it into the thresholds it started from, and publishes the result
-    under ``thresholds/``.  An alarm job picks up the newest complete version
-    when it restarts.  Returns the last published thresholds with the number
-    of cycles each fit used.
+    """Refit each configuration's q99 from live cycles as they complete and
+    publish every refit as a new threshold version.
+
+    Each micro-batch appends its changed cycle extents to a changelog
+    partitioned by (conf, epoch); rewriting an epoch's partitions makes a
+    replayed batch idempotent.  Only the configurations the batch touched are
+    refitted: their changelog partitions are read (partition pruning), the
+    newest extent per cycle is kept, and the exact in-band q99 is taken.
+    Untouched configurations keep the thresholds of the previous version.  An
+    alarm job picks up the newest complete version when it restarts.  Returns
+    the last published thresholds with the number of cycles each fit used.
     """
     root = target or workspace.new_path(spark, "threshold-refit")
-    base = tables.thresholds(spark, folder)
-
-    def handle(changed: DataFrame, epoch: int) -> None:
-        cyc = changed.select("device", "conf", "run", "cycle", "duration")
-        prev = archive_io.latest_version(spark, f"{root}/cycles")
-        if prev is not None:
-            old = spark.read.parquet(prev)
-            cyc = old.join(cyc, ["device", "conf", "run", "cycle"], "left_anti").unionByName(cyc)
-        cycles_now = archive_io.publish_version(cyc, f"{root}/cycles")
-        all_cycles = spark.read.parquet(cycles_now)
-        band = all_cycles.where((F.col("duration") > 0.05) & (F.col("duration") < 100))
-        fitted = quantiles.exact_quantiles(band, ["conf"], "duration", {"q99": 0.99})
-        counts = band.groupBy("conf").agg(F.count(F.lit(1)).alias("n_cycles"))
-        merged = bl.merge_thresholds(base, fitted.withColumn("name", F.lit(None).cast("string")))
-        out = merged.join(counts, "conf", "left").select(
-            "conf", "name", "q99", "source",
-            F.coalesce("n_cycles", F.lit(0)).alias("n_cycles"),
-            F.lit(epoch).cast("bigint").alias("epoch"))
-        archive_io.publish_version(out, f"{root}/thresholds")
-
+    handle = refit.refit_writer(spark, root, tables.thresholds(spark, folder))
     runner.run_batches(live.cycle_extents(_record_stream(spark, folder)), handle,
                        f"{root}/checkpoint", output_mode="update")
-    latest = archive_io.latest_version(spark, f"{root}/thresholds")
-    return spark.read.parquet(latest)
+    return spark.read.parquet(archive_io.latest_version(spark, f"{root}/thresholds"))

@@ -114,3 +114,35 @@ def test_cycle_extents_update_mode(spark, work):
     got = {r["cycle"]: (r["n"], r["duration"]) for r in
            runner.latest_per_key(spark, changes, ["device", "conf", "run", "cycle"]).collect()}
     assert got == {1: (3, 0.75), 2: (1, 0.0)}
+
+
+def test_refit_touches_only_changed_configurations(spark, work):
+    from rigscope.sources import archive as archive_io
+    from rigscope.streaming import refit
+
+    def batch(conf, cycles_, offset):
+        out = []
+        for i, (cyc, t0, dur) in enumerate(cycles_):
+            for j, t in enumerate((t0, t0 + dur)):
+                line = f"{t:f}:{cyc}:{conf}:1:0.5,0.5,1.0"
+                out.append(("vibration", 0, offset + 2 * i + j, EPOCH + dt.timedelta(seconds=t),
+                            b"rig01", line.encode()))
+        return spark.createDataFrame(out, schemas.TOPIC_RECORDS)
+
+    src, root = f"{work}/src", f"{work}/refit"
+    thresholds = spark.createDataFrame([(0, "washers", 0.2), (1, "gears", 0.3)], schemas.THRESHOLDS)
+    handle = refit.refit_writer(spark, root, thresholds)
+    first = batch(0, [(1, 10.0, 0.1), (2, 11.0, 0.2), (3, 12.0, 0.3)], 0).unionByName(
+        batch(1, [(1, 20.0, 0.5)], 100))
+    second = batch(1, [(2, 30.0, 0.7), (1, 20.5, 0.0)], 200)   # extends cycle 1 of conf 1
+    for i, b in enumerate([first, second]):
+        b.write.parquet(f"{src}/batch={i}")
+        stream = topic.read_topic_stream(spark, "parquet", path=src)
+        runner.run_batches(live.cycle_extents(stream), handle, f"{root}/ckpt", "update")
+    got = {r["conf"]: r for r in
+           spark.read.parquet(archive_io.latest_version(spark, f"{root}/thresholds")).collect()}
+    import numpy as np
+    assert got[0]["q99"] == pytest.approx(float(np.quantile([0.1, 0.2, 0.3], 0.99)))
+    assert got[0]["epoch"] == 1 and got[0]["n_cycles"] == 3
+    assert got[1]["q99"] == pytest.approx(float(np.quantile([0.5, 0.7], 0.99)))
+    assert got[1]["n_cycles"] == 2 and got[1]["name"] == "gears"
