@@ -73,10 +73,16 @@ def dedupe_archive_listing(spark: SparkSession, folder: str,
 
 def quarantine_invalid_lines(spark: SparkSession, folder: str,
                              target: str | None = None) -> DataFrame:
-    """Invalid archive lines set aside in a quarantine table."""
-    out = target or workspace.new_path(spark, "quarantine")
-    logs.quarantine(tables.log_lines(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("path", "line_no", "value", "n_fields", "length")
+    """Invalid archive lines set aside in a quarantine table, with a one-row
+    report of how many lines were quarantined (``<target>/report``)."""
+    root = target or workspace.new_path(spark, "quarantine")
+    logs.quarantine(tables.log_lines(spark, folder)).write.mode("overwrite").parquet(
+        f"{root}/lines")
+    stored = spark.read.parquet(f"{root}/lines")
+    (stored.agg(F.count(F.lit(1)).alias("n_quarantined"),
+                F.countDistinct("path").alias("n_files"))
+     .write.mode("overwrite").parquet(f"{root}/report"))
+    return stored.select("path", "line_no", "value", "n_fields", "length")
 
 
 def log_file_quality(spark: SparkSession, folder: str,
