@@ -53,12 +53,15 @@ def _frame_spectra(pdf: pd.DataFrame, nperseg: int) -> tuple[np.ndarray, np.ndar
     return ids, mag
 
 
-def _spectrum_fn(keys: list[str], nperseg: int, fs: float):
+def _spectrum_fn(keys: list[str], nperseg: int, fs: float, max_freq: float | None = None):
     hop = nperseg // 2
     n_bins = nperseg // 2 + 1
+    if max_freq is not None:
+        n_bins = min(n_bins, int(np.floor(max_freq * nperseg / fs)) + 1)
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, mag = _frame_spectra(pdf, nperseg)
+        mag = mag[:, :n_bins]
         n = len(ids)
         out = {k: np.repeat(pdf[k].iloc[:1].to_numpy(), n * n_bins) for k in keys}
         frame = np.repeat(ids, n_bins)
@@ -112,11 +115,13 @@ def _framed(series: DataFrame, keys: list[str], idx: str, value: str,
 
 def spectrogram(series: DataFrame, keys: Sequence[str], idx: str = "idx", value: str = "x",
                 fs: float = DEFAULT_FS, nperseg: int = DEFAULT_NPERSEG,
-                frames_per_task: int = FRAMES_PER_TASK) -> DataFrame:
+                frames_per_task: int = FRAMES_PER_TASK,
+                max_freq: float | None = None) -> DataFrame:
     """Short-time Fourier magnitude of ``value`` per series.
 
     ``series`` holds one row per reading with its 0-based position ``idx``.
-    Returns keys, frame, bin, t, freq, magnitude.
+    Returns keys, frame, bin, t, freq, magnitude; with ``max_freq`` only bins
+    up to that frequency are emitted.
     """
     keys = list(keys)
     framed = _framed(series, keys, idx, value, nperseg, frames_per_task)
@@ -126,7 +131,7 @@ def spectrogram(series: DataFrame, keys: Sequence[str], idx: str = "idx", value:
         T.StructField("t", T.DoubleType()), T.StructField("freq", T.DoubleType()),
         T.StructField("magnitude", T.DoubleType())])
     return framed.groupBy(*keys, "_chunk").applyInPandas(
-        _spectrum_fn(keys, nperseg, fs), schema)
+        _spectrum_fn(keys, nperseg, fs, max_freq), schema)
 
 
 def dominant_frequency(series: DataFrame, keys: Sequence[str], idx: str = "idx",

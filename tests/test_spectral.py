@@ -54,3 +54,12 @@ def test_matches_direct_dft(spark, n):
     assert set(got) == set(want)
     for key, v in want.items():
         assert got[key] == pytest.approx(v, abs=1e-9)
+
+
+def test_max_freq_limits_bins(spark):
+    df = spark.createDataFrame([("c", i, float(i % 7)) for i in range(3000)],
+                               "capture string, idx long, x double")
+    rows = spectral.spectrogram(df, ["capture"], max_freq=2.0).collect()
+    assert max(r["freq"] for r in rows) == 2.0 and max(r["bin"] for r in rows) == 20
+    full = {(r["frame"], r["bin"]): r["magnitude"] for r in spectral.spectrogram(df, ["capture"]).collect()}
+    assert all(full[(r["frame"], r["bin"])] == r["magnitude"] for r in rows)
