@@ -299,13 +299,18 @@ def update_thresholds(spark: SparkSession, folder: str,
 
 # --- spectra ----------------------------------------------------------------
 
+# Width in seconds of the blocks that number a run's samples: about 90,000
+# samples per recording session at the rig's polling rate.
+RUN_BLOCK_SECONDS = 60.0
+
+
 def run_series(spark: SparkSession, folder: str) -> DataFrame:
     """Clean samples of every (conf, run), one per (path, line_no), with their
     0-based position ordered by time, then path, then line_no."""
     from rigscope.operators import sequence
     clean = clean_logs(spark, folder).select("conf", "run", "time", "path", "line_no", "x")
     return sequence.positions(clean, ["conf", "run"], ["time", "path", "line_no"],
-                              block=sequence.time_block("time", 1.0))
+                              block=sequence.time_block("time", RUN_BLOCK_SECONDS))
 
 
 def run_spectrogram(spark: SparkSession, folder: str, fs: float = 100.0,
