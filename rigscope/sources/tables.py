@@ -25,10 +25,12 @@ def spread(df: DataFrame) -> DataFrame:
     has at least that many splits and is returned untouched, so no shuffle is
     added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
