@@ -319,3 +319,19 @@ def run_spectrogram(spark: SparkSession, folder: str, fs: float = 100.0,
     from rigscope.operators import spectral
     return spectral.spectrogram(run_series(spark, folder), ["conf", "run"], fs=fs,
                                 nperseg=nperseg)
+
+
+# --- straight from a text archive ------------------------------------------
+
+def baseline_from_text(spark: SparkSession, archive_root: str, names: DataFrame,
+                       target: str | None = None, overwrite: bool = False,
+                       glob: str | None = None) -> DataFrame:
+    """Fit and store the baseline directly from gzip (or plain) log files
+    under ``archive_root``, in any folder layout.  Partition columns of a
+    ``conf=<c>/batch=<b>`` layout are dropped: the conf written in each line
+    is the truth."""
+    out = target or workspace.new_path(spark, "baseline")
+    lines = archive_io.scan_log_text(spark, archive_root, glob).select("path", "line_no", "value")
+    durations = cycles.durations(logs.clean_logs(lines)).checkpoint(eager=True)
+    archive_io.write_baseline(bl.fit_baseline(durations, names), out, overwrite=overwrite)
+    return archive_io.read_baseline(spark, out)

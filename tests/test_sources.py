@@ -103,3 +103,21 @@ def test_split_plain_text_keeps_line_positions(spark, work):
         spark.conf.set(key, old)
     assert len(rows) == 20000
     assert all(r["value"].startswith(f"{r['line_no']}.000000:") for r in rows)
+
+
+def test_baseline_from_a_gzip_archive_equals_the_table_job(spark, work):
+    from rigscope.plans import archive as jobs
+    from rigscope.sources import tables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = f"{work}/gz"
+    # Write the table's lines as a gzip archive, one folder per line's conf.
+    lines = tables.log_lines(spark, folder)
+    clean = logs.clean_logs(lines).select("path", "line_no", "conf")
+    text = lines.join(clean, ["path", "line_no"])
+    archive.write_log_text(text, root, partition_by=("conf",), order_by=("path", "line_no"))
+    names = tables.conf_names(spark, folder)
+    got = sorted(jobs.baseline_from_text(spark, root, names).collect())
+    want = sorted(jobs.archive_to_baseline(spark, folder).collect())
+    assert [(r["conf"], r["name"]) for r in got] == [(r["conf"], r["name"]) for r in want]
+    assert [r["q99"] for r in got] == pytest.approx([r["q99"] for r in want], rel=1e-12)
