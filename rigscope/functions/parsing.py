@@ -77,16 +77,6 @@ def split_line(value: Column) -> Column:
     return F.split(value, "[:,]", -1)
 
 
-def field_columns(parts: Column) -> list[Column]:
-    """The seven typed sample columns taken by position from a split line."""
-    cols = []
-    for i, name in enumerate(SAMPLE_FIELDS):
-        raw = F.get(parts, i)
-        parsed = parse_integer(raw) if name in INTEGER_FIELDS else parse_real(raw)
-        cols.append(parsed.alias(name))
-    return cols
-
-
 def parse_lines(df: DataFrame, text: Column, keep: list[str],
                 n_fields: str = "_n_fields") -> DataFrame:
     """Parse a text column into the field count and the seven typed fields.
