@@ -30,7 +30,15 @@ def refit_writer(spark: SparkSession, root: str, thresholds: DataFrame
     configurations, publish thresholds under ``root/thresholds``."""
     base = thresholds.select("conf", "name", F.col("q99").cast("double").alias("q99"))
 
-    def handle(changed: DataFrame, epoch: int) -> None:
+    def handle(batch: DataFrame, epoch: int) -> None:
+        # The micro-batch is read three times below; keep it for the handler.
+        changed = batch.persist()
+        try:
+            _refit(changed, epoch)
+        finally:
+            changed.unpersist()
+
+    def _refit(changed: DataFrame, epoch: int) -> None:
         (changed.select(*KEYS, "duration", F.lit(epoch).cast("bigint").alias("epoch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("conf", "epoch").parquet(f"{root}/cycles"))
