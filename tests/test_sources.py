@@ -121,3 +121,34 @@ def test_baseline_from_a_gzip_archive_equals_the_table_job(spark, work):
     want = sorted(jobs.archive_to_baseline(spark, folder).collect())
     assert [(r["conf"], r["name"]) for r in got] == [(r["conf"], r["name"]) for r in want]
     assert [r["q99"] for r in got] == pytest.approx([r["q99"] for r in want], rel=1e-12)
+
+
+def test_published_messages_keep_seq_order_per_capture(spark, work):
+    import pyarrow.parquet as pq
+    from rigscope.sources import topic
+
+    # Messages made up for the test: two captures, shuffled input order.
+    rows = [(f"cap{c}".encode(), f"line {c}-{s}".encode(), s, f"cap{c}")
+            for c in range(2) for s in range(500)]
+    df = spark.createDataFrame(rows, "key binary, value binary, seq long, capture string")
+    df = df.orderBy(F.rand(7)).repartition(5)
+    topic.publish(df, "parquet", {"path": f"{work}/topic"})
+    files = [os.path.join(d, f) for d, _, fs in os.walk(f"{work}/topic") for f in fs
+             if f.endswith(".parquet")]
+    total = 0
+    for f in files:
+        t = pq.read_table(f).to_pylist()
+        total += len(t)
+        for cap in {r["capture"] for r in t}:
+            seqs = [r["seq"] for r in t if r["capture"] == cap]
+            assert seqs == sorted(seqs)
+    assert total == 1000
+
+
+def test_listing_reads_no_contents(spark, work):
+    os.makedirs(f"{work}/arch/configs/3")
+    for i in range(3):
+        with gzip.open(f"{work}/arch/configs/3/batch_0{i}_x.log.gz", "wt") as fh:
+            fh.write("1.0:1:3:1:0,0,0\n" * (i + 1))
+    listed = archive.list_archive_files(spark, f"{work}/arch", "*.log.gz")
+    assert listed.count() == 3 and "content" not in listed.columns
