@@ -127,9 +127,17 @@ def live_threshold_refit(spark: SparkSession, folder: str,
     Untouched configurations keep the thresholds of the previous version.  An
     alarm job picks up the newest complete version when it restarts.  Returns
     the last published thresholds with the number of cycles each fit used.
+    A second stream scores closed cycle windows against the newest threshold
+    version at every micro-batch (see :func:`rigscope.streaming.refit.alarm_writer`),
+    writing the alarms under ``<target>/alarms``.
     """
     root = target or workspace.new_path(spark, "threshold-refit")
     handle = refit.refit_writer(spark, root, tables.thresholds(spark, folder))
+    # The alarm job reads the newest threshold version at every micro-batch.
+    alarms = refit.alarm_writer(spark, f"{root}/thresholds", tables.thresholds(spark, folder),
+                                f"{root}/alarms")
     runner.run_batches(live.cycle_extents(_record_stream(spark, folder)), handle,
                        f"{root}/checkpoint", output_mode="update")
+    runner.run_batches(live.windowed_cycles(_record_stream(spark, folder)), alarms,
+                       f"{root}/alarm-checkpoint", output_mode="append")
     return spark.read.parquet(archive_io.latest_version(spark, f"{root}/thresholds"))

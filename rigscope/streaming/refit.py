@@ -64,3 +64,25 @@ def refit_writer(spark: SparkSession, root: str, thresholds: DataFrame
         archive_io.publish_version(out, f"{root}/thresholds")
 
     return handle
+
+
+def alarm_writer(spark: SparkSession, thresholds_root: str, fallback: DataFrame, out_root: str
+                 ) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler for closed window measurements (the output of
+    :func:`rigscope.streaming.live.windowed_cycles` in append mode): scores
+    each micro-batch against the newest complete threshold version under
+    ``thresholds_root`` (``fallback`` until one exists), so refits are swapped
+    into the running alarm job without a restart.  Each epoch's alarms
+    overwrite ``out_root/epoch=<id>``, which keeps replays idempotent."""
+    def handle(windows: DataFrame, epoch: int) -> None:
+        newest = archive_io.latest_version(spark, thresholds_root)
+        th = spark.read.parquet(newest) if newest is not None else fallback
+        th = broadcast_if_small(th.select("conf", F.col("q99").cast("double").alias("q99")))
+        duration = F.col("maxt") - F.col("mint")
+        alarm = F.when(F.isnan("q99"), F.lit(False)).otherwise(duration > F.col("q99"))
+        scored = windows.join(th, "conf").select(
+            "window_start", "window_end", "device", "conf", "cycle", "q99",
+            duration.alias("duration_s"), alarm.alias("alarm"),
+            F.lit(newest or "initial").alias("thresholds_version"))
+        scored.write.mode("overwrite").parquet(f"{out_root}/epoch={epoch}")
+    return handle

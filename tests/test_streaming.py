@@ -146,3 +146,28 @@ def test_refit_touches_only_changed_configurations(spark, work):
     assert got[0]["epoch"] == 1 and got[0]["n_cycles"] == 3
     assert got[1]["q99"] == pytest.approx(float(np.quantile([0.5, 0.7], 0.99)))
     assert got[1]["n_cycles"] == 2 and got[1]["name"] == "gears"
+
+
+def test_alarm_job_swaps_in_newest_thresholds(spark, work):
+    from rigscope.sources import archive as archive_io
+    from rigscope.streaming import refit
+
+    src, root, out = f"{work}/src", f"{work}/th", f"{work}/alarms"
+    fallback = spark.createDataFrame([(0, "washers", 1.0)], schemas.THRESHOLDS)
+    handle = refit.alarm_writer(spark, root, fallback, out)
+    batches = [[(101, 1), (101.5, 1)], [(130, 2), (130.5, 2)], [(160, 3)]]
+    offset = 0
+    for i, b in enumerate(batches):
+        if i == 2:   # a refit publishes a tighter threshold after cycle 1 was scored
+            archive_io.publish_version(
+                spark.createDataFrame([(0, 0.25)], "conf long, q99 double"), root)
+        _records(spark, b, offset).write.parquet(f"{src}/batch={i}")
+        offset += len(b)
+        stream = topic.read_topic_stream(spark, "parquet", path=src)
+        runner.run_batches(live.windowed_cycles(stream), handle, f"{work}/ckpt", "append")
+    rows = spark.read.parquet(out).collect()
+    by_cycle = {}
+    for r in rows:
+        by_cycle.setdefault(r["cycle"], set()).add((r["q99"], r["alarm"]))
+    assert by_cycle[1] == {(1.0, False)}
+    assert by_cycle[2] == {(0.25, True)}
