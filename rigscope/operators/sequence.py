@@ -63,7 +63,7 @@ def _ordered_in_blocks(df: DataFrame, by: Sequence[str], order: str | Sequence[s
     blk = block if block is not None else _block_of(cols[0], block_size)
     blocked = df.withColumn("_blk", blk)
     w = Window.partitionBy(*by, "_blk").orderBy(*cols)
-    key = F.struct(*cols)
+    key = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
     first = blocked.withColumn("_prev_key", F.lag(key).over(w))
     dedup = first.where(F.col("_prev_key").isNull() | (F.col("_prev_key") != key))
     return dedup.drop("_prev_key")
