@@ -45,3 +45,10 @@ def test_score_only_alarms_and_float_parity(spark):
                                   "path string, line_no long, value string")
     f = logs.parse_samples(lines, real_type="float")
     assert dict(f.dtypes)["time"] == "float" and dict(f.dtypes)["cycle"] == "bigint"
+
+
+def test_command_line_lists_every_job():
+    from rigscope.__main__ import jobs
+    names = set(jobs())
+    assert {"archive_to_baseline", "segment_cycles", "live_slow_cycle_alarms"} <= names
+    assert len(names) >= 61
