@@ -283,13 +283,13 @@ REGISTER_TRACES_SQL = (
     f"SELECT path, row_number() OVER (PARTITION BY path ORDER BY line_no) - 1 AS idx, {_DECODED} "
     "FROM (SELECT DISTINCT ON (path, line_no) * FROM register_dumps)) WHERE idx >= 0 AND idx < 2000")
 LATE_RECORD_REPORT_SQL = (
-    "SELECT partition, \"offset\", \"timestamp\", "
+    "SELECT partition, \"offset\", timezone('UTC', \"timestamp\") AS \"timestamp\", "
     "(epoch_us(prior) - epoch_us(\"timestamp\")) / 1e6 AS lag_s FROM ("
     "SELECT partition, \"offset\", \"timestamp\", max(\"timestamp\") OVER (PARTITION BY partition "
     "ORDER BY \"offset\" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior "
     "FROM stream_records) WHERE epoch_us(prior) - epoch_us(\"timestamp\") > 5000000")
 DEDUPE_STREAM_RECORDS_SQL = (
-    "SELECT partition, \"offset\", \"timestamp\", key, value FROM ("
+    "SELECT partition, \"offset\", timezone('UTC', \"timestamp\") AS \"timestamp\", key, value FROM ("
     "SELECT *, row_number() OVER (PARTITION BY key, value, \"timestamp\" "
     "ORDER BY partition, \"offset\") AS rn FROM stream_records) WHERE rn = 1")
 _WINDOWED = (
@@ -310,7 +310,8 @@ LIVE_SLOW_CYCLE_ALARMS_SQL = (
     "FROM closed c JOIN thresholds t ON c.conf = t.conf")
 LIVE_CYCLE_DURATIONS_SQL = (
     f"WITH {VALID_RECORDS_CTE} SELECT device, conf, run, cycle, count(*)::BIGINT AS n, "
-    "min(\"timestamp\") AS first_ts, max(\"timestamp\") AS last_ts, max(time) - min(time) AS duration "
+    "timezone('UTC', min(\"timestamp\")) AS first_ts, timezone('UTC', max(\"timestamp\")) AS last_ts, "
+    "max(time) - min(time) AS duration "
     "FROM rec_measured GROUP BY device, conf, run, cycle")
 STREAM_TO_ARCHIVE_SQL = (
     f"WITH {VALID_RECORDS_CTE} SELECT partition, \"offset\", conf, "
