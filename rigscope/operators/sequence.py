@@ -30,8 +30,9 @@ DEFAULT_BLOCK = 1 << 16
 
 
 def _block_of(order: str, block_size: int) -> F.Column:
-    o = F.col(order).cast("bigint")
-    return ((o - F.pmod(o, F.lit(block_size))) / F.lit(block_size)).cast("bigint")
+    """Integer block id: ``order div block_size`` (truncating division is
+    still non-decreasing in the order, which is all the blocks need)."""
+    return F.expr(f"CAST(`{order}` AS BIGINT) div {int(block_size)}")
 
 
 def time_block(time: str, width: float = 1.0) -> F.Column:
