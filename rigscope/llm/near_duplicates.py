@@ -8,8 +8,9 @@
 3. Copies that agree on a whole band of minima meet in a bucket. There their
    sketches are compared, and a spanning forest of the likeliest links is confirmed on
    the full sets, which joins a group of any size by few pairs.
-4. What shares a bucket but is not yet in one component is then confirmed pair by
-   pair, so that no link between components is lost.
+4. The forest as it was before confirmation tells which copies are likely to belong
+   together. Where they fell into several components, the sets of the smaller ones
+   are compared with all others, so that no link between components is lost.
 
 A pair of similarity 0.75 misses all ``BANDS`` bands once in four million times.
 """
@@ -22,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigscope.llm.tables import batch, staged
@@ -38,6 +39,7 @@ _LIKELY = SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
 #: Members of a bucket that are compared in one go; larger buckets are split.
 _BLOCK = 512
 _PROFILE = "doc_id long, n_shingles long, copy binary, bands array<long>, sketch binary"
+_SET = "doc_id long, shingles array<long>, sketch binary"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -103,10 +105,10 @@ def profile(docs: DataFrame) -> DataFrame:
 def _shingle_sets(docs: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            yield batch("doc_id long, shingles array<long>",
-                        [(d, shingles(t.as_py()).view(np.int64)) for d, t in zip(part["doc_id"].to_pylist(), part["text"])])
+            sets = [shingles(text.as_py()) for text in part["text"]]
+            yield batch(_SET, [(d, x.view(np.int64), sketch(x).astype(np.uint8).tobytes()) for d, x in zip(part["doc_id"].to_pylist(), sets)])
 
-    return docs.mapInArrow(collect, "doc_id long, shingles array<long>")
+    return docs.mapInArrow(collect, _SET)
 
 
 def _buckets(profiles: DataFrame) -> DataFrame:
@@ -121,62 +123,97 @@ def _buckets(profiles: DataFrame) -> DataFrame:
             .select("doc_id", "block", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
 
 
-def _likely_pairs(members: DataFrame, forest: bool) -> DataFrame:
-    """Pairs (``a`` < ``b``) of different components whose sketches promise a link.
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Rows sorted by ``cell``, with the bounds of each cell; none is cut by the end of a batch."""
+    rest = pd.DataFrame()
+    for part in batches:
+        frame = pd.concat([rest, part.to_pandas()])
+        cells = frame["cell"].to_numpy()
+        ends = np.flatnonzero(cells[1:] != cells[:-1]) + 1
+        yield frame, list(zip([0, *ends[:-1]], ends))
+        rest = frame.iloc[ends[-1] if len(ends) else 0:]
+    yield rest, [(0, len(rest))] if len(rest) else []
 
-    ``members`` has ``cell``, ``block``, ``doc_id``, ``component`` and ``sketch``. With
-    ``forest``, each cell gives a spanning forest of its likeliest pairs only.
-    """
-    def compare(ids: np.ndarray, components: np.ndarray, blocks: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+
+def _matrix(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
+
+
+def _likely_links(members: DataFrame) -> DataFrame:
+    """For every cell a spanning forest of the pairs (``a`` < ``b``) whose sketches are most alike."""
+    def span(ids: np.ndarray, blocks: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
         pairs = []
         across = blocks.min() != blocks.max()  # pairs within a block meet in that block's own cell
         for i in range(len(ids) - 1):
             alike = (sketches[i + 1:] == sketches[i]).mean(axis=1)
-            fits = (alike >= _LIKELY) & (components[i + 1:] != components[i])
-            if across:
-                fits &= blocks[i + 1:] != blocks[i]
+            fits = (alike >= _LIKELY) & (blocks[i + 1:] != blocks[i] if across else True)
             pairs += [(-alike[j], i, i + 1 + j) for j in np.flatnonzero(fits)]
-        if forest:
-            parent = list(range(len(ids)))
-
-            def root(i: int) -> int:
-                while parent[i] != i:
-                    parent[i] = i = parent[parent[i]]
-                return i
-
-            kept = []
-            for pair in sorted(pairs):
-                a, b = root(pair[1]), root(pair[2])
-                if a != b:
-                    parent[b] = a
-                    kept.append(pair)
-            pairs = kept
-        return [(min(ids[i], ids[j]), max(ids[i], ids[j])) for _, i, j in pairs]
+        parent = list(range(len(ids)))
+
+        def root(i: int) -> int:
+            while parent[i] != i:
+                parent[i] = i = parent[parent[i]]
+            return i
+
+        for _, i, j in sorted(pairs):
+            if (a := root(i)) != (b := root(j)):
+                parent[b] = a
+                yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for part in _with_end(batches):
-            frame = pd.concat([f for f in (rest, part) if f is not None]) if part is not None else rest
-            if frame is None or frame.empty:
-                continue
-            cells = frame["cell"].to_numpy()
-            ends = [*(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(cells)]
-            if part is not None:  # the last cell may go on in the next batch
-                rest = frame.iloc[ends[-2] if len(ends) > 1 else 0:]
-                ends = ends[:-1]
-            columns = [frame[c].to_numpy() for c in ("doc_id", "component", "block")]
-            matrix = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(len(frame), -1)
-            pairs = [p for s, e in zip([0, *ends], ends) if e - s > 1 for p in compare(*[c[s:e] for c in columns], matrix[s:e])]
-            yield batch("a long, b long", pairs)
-
-    return (members.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(search, "a long, b long").distinct())
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame | None]:
-    for part in batches:
-        yield part.to_pandas()
-    yield None
+        for frame, bounds in _whole_cells(batches):
+            if bounds:
+                ids, blocks, sketches = frame["doc_id"].to_numpy(), frame["block"].to_numpy(), _matrix(frame["sketch"])
+                yield batch("a long, b long", [p for s, e in bounds if e - s > 1 for p in span(ids[s:e], blocks[s:e], sketches[s:e])])
+
+    return members.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long").distinct()
+
+
+def _missing_links(sets: DataFrame, likely: DataFrame, joined: DataFrame) -> DataFrame:
+    """Links between components (``joined``) of one likely group (``likely``).
+
+    The largest component of a group stays in blocks; the members of all others
+    visit every block, themselves in blocks too, so no task meets a whole group.
+    One link for each visitor and component is enough.
+    """
+    members = (sets.join(likely.withColumnRenamed("component", "group"), "doc_id").join(joined, "doc_id", "left")
+               .withColumn("component", F.coalesce("component", "doc_id")))
+    sizes = (members.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most"))
+             .where("n > most").select("group", "largest", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"),
+                                       F.ceil((F.col("n") - F.col("most")) / _BLOCK).cast("int").alias("visits")))
+    split = members.join(sizes, "group")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    columns = ["doc_id", "component", "shingles", "sketch", "group"]
+    residents = split.select(*columns, F.lit(False).alias("visitor"), own("blocks").alias("block"), every("visits").alias("visit"))
+    visitors = split.where("component != largest").select(*columns, F.lit(True).alias("visitor"), own("visits").alias("visit"), every("blocks").alias("block"))
+    cells = residents.unionByName(visitors).withColumn("cell", F.xxhash64("group", "block", "visit")).drop("group", "block", "visit")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame, bounds in _whole_cells(batches):
+            links = []
+            for s, e in bounds:
+                cell = frame.iloc[s:e]
+                ids, owners, sets, visitor = (cell[c].to_numpy() for c in ("doc_id", "component", "shingles", "visitor"))
+                sketches = _matrix(cell["sketch"])
+                for v in np.flatnonzero(visitor):
+                    likely = ~visitor & (owners != owners[v]) & ((sketches == sketches[v]).mean(axis=1) >= _LIKELY)
+                    met = set()
+                    for r in np.flatnonzero(likely):
+                        if owners[r] not in met:
+                            common = len(np.intersect1d(sets[v], sets[r], assume_unique=True))
+                            if common >= SIMILARITY * (len(sets[v]) + len(sets[r]) - common):
+                                met.add(owners[r])
+                                links.append((ids[v], ids[r]))
+            yield batch("a long, b long", links)
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -219,18 +256,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     profiles = staged(profile(docs), "profiles")
     copies = staged(profiles.where("n_shingles > 0").groupBy("copy").agg(F.min("doc_id").alias("doc_id")), "copies")
     distinct = profiles.join(copies.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    buckets = staged(_buckets(distinct.select("doc_id", "bands"))
-                     .join(distinct.select("doc_id", "sketch"), "doc_id"), "buckets")
-    forest = staged(_likely_pairs(buckets.withColumn("component", F.col("doc_id")), forest=True), "pairs")
-    ends = forest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(_shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(ends, "doc_id", "left_semi")), "shingles")
+    members = _buckets(distinct.select("doc_id", "bands")).join(distinct.select("doc_id", "sketch"), "doc_id")
+    forest = staged(_likely_links(members), "pairs")
+    likely = components(forest)
+    sets = staged(_shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(likely, "doc_id", "left_semi")), "shingles")
     links = staged(_confirmed(forest, sets), "links")
-    joined = components(links)
-    # Every document with a likely partner is an end of the forest, so only those can have further links.
-    left = (buckets.join(ends, "doc_id", "left_semi").join(joined, "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-    further = _confirmed(_likely_pairs(left, forest=False).join(forest, ["a", "b"], "left_anti"), sets)
-    joined = components(links.union(further))
+    missing = _missing_links(sets, likely, components(links))
+    joined = components(links.union(missing))
     classes = staged(copies.join(joined, "doc_id", "left").select("copy", F.coalesce("component", "doc_id").alias("component")), "classes")
     return (profiles.select("doc_id", "n_shingles", "copy").join(classes, "copy", "left")
             .withColumn("component_id", F.coalesce("component", "doc_id"))
