@@ -67,7 +67,7 @@ def text_vectors(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.nd
     return bundles
 
 
-def _in_parts(texts: list[str | None], characters: int = 400_000) -> Iterator[slice]:
+def _in_parts(texts: list[str | None], characters: int = 200_000) -> Iterator[slice]:
     """Runs of texts of about so many characters, at least one text each."""
     start = held = 0
     for end, text in enumerate(texts, 1):

@@ -17,8 +17,8 @@ import numpy as np
 #: Closes every document.
 END_ID = 1
 _WORD = re.compile(r"(?= \S)")
-#: Words that a worker remembers, about 200 MB; then it starts anew.
-_REMEMBERED = 900_000
+#: Words that a worker remembers, about 90 MB; then it starts anew.
+_REMEMBERED = 400_000
 
 
 class TextEncoder:
