@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this magnitude the integer part times 10**6 no longer fits a bigint;
-# such values fall back to Java's formatter.
-_EXACT_LIMIT = 9.0e12
+# From 2**63 on the integer part no longer fits a bigint; such values fall back
+# to Java's formatter, which pads the shortest digits with zeros.
+_EXACT_LIMIT = 2.0 ** 63
 # Veltkamp splitting constant 2**27 + 1.
 _SPLITTER = 134217729.0
 _MICRO = 1000000
@@ -79,34 +79,15 @@ def _text(x: Column, ip: Column, frac_abs: Column, finite: Column) -> Column:
             .otherwise(F.format_string("%.6f", x)))
 
 
-# The JVM does not JIT-compile methods above 8000 bytes of bytecode.
-JIT_METHOD_LIMIT = 8000
-
-
-def limit_generated_methods(spark) -> None:
-    """Make whole-stage code generation fall back to the row iterator for a
-    stage whose generated method the JVM would not JIT-compile.
-
-    Formatting several reals in one stage generates such a method; run
-    uncompiled it is about five times slower than the fallback.  Spark's limit
-    defaults to 65535 bytes; it is only ever lowered here.
-    """
-    key = "spark.sql.codegen.hugeMethodLimit"
-    current = int(spark.conf.get(key, "65535"))
-    if current > JIT_METHOD_LIMIT:
-        spark.conf.set(key, str(JIT_METHOD_LIMIT))
-
-
 def with_fixed6(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add text columns formatted like C ``printf("%f")``.
 
     ``columns`` maps each new column to the double column it formats.  NaN
     prints ``nan``, infinities ``inf`` and ``-inf``; negative zero and
     negative values that round to zero keep their sign (``-0.000000``).
-    Lowers the session's generated-method limit (see
-    :func:`limit_generated_methods`).
+    On large tables set ``spark.sql.codegen.hugeMethodLimit=8000``: the JVM leaves
+    longer generated methods uncompiled, which is about five times slower.
     """
-    limit_generated_methods(df.sparkSession)
     original = list(df.columns)
     plans = [(new, src, f"_fx{i}") for i, (new, src) in enumerate(columns.items())]
     all_stages = [_stages(src, tag) for _, src, tag in plans]
@@ -121,30 +102,6 @@ def with_fixed6(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return out.select(*original, *[F.col(f"{tag}_txt").alias(new) for new, _, tag in plans])
 
 
-def printf_fixed6(v: Column) -> Column:
-    """Single-expression form of :func:`with_fixed6` for one value; prefer
-    :func:`with_fixed6` on large tables."""
-    x = v
-    finite = ~F.isnan(x) & (F.abs(x) < _lit(_EXACT_LIMIT))
-    ip = F.when(finite, x.try_cast("bigint"))
-    fr = x - ip.cast("double")
-    p = fr * _lit(_MICRO)
-    c = fr * _lit(_SPLITTER)
-    hi = c - (c - fr)
-    lo = fr - hi
-    err = (hi * _lit(_MICRO) - p) + lo * _lit(_MICRO)
-    n = F.rint(p)
-    d = p - n
-    up = _lit(0.5) - d
-    dn = _lit(-0.5) - d
-    even = F.pmod(n, _lit(2.0)) == 0
-    r = (F.when(err > up, n + 1).when(err < dn, n - 1)
-         .when(err == up, F.when(even, n).otherwise(n + 1))
-         .when(err == dn, F.when(even, n).otherwise(n - 1))
-         .otherwise(n)).cast("bigint")
-    return _text(x, ip, F.abs(r), finite)
-
-
 def with_log_line(df: DataFrame, out: str = "value", keep: tuple[str, ...] | None = None,
                   time: str = "time", cycle: str = "cycle", conf: str = "conf",
                   run: str = "run", x: str = "x", y: str = "y", z: str = "z") -> DataFrame:

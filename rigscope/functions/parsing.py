@@ -44,8 +44,9 @@ def trim_controls(c: Column) -> Column:
 
 def integer_of_trimmed(t: Column) -> Column:
     """Strict 64-bit integer from a trimmed field: optional sign and decimal
-    digits (the ANSI cast rejects everything else and overflow), else NULL."""
-    return t.try_cast("bigint")
+    digits, else NULL. The cast rejects everything else and overflow, but trims
+    U+007F, so fields that hold it are ruled out first."""
+    return F.when(~t.contains("\x7f"), t.try_cast("bigint"))
 
 
 def real_of_trimmed(t: Column) -> Column:

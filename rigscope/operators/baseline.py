@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rigscope.operators import cycles
 from rigscope.operators.quantiles import approx_quantiles, exact_quantiles
-from rigscope.workspace import broadcast_if_small
 
 
 def name_per_conf(names: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def name_per_conf(names: DataFrame) -> DataFrame:
 
 def attach_names(per_conf: DataFrame, names: DataFrame) -> DataFrame:
     """Left-join one name per configuration; unknown configurations get NULL."""
-    return per_conf.join(broadcast_if_small(name_per_conf(names)), "conf", "left")
+    return per_conf.join(name_per_conf(names), "conf", "left")
 
 
 def fit_q99(durations: DataFrame, q: float = 0.99, lo: float = cycles.BAND_LO,
@@ -58,7 +57,7 @@ def score(durations: DataFrame, baseline: DataFrame, only_alarms: bool = False)
     gives a NULL alarm.  The baseline has one row per configuration, so it is
     broadcast after a size check.
     """
-    base = broadcast_if_small(baseline.select("conf", F.col("q99").cast("double").alias("q99")))
+    base = baseline.select("conf", F.col("q99").cast("double").alias("q99"))
     joined = durations.join(base, "conf")
     alarm = F.when(F.isnan("q99"), F.lit(False)).otherwise(F.col("duration") > F.col("q99"))
     out = joined.select("conf", "run", "cycle", "duration", "q99", alarm.alias("alarm"))
@@ -76,12 +75,13 @@ def alarm_rates(scored: DataFrame) -> DataFrame:
 
 
 def drift(thresholds: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Live thresholds next to freshly fitted ones, per configuration."""
+    """Live thresholds next to freshly fitted ones, per configuration; the ratio to
+    a threshold of 0 is NULL."""
     old = thresholds.select("conf", F.col("q99").cast("double").alias("old_q99"))
     new = fitted.select("conf", F.col("q99").alias("new_q99"))
     both = old.join(new, "conf", "full_outer")
     return both.select("conf", "old_q99", "new_q99",
-                       (F.col("new_q99") / F.col("old_q99")).alias("ratio"))
+                       F.try_divide("new_q99", "old_q99").alias("ratio"))
 
 
 def merge_thresholds(thresholds: DataFrame, fitted: DataFrame) -> DataFrame:

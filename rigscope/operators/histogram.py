@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigscope.functions import binning
-from rigscope.workspace import broadcast_if_small
 
 _V = "_hv"
 
@@ -70,7 +69,7 @@ def grouped_histogram(df: DataFrame, keys: Sequence[str], value: str,
     rng = vals.groupBy(*keys).agg(F.min(_V).alias("_min"), F.max(_V).alias("_max"))
     lo_b, hi_b = binning.bounds(F.col("_min"), F.col("_max"))
     rng = rng.select(*keys, lo_b.alias("_lo"), hi_b.alias("_hi")).checkpoint(eager=True)
-    binned = vals.join(broadcast_if_small(rng), keys).select(
+    binned = vals.join(rng, keys).select(
         *keys, binning.bin_index(F.col(_V), F.col("_lo"), F.col("_hi"), bins).alias("bin"), "_hc")
     counts = binned.groupBy(*keys, "bin").agg(F.sum("_hc").alias("cnt"))
     grid = rng.select(*keys, "_lo", "_hi",

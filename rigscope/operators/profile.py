@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigscope.workspace import broadcast_if_small
 
 
 def key_ranges(samples: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def count_by_name(samples: DataFrame, names: DataFrame) -> DataFrame:
     """
     per_conf = samples.where(F.col("conf").isNotNull()).groupBy("conf").agg(
         F.count(F.lit(1)).alias("_cnt"))
-    joined = per_conf.join(broadcast_if_small(names.select("conf", "name")), "conf")
+    joined = per_conf.join(names.select("conf", "name"), "conf")
     out = joined.groupBy("name").agg(F.sum("_cnt").cast("bigint").alias("cnt"))
     return out.orderBy(F.col("cnt").desc(), F.col("name").asc())
 
@@ -58,7 +57,7 @@ def join_names(samples: DataFrame, names: DataFrame) -> DataFrame:
     """Inner equi-join of rows with configuration names on conf: unnamed
     configurations vanish and a conf listed under two names appears twice.
     The names table is broadcast after a size check."""
-    return samples.join(broadcast_if_small(names.select("conf", "name")), "conf")
+    return samples.join(names.select("conf", "name"), "conf")
 
 
 def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigscope.workspace import broadcast_if_small
 
 DEFAULT_ACCURACY = 10000
 
@@ -48,7 +47,7 @@ def _select_ranks(vals: DataFrame, keys: Sequence[str], brackets: DataFrame,
     bracket did not contain both ranks).
     """
     k = len(ps)
-    small = broadcast_if_small(brackets)
+    small = brackets
     joined = vals.join(small, list(keys))
     a = [F.col("_a")[i] for i in range(k)]
     b = [F.col("_b")[i] for i in range(k)]

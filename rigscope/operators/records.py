@@ -69,4 +69,6 @@ def valid_lines(records: DataFrame) -> DataFrame:
                              text.alias("text"))
     base = parsing.parse_lines(decoded, F.col("text"),
                                ["partition", "offset", "timestamp", "device", "text"], "_n")
-    return base.where(F.col("text").isNotNull() & parsing.is_complete(F.col("_n"))).drop("_n")
+    # A NULL text has no fields, so this drops it too. A condition on the text itself would
+    # be moved below a watermark, which then would not see the dropped records.
+    return base.where(parsing.is_complete(F.col("_n"))).drop("_n")

@@ -178,7 +178,7 @@ def sampling_rate(readings: DataFrame, block: int = 10000, by: str = "capture",
 
     T_b is the last time in block b; a block is complete when the capture
     reaches seq (b + 1) block - 1.  hz = block / (T_b - T_(b-1)) when block b-1
-    holds readings, else NULL (always for block 0).  Max and min are
+    holds readings, else NULL (always for block 0, and where the clock stood still).  Max and min are
     idempotent, so repeated readings need no deduplication.
     """
     blk = _block_of(order, block)
@@ -192,7 +192,7 @@ def sampling_rate(readings: DataFrame, block: int = 10000, by: str = "capture",
     complete = F.col("_capmax") >= (F.col("block") + 1) * F.lit(block) - 1
     has_prev = F.col("_prev_block") == F.col("block") - 1
     hz = F.when(has_prev & (F.col("block") >= 1),
-                F.lit(float(block)) / (F.col("_t") - F.col("_prev_t")))
+                F.try_divide(F.lit(float(block)), F.col("_t") - F.col("_prev_t")))
     return out.where(complete).select(by, "block", hz.alias("hz"))
 
 

@@ -37,16 +37,14 @@ def publish(messages: DataFrame, sink_format: str = "kafka", options: dict | Non
             ) -> None:
     """Write ``key``/``value`` messages with a batch job.
 
-    Messages are clustered on the key and blocks of seq and sorted, so each
-    task sends contiguous, ordered runs of one capture's messages and a long
-    capture spreads over many tasks.  The Kafka sink's producer raises on a
+    One task sends all messages of a key, in ``seq`` order; the sort spills, so a
+    capture may be of any length.  The Kafka sink's producer raises on a
     failed delivery, which fails the task and the job.
     """
-    from rigscope.sources.archive import clustered
     opts = dict(options or {})
     path = opts.pop("path", None)
     cols = ["key", "value"] + (["capture", "seq"] if sink_format != "kafka" else [])
-    ordered = clustered(messages, [], ["key", "seq"])
+    ordered = messages.repartition("key").sortWithinPartitions("key", "seq")
     writer = ordered.select(*cols).write.options(**opts)
     if sink_format == "kafka":
         writer.format("kafka").save()

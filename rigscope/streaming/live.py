@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rigscope.functions import parsing
 from rigscope.operators.records import decode_records, valid_lines
-from rigscope.workspace import broadcast_if_small
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
@@ -37,7 +36,7 @@ def measured_lines(records: DataFrame) -> DataFrame:
 def with_lateness(stream: DataFrame, delay: str = LATENESS,
                   column: str = "timestamp") -> DataFrame:
     """Watermark on the record timestamp (not on the rig's own clock): state
-    older than ``delay`` behind the newest record is closed and rows that
+    older than ``delay`` behind the newest record, valid or not, is closed and rows that
     arrive behind the watermark are dropped."""
     return stream.withWatermark(column, delay)
 
@@ -51,7 +50,7 @@ def windowed_cycles(records: DataFrame, size: str = WINDOW, slide: str = SLIDE,
     emitted once its end passes the watermark, and records older than the
     watermark are dropped.
     """
-    lines = with_lateness(measured_lines(records), lateness)
+    lines = measured_lines(with_lateness(records, lateness))
     agg = lines.groupBy(F.window("timestamp", size, slide), "device", "conf", "cycle").agg(
         F.min("time").alias("mint"), F.max("time").alias("maxt"),
         F.count(F.lit(1)).alias("n"))
@@ -68,7 +67,7 @@ def slow_cycle_alarms(records: DataFrame, thresholds: DataFrame, size: str = WIN
     alarms).  Thresholds are a static table fixed for the life of the query;
     publish a new version and restart to change them."""
     win = windowed_cycles(records, size, slide, lateness)
-    th = broadcast_if_small(thresholds.select("conf", F.col("q99").cast("double").alias("q99")))
+    th = thresholds.select("conf", F.col("q99").cast("double").alias("q99"))
     joined = win.join(th, "conf")
     duration = F.col("maxt") - F.col("mint")
     alarm = F.when(F.isnan("q99"), F.lit(False)).otherwise(duration > F.col("q99"))
@@ -97,7 +96,7 @@ def sampling_rate(records: DataFrame, size: str = WINDOW, lateness: str = LATENE
     single sample.  A rig polling well below its usual 1,475 Hz shows up
     within one window.
     """
-    lines = with_lateness(measured_lines(records), lateness)
+    lines = measured_lines(with_lateness(records, lateness))
     agg = lines.groupBy(F.window("timestamp", size), "device").agg(
         F.count(F.lit(1)).alias("n"), F.min("time").alias("_mint"), F.max("time").alias("_maxt"))
     seconds = F.unix_micros(F.col("window.end")) - F.unix_micros(F.col("window.start"))

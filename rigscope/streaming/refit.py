@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from rigscope.operators import baseline as bl
 from rigscope.operators import cycles, quantiles
 from rigscope.sources import archive as archive_io
-from rigscope.workspace import broadcast_if_small
 
 KEYS = ["device", "conf", "run", "cycle"]
 
@@ -44,7 +43,7 @@ def refit_writer(spark: SparkSession, root: str, thresholds: DataFrame
          .partitionBy("conf", "epoch").parquet(f"{root}/cycles"))
         touched = changed.select("conf").distinct()
         log = spark.read.parquet(f"{root}/cycles").join(
-            broadcast_if_small(touched), "conf", "left_semi")
+            touched, "conf", "left_semi")
         newest = log.groupBy(*KEYS).agg(F.max_by("duration", "epoch").alias("duration"))
         band = cycles.in_band(newest)
         fitted = quantiles.exact_quantiles(band, ["conf"], "duration", {"q99": 0.99})
@@ -77,7 +76,7 @@ def alarm_writer(spark: SparkSession, thresholds_root: str, fallback: DataFrame,
     def handle(windows: DataFrame, epoch: int) -> None:
         newest = archive_io.latest_version(spark, thresholds_root)
         th = spark.read.parquet(newest) if newest is not None else fallback
-        th = broadcast_if_small(th.select("conf", F.col("q99").cast("double").alias("q99")))
+        th = th.select("conf", F.col("q99").cast("double").alias("q99"))
         duration = F.col("maxt") - F.col("mint")
         alarm = F.when(F.isnan("q99"), F.lit(False)).otherwise(duration > F.col("q99"))
         scored = windows.join(th, "conf").select(

@@ -13,20 +13,29 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def run_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-               partition_by: Sequence[str] = (), available_now: bool = True,
-               timeout_s: float | None = None) -> None:
-    """Run an append-mode query into a file sink until the input is drained."""
-    writer = (stream.writeStream.outputMode("append").format(fmt)
-              .option("path", path).option("checkpointLocation", checkpoint))
+def start_append(stream: DataFrame, checkpoint: str, fmt: str = "parquet", options: dict | None = None,
+                 partition_by: Sequence[str] = (), interval: str | None = None) -> StreamingQuery:
+    """Start an append-mode query into any sink and return its handle.
+
+    ``options`` go to the sink: a path for files, servers and topic for Kafka.
+    With an ``interval`` such as ``"10 seconds"`` the query runs until it is stopped,
+    without one until the present input is drained.
+    """
+    writer = (stream.writeStream.outputMode("append").format(fmt).options(**(options or {}))
+              .option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def run_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+               partition_by: Sequence[str] = ()) -> None:
+    """Run an append-mode query into a file sink until the input is drained."""
+    q = start_append(stream, checkpoint, fmt, {"path": path}, partition_by)
+    q.awaitTermination()
     if q.exception():
         raise q.exception()
 

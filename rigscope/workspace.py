@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate and output tables, and size-checked broadcasts.
+"""Where jobs keep intermediate and output tables.
 
 Jobs that must write (stream checkpoints, staged tables, lineage cuts) write
 under the shared folder the cluster names in ``spark.checkpoint.dir``.  The
@@ -9,11 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Default upper bound, in rows, for a table that may be broadcast.
-BROADCAST_MAX_ROWS = 100_000
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,16 +30,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table is at most ``max_rows``.
-
-    The check runs a ``limit(max_rows + 1).count()`` on the small side only.
-    Beyond the bound the table is returned unhinted, and the join falls back to
-    a shuffle join (which adaptive execution may still turn into a broadcast
-    once it has measured the real size).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

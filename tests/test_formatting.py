@@ -6,9 +6,7 @@ import math
 import random
 import struct
 
-from pyspark.sql import functions as F
-
-from rigscope.functions.formatting import printf_fixed6, with_fixed6, with_log_line
+from rigscope.functions.formatting import with_fixed6, with_log_line
 from rigscope.operators import logs
 
 
@@ -22,14 +20,15 @@ def _values() -> list[float]:
     rng = random.Random(7)
     vals = [0.0078125, -0.0078125, 0.0, -0.0, -1e-7, 1e-7, 0.5e-6, 1.5e-6, 2.5e-6,
             0.1234565, 355174.825426, -15.99951171875, 16.0, 999999.9999995, 123456789.0000005,
-            float("nan"), float("inf"), float("-inf"), 1e12, -8.9e12, 2.0 ** 40 + 0.5]
+            float("nan"), float("inf"), float("-inf"), 1e12, -8.9e12, 2.0 ** 40 + 0.5,
+            9007199254740.992188, 2.0 ** 53 + 2, -(2.0 ** 62), math.nextafter(2.0 ** 63, 0)]
     # Every sensor step k / 2048 in +-16 g, some of which are exact ties at six decimals.
     vals += [k / 2048 for k in range(-32768, 32768, 7)]
     # Exact ties (odd multiples of 5e-7 that are representable) and random doubles.
     vals += [k / 2 ** 20 for k in range(0, 2 ** 20, 997)]
     vals += [rng.uniform(-1e6, 1e6) for _ in range(3000)]
     vals += [struct.unpack("d", struct.pack("Q", rng.getrandbits(62)))[0] for _ in range(2000)]
-    return [v for v in vals if math.isnan(v) or abs(v) < 9e12]
+    return [v for v in vals if math.isnan(v) or abs(v) < 2.0 ** 63]
 
 
 def test_fixed6_matches_c_printf(spark):
@@ -41,13 +40,6 @@ def test_fixed6_matches_c_printf(spark):
     assert not bad, bad[:10]
 
 
-def test_single_expression_form_agrees(spark):
-    vals = [0.0078125, -0.0, 2.5e-6, 355174.825426, float("nan"), -3.0000005]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = [r[0] for r in df.select(printf_fixed6(F.col("v"))).collect()]
-    assert got == [_c_format(v) for v in vals]
-
-
 def test_log_line_layout(spark):
     df = spark.createDataFrame([(12.5, 7, 0, 3, 0.25, -1.0, 1.0)],
                                "time double, cycle long, conf long, run long, x double, y double, z double")

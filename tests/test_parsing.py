@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.errors import PySparkException
 
+from rigscope.functions import parsing
 from rigscope.operators import logs
 
 # Log lines made up for the test, one per parsing rule.
@@ -101,3 +102,8 @@ def test_list_files_and_folder_conf(spark):
     b = rows["archive/configs/ab/batch_x.log.gz"]
     assert b["folder_conf"] is None and b["batch"] is None
     assert rows["other.log"]["folder_conf"] is None
+
+
+def test_delete_character_is_no_blank(spark):
+    df = spark.createDataFrame([("2\x7f",), ("\x7f2",), ("2",)], "v string")
+    assert [r[0] for r in df.select(parsing.parse_integer(df["v"])).collect()] == [None, None, 2]

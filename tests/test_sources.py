@@ -145,6 +145,21 @@ def test_published_messages_keep_seq_order_per_capture(spark, work):
     assert total == 1000
 
 
+def test_a_long_capture_is_published_by_one_task(spark, work):
+    from rigscope.sources import topic
+
+    # Messages made up for the test, with places on both sides of one million.
+    df = spark.range(0, 3_000_000, 1000).select(
+        F.lit(b"long").alias("key"), F.lit(b"line").alias("value"), F.col("id").alias("seq"), F.lit("long").alias("capture"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        topic.publish(df.orderBy(F.rand(7)), "parquet", {"path": f"{work}/long"})
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    out = spark.read.parquet(f"{work}/long").select("seq", F.input_file_name().alias("file"))
+    assert out.count() == 3000 and out.select("file").distinct().count() == 1
+
+
 def test_listing_reads_no_contents(spark, work):
     os.makedirs(f"{work}/arch/configs/3")
     for i in range(3):

@@ -58,6 +58,30 @@ def test_sliding_windows_close_and_drop_late_rows(spark, work):
                    (3, 105, 0.25, False)]
 
 
+def test_invalid_newest_record_still_closes_windows(spark, work):
+    line = b"1.0:1:0:3:0.1,0.2,0.3"  # made up for the test, as are the broken values
+    for name, last in {"tombstone": None, "bad_line": b"#junk#", "not_utf8": b"\xff\xfe"}.items():
+        rows = [("vibration", 0, 0, EPOCH + dt.timedelta(seconds=100), b"rig", line),
+                ("vibration", 0, 1, EPOCH + dt.timedelta(seconds=200), b"rig", last)]
+        src = f"{work}/{name}"
+        spark.createDataFrame(rows, schemas.TOPIC_RECORDS).write.parquet(f"{src}/in")
+        for job, windows in (("windowed_cycles", 2), ("sampling_rate", 1)):
+            stream = topic.read_topic_stream(spark, "parquet", path=f"{src}/in")
+            runner.run_append(getattr(live, job)(stream), f"{src}/{job}", f"{src}/{job}-checkpoint")
+            assert spark.read.parquet(f"{src}/{job}").count() == windows, (name, job)
+
+
+def test_alarms_go_to_any_sink_with_options_and_handle(spark, work):
+    rows = [("vibration", 0, i, EPOCH + dt.timedelta(seconds=100 * (i + 1)), b"rig", b"1.0:1:0:3:0.1,0.2,0.3") for i in range(2)]
+    spark.createDataFrame(rows, schemas.TOPIC_RECORDS).write.parquet(f"{work}/in")
+    thresholds = spark.createDataFrame([(0, "washers", 0.25)], schemas.THRESHOLDS)
+    alarms = live.slow_cycle_alarms(topic.read_topic_stream(spark, "parquet", path=f"{work}/in"), thresholds)
+    query = runner.start_append(alarms, f"{work}/checkpoint", "json", {"path": f"{work}/out", "compression": "gzip"}, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert spark.read.json(f"{work}/out").count() == 2
+
+
 def test_live_segmentation_equals_whole_labelling(spark, work):
     xs = [(-1.0) ** (i // 3) * (i % 5) for i in range(200)]
     rows = [("cap", i, i / 100.0, x, 0.0, 1.0) for i, x in enumerate(xs)]
