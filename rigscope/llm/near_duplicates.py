@@ -227,22 +227,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component``, the smallest id reachable, of all ends of ``links`` (``a``, ``b``).
 
-    Each step takes the least component among the neighbours, then that one's own
-    component, so even long chains need few steps.
+    Each step merges every document into the neighbour of the least hash and keeps
+    one link between what is still apart, so the links shrink by a share each time,
+    in long chains too.
     """
-    links = staged(links.union(links.select("b", "a")).toDF("doc_id", "other"), "links")
-    found = staged(links.groupBy("doc_id").agg(F.min("other").alias("least"))
-                   .select("doc_id", F.least("doc_id", "least").alias("component")), "components")
-    while True:
-        near = (links.join(found.select(F.col("doc_id").alias("other"), "component"), "other")
-                .groupBy("doc_id").agg(F.min("component").alias("least")))
-        hop = found.select(F.col("doc_id").alias("component"), F.col("component").alias("next"))
-        after = staged(found.join(near, "doc_id").join(hop, "component")
-                       .select("doc_id", F.least("component", "least", "next").alias("component"),
-                               (F.least("least", "next") < F.col("component")).alias("moved")), "components")
-        found = after.select("doc_id", "component")
-        if after.where("moved").isEmpty():
-            return found
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(column).alias("rank"), F.col(column).alias("id"))
+
+    apart = staged(links.union(links.select("b", "a")).toDF("doc_id", "other").distinct(), "links")
+    found = apart.select("doc_id").distinct().withColumn("root", F.col("doc_id"))
+    while not apart.isEmpty():
+        merged = staged(apart.groupBy("doc_id").agg(F.min(ranked("other")).alias("least"))
+                        .select("doc_id", F.least("least", ranked("doc_id"))["id"].alias("into")), "merged")
+        found = staged(found.join(merged.toDF("root", "into"), "root", "left")
+                       .select("doc_id", F.coalesce("into", "root").alias("root")), "roots")
+        apart = staged(apart.join(merged, "doc_id").join(merged.toDF("other", "other_into"), "other").where("into != other_into")
+                       .select(F.col("into").alias("doc_id"), F.col("other_into").alias("other")).distinct(), "links")
+    smallest = found.groupBy("root").agg(F.min("doc_id").alias("component"))
+    return staged(found.join(smallest, "root").select("doc_id", "component"), "components")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
