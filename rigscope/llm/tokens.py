@@ -3,6 +3,8 @@
 Natural text repeats its words, so ids are looked up word by word and only new
 words reach the tokenizer. Cutting a text before a single space that a
 non-space follows never changes its ids: both pre-tokenizers in use split there.
+They also split between a letter or digit and punctuation, and around a single
+line end, so a known word with new punctuation is not encoded again.
 """
 
 from __future__ import annotations
@@ -10,14 +12,16 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import chain, filterfalse
 
 import numpy as np
 
 #: Closes every document.
 END_ID = 1
 _WORD = re.compile(r"(?= \S)")
-#: Words that a worker remembers, about 90 MB; then it starts anew.
+#: ASCII neighbours only: others could be composed into one character across the cut.
+_PART = re.compile(r"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])|(?<=[!-~])(?=\n)|(?<=[!-~]\n)(?=\S)")
+#: Words and parts that a worker remembers, about 90 MB; then it starts anew.
 _REMEMBERED = 400_000
 
 
@@ -37,9 +41,12 @@ class TextEncoder:
         words = _WORD.split(text) if text else []
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
-        if new := list(filterfalse(self._ids.__contains__, set(words))):
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        if new := set(filterfalse(self._ids.__contains__, words)):
+            cut = {word: _PART.split(word) for word in new}
+            parts = list(filterfalse(self._ids.__contains__, set(chain.from_iterable(cut.values()))))
+            found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+            self._ids.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(parts, found))
+            self._ids.update((word, b"".join(map(self._ids.__getitem__, pieces))) for word, pieces in cut.items() if len(pieces) > 1)
         return b"".join([*map(self._ids.__getitem__, words), END_ID.to_bytes(4, "little")])
 
 
