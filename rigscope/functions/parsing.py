@@ -78,17 +78,13 @@ def split_line(value: Column) -> Column:
     return F.split(value, "[:,]", -1)
 
 
-def parse_lines(df: DataFrame, text: Column, keep: list[str],
-                n_fields: str = "_n_fields") -> DataFrame:
-    """Parse a text column into the field count and the seven typed fields.
-
-    Three projections: split the line, trim each field once into its own
-    column, then parse all fields inside one ``inline`` generator.  Every step
-    is a built-in expression evaluated once per row; a later filter on the
-    parsed columns cannot be pushed below the generator, which would otherwise
-    re-evaluate each parse inside the filter.  Lines without control
-    characters (almost all of them) only need Spark's fast space trim; the
-    others get the full trim of every character at or below U+0020.
+def _trimmed_fields(df: DataFrame, text: Column, keep: list[str]) -> tuple[DataFrame, list[Column]]:
+    """The field count ``_n`` and each trimmed field as a column of its own, and
+    the typed fields as expressions over them.
+
+    Lines without control characters (almost all of them) only need Spark's
+    fast space trim; the others get the full trim of every character at or
+    below U+0020.
     """
     split = df.select(*keep, split_line(text).alias("_parts"),
                       text.rlike(CONTROL_PATTERN).alias("_ctl"))
@@ -105,6 +101,26 @@ def parse_lines(df: DataFrame, text: Column, keep: list[str],
         t = F.col(f"_t{i}")
         fields.append((integer_of_trimmed(t) if name in INTEGER_FIELDS
                        else real_of_trimmed(t)).alias(name))
+    return trimmed, fields
+
+
+def parse_fields(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """Parse a text column into the seven typed fields by plain projections, so
+    that only the fields a query goes on to use are parsed."""
+    trimmed, fields = _trimmed_fields(df, text, keep)
+    return trimmed.select(*keep, *fields)
+
+
+def parse_lines(df: DataFrame, text: Column, keep: list[str],
+                n_fields: str = "_n_fields") -> DataFrame:
+    """Parse a text column into the field count and the seven typed fields, for
+    queries that check them all.
+
+    All fields are parsed inside one ``inline`` generator: a later filter on
+    the parsed columns cannot be pushed below it, which would otherwise
+    re-evaluate each parse inside the filter.
+    """
+    trimmed, fields = _trimmed_fields(df, text, keep)
     return trimmed.select(*keep, F.inline(F.array(F.struct(F.col("_n").alias(n_fields),
                                                              *fields))))
 

@@ -69,8 +69,14 @@ def longest(durs: DataFrame, k: int = 20) -> DataFrame:
 def key_collisions(samples: DataFrame) -> DataFrame:
     """Cycle keys whose rows come from two or more files (restarted sessions
     that reused run and cycle numbers).  Rows equal in (path, line_no) count
-    once."""
-    per_line = samples.groupBy("path", "line_no").agg(
+    once; rows without a full key are left out.
+
+    The keys are found first, from one combined row per key and task; only
+    their own lines are then shuffled one by one."""
+    reused = (samples.groupBy(*CYCLE_KEYS)
+              .agg(F.min("path").alias("_first"), F.max("path").alias("_last"))
+              .where("_first != _last").select(*CYCLE_KEYS))
+    per_line = samples.join(reused, list(CYCLE_KEYS), "left_semi").groupBy("path", "line_no").agg(
         *[F.first(c).alias(c) for c in ("conf", "run", "cycle", "time")])
     per_key_path = per_line.groupBy(*CYCLE_KEYS, "path").agg(
         F.count(F.lit(1)).alias("_n"),

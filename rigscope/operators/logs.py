@@ -34,7 +34,7 @@ def parse_samples(lines: DataFrame, value: str = "value", real_type: str = "doub
     to 32 bits for parity with tables stored that way; note that a 32-bit time
     cannot resolve a cycle once the clock passes a few hours.
     """
-    out = _with_fields(lines, value).drop(_N_FIELDS)
+    out = parsing.parse_fields(lines, F.col(value), [c for c in lines.columns if c != value])
     if real_type != "double":
         out = out.select(*[F.col(c).cast(real_type).alias(c) if c in parsing.REAL_FIELDS
                            else F.col(c) for c in out.columns])
@@ -86,9 +86,9 @@ def dedupe_listing(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every distinct (path, line_no) whose line does not parse, with its
-    field count and length, for inspection."""
-    checked = line_validity(dedupe_listing(lines))
-    return checked.where(~F.col("valid")).select(
+    field count and length, for inspection.  Only these lines are shuffled."""
+    invalid = line_validity(lines).where(~F.col("valid"))
+    return dedupe_listing(invalid).select(
         "path", "line_no", "value",
         F.col("n_fields").cast("int").alias("n_fields"),
         F.char_length("value").cast("int").alias("length"),

@@ -67,7 +67,7 @@ def dedupe_archive_listing(spark: SparkSession, folder: str,
                            target: str | None = None) -> DataFrame:
     """Archive with double-listed files collapsed, stored as a table."""
     out = target or workspace.new_path(spark, "archive-deduped")
-    logs.dedupe_listing(tables.log_lines(spark, folder)).write.mode("overwrite").parquet(out)
+    logs.dedupe_listing(tables.log_lines(spark, folder)).write.parquet(out)
     return spark.read.parquet(out).select("path", "line_no", "value")
 
 
@@ -76,12 +76,12 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str,
     """Invalid archive lines set aside in a quarantine table, with a one-row
     report of how many lines were quarantined (``<target>/report``)."""
     root = target or workspace.new_path(spark, "quarantine")
-    logs.quarantine(tables.log_lines(spark, folder)).write.mode("overwrite").parquet(
+    logs.quarantine(tables.log_lines(spark, folder)).write.parquet(
         f"{root}/lines")
     stored = spark.read.parquet(f"{root}/lines")
     (stored.agg(F.count(F.lit(1)).alias("n_quarantined"),
                 F.countDistinct("path").alias("n_files"))
-     .write.mode("overwrite").parquet(f"{root}/report"))
+     .write.parquet(f"{root}/report"))
     return stored.select("path", "line_no", "value", "n_fields", "length")
 
 
@@ -90,8 +90,8 @@ def log_file_quality(spark: SparkSession, folder: str,
     """Per-file quality report, written next to a quarantine of bad lines."""
     root = target or workspace.new_path(spark, "archive-quality")
     lines = tables.log_lines(spark, folder)
-    logs.quarantine(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
-    logs.file_quality(lines).write.mode("overwrite").parquet(f"{root}/report")
+    logs.quarantine(lines).write.parquet(f"{root}/quarantine")
+    logs.file_quality(lines).write.parquet(f"{root}/report")
     return spark.read.parquet(f"{root}/report").select(
         "path", "n_lines", "n_valid", "n_invalid", "first_invalid", "n_repeated_rows",
         "max_length")

@@ -119,7 +119,7 @@ def write_samples_table(samples: DataFrame, root: str, dedupe_lines: bool = Fals
               .drop("_prev"))
     else:
         df = df.sortWithinPartitions("conf", "path", "_b", "line_no")
-    df.drop("_b").write.mode("overwrite").partitionBy("conf").parquet(root)
+    df.drop("_b").write.partitionBy("conf").parquet(root)
 
 
 def read_samples_table(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from rigscope.functions import parsing
 from rigscope.operators import logs
+from rigscope.plans import archive
 
 # Log lines made up for the test, one per parsing rule.
 LINES = [
@@ -107,3 +108,18 @@ def test_list_files_and_folder_conf(spark):
 def test_delete_character_is_no_blank(spark):
     df = spark.createDataFrame([("2\x7f",), ("\x7f2",), ("2",)], "v string")
     assert [r[0] for r in df.select(parsing.parse_integer(df["v"])).collect()] == [None, None, 2]
+
+
+def test_only_used_fields_are_parsed(spark):
+    lines = spark.createDataFrame(LINES, "path string, line_no long, value string")
+    plan = logs.parse_samples(lines).groupBy("conf").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert "_t2" in plan
+    assert not any(f"_t{i}" in plan for i in (0, 1, 3, 4, 5, 6))
+
+
+def test_a_given_target_is_never_overwritten(spark, tmp_path):
+    lines = spark.createDataFrame(LINES, "path string, line_no long, value string")
+    lines.write.parquet(f"{tmp_path}/log_lines.parquet")
+    archive.quarantine_invalid_lines(spark, str(tmp_path), f"{tmp_path}/bad")
+    with pytest.raises(PySparkException):
+        archive.quarantine_invalid_lines(spark, str(tmp_path), f"{tmp_path}/bad")
