@@ -82,7 +82,7 @@ def clustered(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str
 
 def write_log_text(lines: DataFrame, root: str, partition_by: Sequence[str] = ("conf",),
                    order_by: Sequence[str] = (), compression: str = "gzip",
-                   mode: str = "overwrite",
+                   mode: str = "errorifexists",
                    max_lines_per_file: int = MAX_LINES_PER_FILE) -> None:
     """Write ``value`` lines as text under ``root``, partitioned by columns.
 
@@ -101,7 +101,7 @@ def write_log_text(lines: DataFrame, root: str, partition_by: Sequence[str] = ("
 
 def write_samples_table(samples: DataFrame, root: str, dedupe_lines: bool = False,
                         block: int = LINES_PER_BLOCK) -> None:
-    """Store typed samples as Parquet partitioned by conf (overwrite).
+    """Store typed samples as Parquet partitioned by conf; fails if ``root`` exists.
 
     Rows are clustered once on (conf, path, block of line_no).  With
     ``dedupe_lines``, rows repeated on (path, line_no) -- copies of one line,
