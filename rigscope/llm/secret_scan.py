@@ -20,7 +20,8 @@ KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: An equals sign is part of a candidate only as padding; elsewhere a name ends there.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 _SENSITIVE = re.compile(r"auth|bearer|credential|passphrase|private|pwd|secret|session|signature|signing|token|key\b", re.A | re.I)
 #: Characters before a candidate in which a sensitive word counts.
 _NEAR = 48
