@@ -3,11 +3,13 @@
 Three patterns catch assignments, access keys and long hexadecimal numbers. Other
 strings near a word such as "bearer" or "credential" are measured by what they
 add to a zstandard frame whose dictionary holds common identifiers and the text
-around them: names and prose repeat what is known, a secret does not.
+around them: names and prose repeat what is known, a secret does not. The body of
+a private key block is a secret as a whole.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -22,6 +24,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: An equals sign is part of a candidate only as padding; elsewhere a name ends there.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*+((?:(?!-----).)*+)-----END", re.S)
+#: Between the parts of one secret: line ends, also written as escapes, quotes and dots.
+_JOINT = re.compile(r"""[\s"'\\.,+>]{0,40}""")
 _SENSITIVE = re.compile(r"auth|bearer|credential|passphrase|private|pwd|secret|session|signature|signing|token|key\b", re.A | re.I)
 #: Characters before a candidate in which a sensitive word counts.
 _NEAR = 48
@@ -29,6 +34,9 @@ _NEAR = 48
 _AROUND = 2000
 #: Bytes that a secret adds for each of its characters.
 MIN_NOVELTY = 0.7
+#: Long secrets of few different characters add less than that, but at least
+#: this share of what random text of the same characters and length adds.
+MIN_OF_RANDOM = 0.9
 _IDENTIFIERS = """
 access account address algorithm application argument array attribute authorization boolean buffer callback class
 client command component config configuration connection constant constructor container content context control
@@ -53,25 +61,36 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             + [("hex", *m.span()) for m in _HEX.finditer(text)])
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that ``text[start:end]`` adds for each of its characters."""
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` adds as many compressed bytes as a secret does."""
     around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
     known = zstandard.ZstdCompressionDict(_IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(19, write_content_size=False, write_dict_id=False)
     compressor = zstandard.ZstdCompressor(dict_data=known, compression_params=parameters)
-    return (len(compressor.compress(text[start:end].encode())) - len(compressor.compress(b""))) / (end - start)
+
+    def added(value: str) -> int:
+        return len(compressor.compress(value.encode())) - len(compressor.compress(b""))
+
+    value, length = text[start:end], end - start
+    return (found := added(value)) >= MIN_NOVELTY * length or found >= MIN_OF_RANDOM * added(
+        "".join(random.Random(length).choices(sorted(set(value)), k=length)))
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all secrets by start, in characters, ``end`` exclusive."""
     text = text or ""
     spans = base_spans(text)
+    spans += [("novel", m.start(1), m.start(1) + len(m[1].rstrip())) for m in _KEY_BLOCK.finditer(text) if _CANDIDATE.search(m[1])]
+    context = -1  # end of the last candidate near a sensitive word
     for m in _CANDIDATE.finditer(text):
         value, (start, end) = m[0], m.span()
+        # What directly follows such a candidate, like the next line of a key, shares its context.
+        if not (_SENSITIVE.search(text, max(0, start - _NEAR), start) or context >= 0 and _JOINT.fullmatch(text, context, start)):
+            continue
+        context = end
         if (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)
-                and _SENSITIVE.search(text, max(0, start - _NEAR), start)
                 and not any(s < end and start < e for _, s, e in spans)
-                and novelty(text, start, end) >= MIN_NOVELTY):
+                and is_novel(text, start, end)):
             spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
