@@ -6,6 +6,8 @@ non-space follows never changes its ids: both pre-tokenizers in use split there.
 They also split between a letter or digit and punctuation, and around a single
 line end, so a known word with new punctuation is not encoded again. A word of
 plain letters is never split, so it goes straight to the tokenizer's model.
+Strings of the tokenizer's added tokens, like an end mark, are one id each: texts
+are cut there first.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import os
 import re
 import struct
 from functools import lru_cache
+from itertools import chain
 
 #: Closes every document.
 END_ID = 1
@@ -38,7 +41,7 @@ class _WordIds(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._model = self._tokenizer.model
         self._spelling = {code: self._spell(chr(code)) for code in range(256) if _PLAIN.fullmatch(chr(code)) or code == ord(" ")}
 
@@ -49,7 +52,9 @@ class _WordIds(dict):
         return "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(plain))
 
     def __missing__(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word):
+        if word in self.added:
+            ids = _packed([self.added[word]])
+        elif _PLAIN.fullmatch(word):
             ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
         elif len(parts := _PART.split(word)) > 1:
             ids = b"".join(map(self.__getitem__, parts))
@@ -65,12 +70,16 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks
         self._ids = _WordIds(path)
+        longest_first = sorted(self._ids.added, key=len, reverse=True)
+        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first))})" if longest_first else "(?!)")
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` (None: empty) and the end id, 4 bytes each."""
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
-        return b"".join([*map(self._ids.__getitem__, _WORD.split(text) if text else []), _packed([END_ID])])
+        # Every second part is an added token.
+        parts = [[part] if i % 2 else _WORD.split(part) for i, part in enumerate(self._added.split(text or ""))]
+        return b"".join([*map(self._ids.__getitem__, chain.from_iterable(parts)), _packed([END_ID])])
 
 
 @lru_cache(maxsize=2)
