@@ -3,12 +3,16 @@
 Spaced seeds: a mask of ``1`` and ``0`` slides over the words, and only those under
 a ``1`` are hashed, so a hit survives any change under a ``0``. Every seed that
 document and item share puts the two on one diagonal, along which all words of
-the item are then compared.
+the item are then compared. What matches there in dense stretches counts, and the
+diagonals of a document and item add up: a quoted part is found, and so is a copy
+with words inserted or left out.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +21,12 @@ from rigscope.llm.tables import let
 
 #: Masks of one length; together they meet most patterns of changed words.
 MASKS = ("1101001101", "1010110011", "1100101011")
-#: Share of an item's words that must stand in the document, in place.
+#: Share of an item's words that must stand in the document,
 MIN_SHARE = 0.5
+#: or so many of them, whatever share of the item they are.
+MIN_WORDS = 13
+#: In a stretch, so many of any ``len(MASKS[0])`` words in a row match.
+_DENSE = 7
 #: Seeds of the benchmark that are broadcast at once (about 100 MB); a larger
 #: benchmark is searched in several blocks of items.
 MAX_SEEDS = 1_000_000
@@ -48,12 +56,21 @@ def _seeded(table: DataFrame, key: str, words: str) -> DataFrame:
             .select(key, F.col("_both.words").alias(words), "seed", F.floor(F.col("_n") / len(MASKS)).cast("int").alias(f"{key}_at")))
 
 
+def _in_stretches(places: Column) -> Column:
+    """Those of the sorted ``places`` that lie in a dense stretch."""
+    def dense(place: Column, k: Column) -> Column:
+        return reduce(or_, [F.coalesce(F.get(places, k + last) - F.get(places, k + last - _DENSE + 1) < len(MASKS[0]), F.lit(False))
+                            for last in range(_DENSE)])
+
+    return F.filter(places, dense)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, max_seeds: int = MAX_SEEDS) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     Returns ``doc_id``, ``item_id``, ``start`` (the item's first word, counted in
-    the document's words; below 0 if its beginning is cut off), ``matched`` and
-    ``item_words``. ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs
+    the document's words; below 0 if its beginning is cut off; of several parts, by
+    the longest), ``matched`` (words of the item found) and ``item_words``. ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs
     ``item_id`` and ``text``. Null texts and items of fewer than ten words
     are never found; repeated rows count once.
     """
@@ -67,9 +84,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         hits = (documents.join(F.broadcast(some.select("seed", "item_id", "item_id_at")), "seed")
                 .join(F.broadcast(some.select("item_id", "item").distinct()), "item_id")
                 .withColumn("start", F.col("doc_id_at") - F.col("item_id_at")))
-        same = F.filter("item", lambda w, i: w == F.get("words", F.col("start") + i))
-        hits = hits.select("doc_id", "item_id", "start", F.size(same).alias("matched"), F.size("item").alias("item_words"))
+        same = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get("item", i) == F.get("words", F.col("start") + i))
+        hits = hits.select("doc_id", "item_id", "start", same.alias("places"), F.size("item").alias("item_words"))
         found = hits if found is None else found.unionByName(hits)
-    return (found.where(F.col("matched") >= min_share * F.col("item_words"))
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("matched", "start", "item_words")).alias("best"))
-            .select("doc_id", "item_id", "best.start", "best.matched", "best.item_words"))
+    enough = min_share * F.col("item_words")
+    diagonals = (found.groupBy("doc_id", "item_id", "start").agg(F.first("places").alias("places"), F.first("item_words").alias("item_words"))
+                 .withColumn("places", F.when(F.size("places") >= enough, F.col("places")).otherwise(_in_stretches(F.col("places")))))
+    return (diagonals.groupBy("doc_id", "item_id").agg(
+                F.max(F.struct(F.size("places").alias("longest"), "start", "item_words")).alias("best"),
+                F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"))
+            .select("doc_id", "item_id", "best.start", "matched", "best.item_words")
+            .where((F.col("matched") >= enough) | (F.col("matched") >= MIN_WORDS)))
