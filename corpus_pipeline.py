@@ -13,6 +13,9 @@ from rigscope.llm import decontamination, language, near_duplicates, packing, se
 from rigscope.llm.tables import staged
 from rigscope.llm.tokens import tokenizer_path
 
+#: Shorter benchmark items, like "yes" or a name, stand in ordinary texts too and are no reason to drop one.
+MIN_ITEM_WORDS = 4
+
 
 def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts in which no language can be told: null, or without a letter."""
@@ -27,9 +30,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
+    """Drop documents that hold an item of the ``benchmark`` table, or a part of it."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(leaks.where(F.col("item_words") >= MIN_ITEM_WORDS).select("doc_id"), "doc_id", "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

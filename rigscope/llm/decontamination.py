@@ -5,11 +5,13 @@ a ``1`` are hashed, so a hit survives any change under a ``0``. Every seed that
 document and item share puts the two on one diagonal, along which all words of
 the item are then compared. What matches there in dense stretches counts, and the
 diagonals of a document and item add up: a quoted part is found, and so is a copy
-with words inserted or left out.
+with words inserted or left out. Items shorter than a mask are found word for word,
+by one hash of all their words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from math import ceil
 from operator import or_
@@ -38,22 +40,34 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(hashes: Column) -> Column:
-    """The hashes of all masks at place 0, then at place 1, and so on; none
-    for texts shorter than a mask."""
+def _whole(hashes: Column, length: int, at: Column | int = 0) -> Column:
+    """The hash of ``length`` words in a row."""
+    return F.xxhash64(F.lit(-length), *[F.get(hashes, at + F.lit(i)) for i in range(length)])
+
+
+def seeds(hashes: Column, lengths: Sequence[int] = ()) -> Column:
+    """The hashes of all masks and of so many words in a row as ``lengths`` say, at
+    place 0, then at place 1, and so on; none for texts shorter than all of these."""
     masks = [[i for i, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
-    last = F.size(hashes) - len(MASKS[0])
-    at = F.transform(F.sequence(F.lit(0), last), lambda p: F.array(*[
-        F.xxhash64(F.lit(k), *[F.get(hashes, p + i) for i in places]) for k, places in enumerate(masks)]))
+    last = F.size(hashes) - min([len(MASKS[0]), *lengths])
+    at = F.transform(F.sequence(F.lit(0), last), lambda p: F.array(
+        *[F.xxhash64(F.lit(k), *[F.get(hashes, p + i) for i in places]) for k, places in enumerate(masks)],
+        *[_whole(hashes, length, p) for length in lengths]))
     return F.when(last >= 0, F.flatten(at))
 
 
-def _seeded(table: DataFrame, key: str, words: str) -> DataFrame:
-    """A row for each seed: ``key``, all word hashes as ``words``, and the seed's place."""
-    both = let(word_hashes(F.col("text")), lambda h: F.struct(h.alias("words"), seeds(h).alias("seeds")))
+def _item_seeds(hashes: Column, lengths: Sequence[int]) -> Column:
+    """As ``seeds``, but a single one for an item shorter than a mask."""
+    return F.coalesce(seeds(hashes), *[F.when(F.size(hashes) == n, F.array(_whole(hashes, n))) for n in lengths])
+
+
+def _seeded(table: DataFrame, key: str, words: str, found: Callable[[Column], Column], at_each: int) -> DataFrame:
+    """A row for each seed of ``found``, which gives ``at_each`` of them at each
+    place: ``key``, all word hashes as ``words``, and the seed's place."""
+    both = let(word_hashes(F.col("text")), lambda h: F.struct(h.alias("words"), found(h).alias("seeds")))
     # The outer form: the other makes Spark compute all seeds once more to skip empty ones.
     return (table.select(key, both.alias("_both")).select(key, "_both", F.posexplode_outer("_both.seeds").alias("_n", "seed"))
-            .select(key, F.col("_both.words").alias(words), "seed", F.floor(F.col("_n") / len(MASKS)).cast("int").alias(f"{key}_at")))
+            .select(key, F.col("_both.words").alias(words), "seed", F.floor(F.col("_n") / at_each).cast("int").alias(f"{key}_at")))
 
 
 def _in_stretches(places: Column) -> Column:
@@ -71,12 +85,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     Returns ``doc_id``, ``item_id``, ``start`` (the item's first word, counted in
     the document's words; below 0 if its beginning is cut off; of several parts, by
     the longest), ``matched`` (words of the item found) and ``item_words``. ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs
-    ``item_id`` and ``text``. Null texts and items of fewer than ten words
-    are never found; repeated rows count once.
+    ``item_id`` and ``text``. Items of fewer than ten words must stand there word
+    for word. Null texts are never found; repeated rows count once.
     """
-    items = _seeded(benchmark.select("item_id", "text").distinct(), "item_id", "item")
+    length = F.size(word_hashes(F.col("text")))
+    short = benchmark.select(length.alias("n")).where((F.col("n") > 0) & (F.col("n") < len(MASKS[0]))).distinct()
+    lengths = sorted(row.n for row in short.collect())
+    items = _seeded(benchmark.select("item_id", "text").distinct(), "item_id", "item", lambda h: _item_seeds(h, lengths), len(MASKS))
     blocks = max(1, ceil(items.count() / max_seeds))
-    documents = _seeded(docs, "doc_id", "words")
+    documents = _seeded(docs, "doc_id", "words", lambda h: seeds(h, lengths), len(MASKS) + len(lengths))
     found = None
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
@@ -87,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         same = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get("item", i) == F.get("words", F.col("start") + i))
         hits = hits.select("doc_id", "item_id", "start", same.alias("places"), F.size("item").alias("item_words"))
         found = hits if found is None else found.unionByName(hits)
-    enough = min_share * F.col("item_words")
+    enough = F.when(F.col("item_words") < len(MASKS[0]), F.col("item_words")).otherwise(min_share * F.col("item_words"))
     diagonals = (found.groupBy("doc_id", "item_id", "start").agg(F.first("places").alias("places"), F.first("item_words").alias("item_words"))
                  .withColumn("places", F.when(F.size("places") >= enough, F.col("places")).otherwise(_in_stretches(F.col("places")))))
     return (diagonals.groupBy("doc_id", "item_id").agg(
