@@ -23,16 +23,27 @@ def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, an id of every row's own, as ``doc_id`` may be null or repeated.
+    Written out, for it could change if it were computed again."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one of the smallest id."""
-    kept = near_duplicates.group_near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, the one of the smallest id."""
+    rows = _with_row(docs)
+    groups = near_duplicates.group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(F.min(order).alias("least")).select("least._row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table, or a part of it."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.where(F.col("item_words") >= MIN_ITEM_WORDS).select("doc_id"), "doc_id", "left_anti")
+    rows = _with_row(docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.where(F.col("item_words") >= MIN_ITEM_WORDS).select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
