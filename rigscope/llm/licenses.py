@@ -1,16 +1,18 @@
 """Find licence texts and notices in documents.
 
-Lines, paragraphs and the whole text are compared with licence templates by the
-Dice coefficient of their word bigrams, after case, marks and line breaks are
-normalised away. Two sets can only reach the wanted coefficient if their sizes are
-close, so most templates are ruled out before a bigram is compared.
+Stretches of the text are compared with licence templates by the Dice coefficient
+of their word bigrams, after case, marks and line breaks are normalised away. A
+stretch begins and ends with a bigram of the template; where several templates
+fit, the one that shares most and differs least names the licence.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,23 @@ from rigscope.llm.tables import batch
 
 MIN_DICE = 0.8
 
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                "following conditions are met:")
+_BSD_CONDITIONS = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_DISCLAIMER = " This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties"
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    return (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+            "later version.")
+
+
 #: SPDX identifier to the notices and paragraphs that state the licence.
 TEMPLATES = {
     "Apache-2.0": [
@@ -36,21 +55,22 @@ TEMPLATES = {
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
+        _BSD_OPENING,
+        _BSD_OPENING + _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_OPENING + _BSD_CONDITIONS + _BSD_DISCLAIMER],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", _gnu_notice("General Public", "2")],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version.",
+        _gnu_notice("General Public", "3"),
     ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", _gnu_notice("Lesser General Public", "3")],
+    "LGPL-2.1": [_gnu_notice("Lesser General Public", "2.1")],
+    "AGPL-3.0": [_gnu_notice("Affero General Public", "3")],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
@@ -68,6 +88,10 @@ TEMPLATES = {
 }
 
 _WORD = re.compile(r"[a-z0-9]+")
+#: Marks that close a statement.
+_MARKS = re.compile(r"[.:;)]*")
+#: Keeps the places of all characters, which ``str.lower`` may not.
+_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 _MATCH = "doc_id long, license string, dice double, start long, end long"
 
 
@@ -77,43 +101,57 @@ def bigrams(text: str) -> set[tuple[str, str]]:
 
 
 class LicenseMatcher:
-    """Compares passages with templates, a mapping from licence to its wordings."""
+    """Finds templates, a mapping from licence to its wordings, within texts."""
 
     def __init__(self, templates: dict[str, list[str]], min_dice: float):
         self._min = min_dice
-        self._names: list[tuple[str, int]] = []
+        self._templates = [(name, bigrams(wording)) for name, wordings in templates.items() for wording in wordings]
         self._with = defaultdict(list)  # bigram to the templates that hold it
-        for name, wordings in templates.items():
-            for wording in wordings:
-                found = bigrams(wording)
-                for pair in found:
-                    self._with[pair].append(len(self._names))
-                self._names.append((name, len(found)))
-        sizes = [size for _, size in self._names]
-        ratio = min_dice / (2 - min_dice)
-        self._smallest, self._largest = min(sizes) * ratio, max(sizes) / ratio
-
-    def best(self, passage: str) -> tuple[str, float] | None:
-        """The licence nearest to the passage, of equals the first by name."""
-        if not 2 * self._smallest < len(passage) < 40 * self._largest:  # too short, or over 40 characters a word
-            return None
-        found = bigrams(passage)
-        if not self._smallest <= len(found) <= self._largest:
-            return None
-        shared = Counter(t for pair in found if pair in self._with for t in self._with[pair])
-        dice = [(2 * n / (len(found) + self._names[t][1]), self._names[t][0]) for t, n in shared.items()
-                if 2 * min(len(found), self._names[t][1]) >= self._min * (len(found) + self._names[t][1])]
-        value, name = min(dice, key=lambda d: (-d[0], d[1]), default=(0.0, ""))
-        return (name, value) if value >= self._min else None
+        for t, (_, pairs) in enumerate(self._templates):
+            for pair in pairs:
+                self._with[pair].append(t)
+
+    def _stretches(self, t: int, places: list[int], pairs: list[tuple[str, str]]) -> Iterator[tuple[int, float, str, int, int]]:
+        """From each of ``places``, where bigrams of template ``t`` stand, the stretch
+        that fits best: what it shares less what differs, coefficient, licence, first and last bigram."""
+        name, wanted = self._templates[t]
+        least = self._min / (2 - self._min) * len(wanted)
+        longest = int(len(wanted) ** 2 / least) + 1
+        for k, first in enumerate(places):
+            if k + ceil(least) > len(places) or places[k + ceil(least) - 1] - first >= longest:
+                continue
+            seen: set[tuple[str, str]] = set()
+            shared, at, best = 0, first, None
+            for last in places[k:bisect_left(places, first + longest)]:
+                shared += pairs[last] not in seen
+                seen.update(pairs[at:last + 1])
+                at = last + 1
+                dice = 2 * shared / (len(seen) + len(wanted))
+                if dice >= self._min and (best is None or 3 * shared - len(seen) - len(wanted) > best[0]):
+                    best = (3 * shared - len(seen) - len(wanted), dice, name, first, last)
+            if best:
+                yield best
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
-        """Licence, coefficient and place of every passage that states one. A
-        paragraph counts only where none of its lines does, and so does the text."""
-        found: list[tuple[str, float, int, int]] = []
-        for pattern in (r"[^\n]+", r"[^\n]+(?:\n[^\n]+)*", r"(?s).+"):
-            for m in re.finditer(pattern, text or ""):
-                if (not any(s < m.end() and m.start() < e for *_, s, e in found)) and (best := self.best(m[0])):
-                    found.append((*best, *m.span()))
+        """Licence, coefficient and place of every stretch that states one, without overlaps."""
+        lower = (text or "").translate(_LOWER)
+        words = _WORD.findall(lower)
+        pairs = list(zip(words, words[1:]))
+        places = defaultdict(list)
+        for i, pair in enumerate(pairs):
+            if pair in self._with:
+                for t in self._with[pair]:
+                    places[t].append(i)
+        fits = [fit for t, at in places.items() for fit in self._stretches(t, at, pairs)]
+        if not fits:
+            return []
+        spans, found = [m.span() for m in _WORD.finditer(lower)], []
+        taken = bytearray(len(words))
+        for _, dice, name, first, last in sorted(fits, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+            if not any(taken[first:last + 2]):
+                taken[first:last + 2] = b"\1" * (last + 2 - first)
+                end = spans[last + 1][1]
+                found.append((name, dice, spans[first][0], _MARKS.match(text, end).end()))
         return sorted(found, key=lambda f: f[2])
 
 
