@@ -3,7 +3,8 @@
 Robust multivariate outliers: for every stratum (a language and source) the
 minimum covariance determinant is approached by concentration steps. Each step
 keeps the ``CORE`` share of documents nearest to the centre and refits centre
-and covariance on them, so junk cannot widen its own stratum's bounds. All steps
+and covariance on them, so junk cannot widen its own stratum's bounds. The fewer
+documents a stratum has, the more its language counts in its bounds. All steps
 are aggregates over a table of a few numbers per document.
 """
 
@@ -26,8 +27,8 @@ _MEDIAN = 2.366
 #: Least standard deviation of each statistic: most documents have no symbol or
 #: repetition at all, and a few of either are no fault.
 _LEAST = (0.08, 0.25, 0.08)
-#: Strata with fewer documents are judged by all such documents of the language.
-MIN_STRATUM = 200
+#: The language counts in a stratum's centre and covariance like so many documents.
+LANGUAGE_WEIGHT = 50
 _AXES = range(3)
 _PAIRS = [(i, j) for i in _AXES for j in _AXES if i <= j]
 
@@ -64,18 +65,15 @@ def count_text(docs: DataFrame) -> DataFrame:
              "n_dup_lines", F.col("w.n_repeat_words").cast("long").alias("n_repeat_words"))
 
 
-def _vectors(counts: DataFrame, min_stratum: int) -> DataFrame:
-    """Add the transformed statistics ``x0`` to ``x2`` and the ``stratum``. Twenty
+def _vectors(counts: DataFrame) -> DataFrame:
+    """Add the transformed statistics ``x0`` to ``x2``, the ``stratum`` and its ``language``. Twenty
     ordinary words are added to every text, so that short ones do not stand out."""
-    words = F.col("n_words") + 20
-    name = F.concat(F.coalesce("lang", F.lit("")), F.lit("\t"), F.coalesce("source", F.lit("")))
-    sizes = counts.groupBy(name.alias("_name")).agg((F.count("*") >= min_stratum).alias("_large"))
-    return (counts.withColumns({
-        "_name": name, "x0": F.log((F.col("word_chars") + 100) / words), "x1": F.log1p(10 * F.col("n_symbols") / words),
-        "x2": (F.col("n_repeat_words") + F.col("n_dup_lines")) / words})
-        .join(sizes, "_name")
-        .withColumn("stratum", F.when(F.col("_large"), F.col("_name")).otherwise(F.coalesce("lang", F.lit(""))))
-        .drop("_name", "_large"))
+    words, language = F.col("n_words") + 20, F.coalesce("lang", F.lit(""))
+    return counts.withColumns({
+        "x0": F.log((F.col("word_chars") + 100) / words), "x1": F.log1p(10 * F.col("n_symbols") / words),
+        "x2": (F.col("n_repeat_words") + F.col("n_dup_lines")) / words,
+        "stratum": F.concat(F.lit("source\t"), language, F.lit("\t"), F.coalesce("source", F.lit(""))),
+        "language": F.concat(F.lit("language\t"), language)})
 
 
 def _distance(centred: list[Column]) -> Column:
@@ -120,7 +118,18 @@ def fit_strata(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
         "stratum", *[f"m{i}" for i in _AXES], *[(F.col(f"s{i}{j}") * F.col("_wider")).alias(f"s{i}{j}") for i, j in _PAIRS]), "strata")
 
 
-def judge(docs: DataFrame, min_stratum: int = MIN_STRATUM, cutoff: float = CUTOFF) -> DataFrame:
+def fit_blended(vectors: DataFrame, language_weight: float) -> DataFrame:
+    """Centre and covariance of each stratum, blended by its number of documents with those of its language."""
+    axes = [f"x{i}" for i in _AXES]
+    fits = fit_strata(vectors.select(F.explode(F.array("stratum", "language")).alias("stratum"), *axes))
+    values = [c for c in fits.columns if c != "stratum"]
+    own = F.col("_n") / (F.col("_n") + language_weight)
+    return (vectors.groupBy("stratum", "language").agg(F.count("*").alias("_n")).join(fits, "stratum")
+            .join(fits.select(F.col("stratum").alias("language"), *[F.col(v).alias(f"_{v}") for v in values]), "language")
+            .select("stratum", *[(own * F.col(v) + (1 - own) * F.col(f"_{v}")).alias(v) for v in values]))
+
+
+def judge(docs: DataFrame, language_weight: float = LANGUAGE_WEIGHT, cutoff: float = CUTOFF) -> DataFrame:
     """Counts of every document with ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: under 20 words, or more than 30 % of the words in repeated
@@ -130,11 +139,11 @@ def judge(docs: DataFrame, min_stratum: int = MIN_STRATUM, cutoff: float = CUTOF
     """
     counts = count_text(docs).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    vectors = staged(_vectors(staged(counts, "counts"), min_stratum), "vectors")
-    fits = fit_strata(vectors.where(~F.col("base_failed")))
+    vectors = staged(_vectors(counts), "vectors")
+    fits = fit_blended(vectors.where(~F.col("base_failed")), language_weight)
     columns = [c for c in fits.columns if c != "stratum"]
     measured = vectors.join(fits, "stratum", "left").withColumn(
         "distance", _distance([F.col(f"x{i}") - F.col(f"m{i}") for i in _AXES]))
     return measured.withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
-    ).drop(*columns, "stratum", "x0", "x1", "x2")
+    ).drop(*columns, "stratum", "language", "x0", "x1", "x2")
