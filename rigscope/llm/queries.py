@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigscope.llm import decontamination, language, licenses, near_duplicates, packing, quality_classifier, quality_rules
+from rigscope.llm import alignment, decontamination, language, licenses, near_duplicates, packing, prefix_encoding, quality_classifier, quality_rules
 from rigscope.llm import secret_scan, sharding, token_store
 from rigscope.llm.tokens import tokenizer_path
 from rigscope.workspace import new_path
@@ -88,3 +88,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.scan(_table(spark, folder, "documents")).select(
         "doc_id", of("assign"), of("access"), of("hex"), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document and decode its ids again; checksums of both."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json")
+    encoded = prefix_encoding.encode(_table(spark, folder, "documents"), tokenizer)
+    decoded = prefix_encoding.decode(encoded, tokenizer, keep=("ids",))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    aligned = alignment.align(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("").alias("groups_sha256"))
