@@ -28,9 +28,9 @@ PIECE_ENDS = 1 << 15
 #: Id pairs whose counts are broadcast at once (34 MB); more are looked up in several passes.
 MAX_PAIRS = 1 << 21
 #: Ends merged by one call, and texts encoded by one.
-_ENDS_AT_ONCE = 1 << 20
-_TEXTS_AT_ONCE = 1000
-_REMEMBERED = 400_000
+_ENDS_AT_ONCE = 1 << 18
+_TEXTS_AT_ONCE = 500
+_REMEMBERED = 200_000
 _PIECES = "row long, doc_id long, piece int, pieces int, a binary, b binary, a_before int, b_before int, size long"
 _SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _RESULT = "row long, doc_id long, piece int, open boolean, groups string, " + ", ".join(f"{name} long" for name in _SUMS)
@@ -215,9 +215,9 @@ def count_links(pieces: DataFrame, a: str, b: str) -> DataFrame:
         for _, merged in _merged(_pair(a, b), batches):
             if merged:
                 found.append(np.unique(merged.links[merged.links >= 0], return_counts=True))
-                if sum(len(k) for k, _ in found) > MAX_PAIRS:
+                if sum(len(k) for k, _ in found) > MAX_PAIRS // 2:
                     found = [_summed(found)]
-                    if len(found[0][0]) > MAX_PAIRS // 2:
+                    if len(found[0][0]) > MAX_PAIRS // 4:
                         yield pa.RecordBatch.from_arrays([pa.array(x) for x in found.pop()], ["link", "n"])
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(found)], ["link", "n"])

@@ -39,8 +39,8 @@ _SETTLED = re.compile("[\x00-\u0557\u0590-\u0887\u0900-\u0c5b\u0d00-\u206f\u3000
 _PART = 1 << 20
 #: Pieces looked up at once: the more, the more of them share a prefix.
 _PIECES = 1 << 19
-#: Pieces that a worker remembers, about 130 MB; then it starts anew.
-_REMEMBERED = 800_000
+#: Pieces that a worker remembers, about 70 MB; then it starts anew.
+_REMEMBERED = 400_000
 #: Rows converted before they are sent on.
 _ROWS = 1000
 #: The rank of a merge that does not exist.
@@ -93,7 +93,7 @@ class TokenTrie:
                 reached.add(token)
                 self._tokens.add_word(text, (token, len(text)))
         self._tokens.make_automaton()
-        self._fits = lru_cache(1 << 20)(lambda a, b: self._first_merge_across(a, b) == _NEVER)
+        self._fits = lru_cache(1 << 17)(lambda a, b: self._first_merge_across(a, b) == _NEVER)
 
     def _first_merge_across(self, a: int, b: int) -> int:
         """The first merge between the end of ``a`` and the start of ``b``. Of equal merges the leftmost goes first."""

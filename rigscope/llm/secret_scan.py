@@ -61,9 +61,12 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             + [("hex", *m.span()) for m in _HEX.finditer(text)])
 
 
-def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether ``text[start:end]`` adds as many compressed bytes as a secret does."""
+def is_novel(text: str, start: int, end: int, repeats: bool = True) -> bool:
+    """Whether ``text[start:end]`` adds as many compressed bytes as a secret does. Without
+    ``repeats`` copies of it nearby do not make it known."""
     around = text[max(0, start - _AROUND):start] + "\n" + text[end:end + _AROUND]
+    if not repeats:
+        around = around.replace(text[start:end], "")
     known = zstandard.ZstdCompressionDict(_IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(19, write_content_size=False, write_dict_id=False)
     compressor = zstandard.ZstdCompressor(dict_data=known, compression_params=parameters)
@@ -81,15 +84,20 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     spans = base_spans(text)
     spans += [("novel", m.start(1), m.start(1) + len(m[1].rstrip())) for m in _KEY_BLOCK.finditer(text) if _CANDIDATE.search(m[1])]
+    taken = sorted((start, end) for _, start, end in spans)
+    reach = next_taken = 0  # the end of all spans that start before the candidate's end, and how many do
     context = -1  # end of the last candidate near a sensitive word
     for m in _CANDIDATE.finditer(text):
         value, (start, end) = m[0], m.span()
+        while next_taken < len(taken) and taken[next_taken][0] < end:
+            reach = max(reach, taken[next_taken][1])
+            next_taken += 1
         # What directly follows such a candidate, like the next line of a key, shares its context.
         if not (_SENSITIVE.search(text, max(0, start - _NEAR), start) or context >= 0 and _JOINT.fullmatch(text, context, start)):
             continue
         context = end
         if (re.search(r"\d", value) and re.search(r"[A-Za-z]", value)
-                and not any(s < end and start < e for _, s, e in spans)
+                and reach <= start
                 and is_novel(text, start, end)):
             spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -112,7 +120,11 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; no row is dropped."""
+    """``docs`` with every secret in ``text`` replaced by ``mark``; no row is dropped.
+
+    Of an assignment only the value goes, and only if it looks drawn at random: code
+    like ``token = reader.next_token()`` stays as it is.
+    """
     @F.pandas_udf("string")
     def cleaned(texts):
         return texts.map(lambda text: text if text is None else _without(text, mark))
@@ -122,7 +134,12 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
 def _without(text: str, mark: str) -> str:
     out, at = [], 0
-    for _, start, end in find_secrets(text):
+    for kind, start, end in find_secrets(text):
+        if kind == "assign":
+            start, end = _ASSIGN.match(text, start).span(2)
+            value = text[start:end]
+            if not (re.search(r"\d", value) and re.search(r"[A-Za-z]", value) and is_novel(text, start, end, repeats=False)):
+                continue
         if end > at:
             out += [text[at:start], mark] if start >= at else []
             at = end
