@@ -17,10 +17,13 @@ from rigscope.llm.tokens import tokenizer_path
 MIN_ITEM_WORDS = 4
 
 
-def drop_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in which no language can be told: null, or without a letter."""
+def set_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Write each text's language into ``lang``, whatever stood there, and drop texts
+    in which none can be told: null, or without a letter."""
     found = language.language_of(F.col("text"), language.learn_prototypes(docs))
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    # Written first: a filter on the result would have it computed twice.
+    told = staged(docs.withColumn("lang", found["lang_pred"]), "told")
+    return told.where(F.col("lang") != language.UNDETERMINED)
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("language", drop_without_language),
+    ("language", set_language),
     ("near duplicates", keep_one_of_each),
     ("benchmark leaks", drop_benchmark_leaks),
     ("secrets", redact_secrets),
