@@ -102,3 +102,22 @@ def merge_thresholds(thresholds: DataFrame, fitted: DataFrame) -> DataFrame:
         .alias("name"),
         F.when(fitted_row, F.col("_new_q99")).otherwise(F.col("_old_q99")).alias("q99"),
         F.when(fitted_row, F.lit("fitted")).otherwise(F.lit("kept")).alias("source"))
+
+
+def backtest(durs: DataFrame) -> DataFrame:
+    """Try thresholds on runs they have not seen: per configuration, the in-band q99 of all
+    runs but the newest, and how many cycles of the newest would raise an alarm.
+
+    ``durs`` is read several times; checkpoint it first if it is expensive.
+    """
+    newest = durs.groupBy("conf").agg(F.max("run").alias("run"))
+    marked = durs.join(newest.withColumnRenamed("run", "newest"), "conf")
+    earlier = cycles.in_band(marked.where("run < newest"))
+    fitted = exact_quantiles(earlier, ["conf"], "duration", {"q99": 0.99})
+    scored = marked.join(fitted, "conf", "left")
+    is_newest = F.col("run") == F.col("newest")
+    in_fit = ~is_newest & (F.col("duration") > cycles.BAND_LO) & (F.col("duration") < cycles.BAND_HI)
+    alarm = is_newest & ~F.isnan("duration") & (F.col("duration") > F.col("q99"))
+    return scored.groupBy("conf", F.col("newest").alias("run")).agg(
+        F.count(F.when(in_fit, 1)).alias("n_fit"), F.max("q99").alias("q99"), F.count(F.when(is_newest, 1)).alias("n_cycles"),
+        F.when(F.max("q99").isNotNull(), F.count(F.when(alarm, 1))).alias("n_alarms"))

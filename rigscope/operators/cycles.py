@@ -130,3 +130,17 @@ def periods(samples: DataFrame) -> DataFrame:
         *CYCLE_KEYS, "start",
         F.when(nxt_cycle == F.col("cycle") + 1, nxt - F.col("start")).alias("period"),
         "duration")
+
+
+def drive_response(durs: DataFrame) -> DataFrame:
+    """Per configuration, the least-squares line of in-band duration over drive setpoint, and their correlation.
+
+    Spark's regression aggregates keep central moments, which merge without loss
+    of digits. All three are NULL where the setpoints are equal or the durations differ by less than 1e-7 s.
+    """
+    level = rig.drive_setpoint(F.col("conf"), F.col("cycle")).cast("double")
+    cycles = in_band(durs).withColumn("_level", level).where("_level is not null")
+    spread = F.max("_level") > F.min("_level")
+    varied = spread & (F.max("duration") - F.min("duration") >= 1e-7)
+    fits = {"slope": F.regr_slope("duration", "_level"), "intercept": F.regr_intercept("duration", "_level"), "corr": F.corr("_level", "duration")}
+    return cycles.groupBy("conf").agg(F.count("*").alias("n_cycles"), *[F.when(varied, fit).alias(name) for name, fit in fits.items()])

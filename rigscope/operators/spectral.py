@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,6 +97,21 @@ def _dominant_fn(keys: list[str], nperseg: int, fs: float):
     return fn
 
 
+def _peak_fn(keys: list[str], nperseg: int, fs: float):
+    dominant = _dominant_fn(keys, nperseg, fs)
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = dominant(pdf)
+        mag, k, rows = _frame_spectra(pdf, nperseg)[1], out["bin"].to_numpy(), np.arange(len(out))
+        a, b, c = (mag[rows, np.clip(k + side, 0, nperseg // 2)] for side in (-1, 0, 1))
+        bend = 2.0 * (a - 2.0 * b + c)
+        inner = (k > 1) & (k < nperseg // 2) & (bend != 0)
+        shift = np.where(inner, (a - c) / np.where(inner, bend, 1.0), 0.0)
+        return out[keys + ["frame"]].assign(t=out["frame"] * (nperseg // 2) / fs, peak=(k + shift) * fs / nperseg)
+
+    return fn
+
+
 def _framed(series: DataFrame, keys: list[str], idx: str, value: str,
             nperseg: int, frames_per_task: int) -> DataFrame:
     if nperseg < 2 or nperseg % 2:
@@ -149,3 +164,21 @@ def dominant_frequency(series: DataFrame, keys: Sequence[str], idx: str = "idx",
         T.StructField("freq", T.DoubleType()), T.StructField("magnitude", T.DoubleType())])
     return framed.groupBy(*keys, "_chunk").applyInPandas(
         _dominant_fn(keys, nperseg, fs), schema)
+
+
+def ridge(series: DataFrame, keys: Sequence[str], idx: str = "idx", value: str = "x", fs: float = DEFAULT_FS,
+          nperseg: int = DEFAULT_NPERSEG, around: int = 2, frames_per_task: int = FRAMES_PER_TASK) -> DataFrame:
+    """The track of the dominant frequency: keys, frame, t and ``freq``.
+
+    A parabola through the strongest bin and its neighbours places the peak between
+    bins; ``freq`` is the median peak of the frame and ``around`` frames on either side, as
+    far as they exist. The median runs over one row per frame, so it crosses the
+    chunks in which frames are transformed.
+    """
+    keys = list(keys)
+    schema = T.StructType([f for f in series.schema.fields if f.name in keys] + [
+        T.StructField("frame", T.IntegerType()), T.StructField("t", T.DoubleType()), T.StructField("peak", T.DoubleType())])
+    peaks = _framed(series, keys, idx, value, nperseg, frames_per_task).groupBy(*keys, "_chunk").applyInPandas(_peak_fn(keys, nperseg, fs), schema)
+    near = F.sort_array(F.collect_list("peak").over(Window.partitionBy(*keys).orderBy("frame").rangeBetween(-around, around)))
+    middle = (F.get("_near", F.floor((F.size("_near") - 1) / 2).cast("int")) + F.get("_near", F.floor(F.size("_near") / 2).cast("int"))) / 2
+    return peaks.withColumn("_near", near).select(*keys, "frame", "t", middle.alias("freq"))

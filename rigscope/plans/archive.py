@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rigscope import workspace
 from rigscope.operators import baseline as bl
-from rigscope.operators import cycles, histogram, logs, profile
+from rigscope.operators import cycles, histogram, logs, orbits, profile
 from rigscope.operators.quantiles import describe, exact_quantiles
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables
@@ -297,6 +297,28 @@ def update_thresholds(spark: SparkSession, folder: str,
     return spark.read.parquet(version).select("conf", "name", "q99", "source")
 
 
+def threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Thresholds fitted on all runs but the newest, and the alarms they would raise in it."""
+    return bl.backtest(_durations_table(spark, folder))
+
+
+def drive_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How cycle duration follows the commanded drive level, per configuration."""
+    return cycles.drive_response(cycle_durations(spark, folder))
+
+
+# --- waveforms and orbits -----------------------------------------------------
+
+def conf_cycle_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean waveform of x, y and z over a rotation, per configuration."""
+    return orbits.cycle_shape(clean_logs(spark, folder))
+
+
+def conf_phase_ellipse(spark: SparkSession, folder: str) -> DataFrame:
+    """Centre and half axes of every archived cycle's x-y orbit."""
+    return orbits.fit_ellipses(clean_logs(spark, folder))
+
+
 # --- spectra ----------------------------------------------------------------
 
 # Width in seconds of the blocks that number a run's samples: about 90,000

@@ -17,7 +17,7 @@ from rigscope.operators import records as rec
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables, topic
 from rigscope.streaming import archive as stream_archive
-from rigscope.streaming import live, refit, runner, segment
+from rigscope.streaming import live, outages, publish, refit, runner, segment
 
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +73,31 @@ def live_slow_cycle_alarms(spark: SparkSession, folder: str) -> DataFrame:
         "window_start", "window_end", "device", "conf", "cycle", "q99", "duration_s", "alarm")
 
 
+def publish_live_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Send one alarm message per slow cycle to a topic, and return what the messages say."""
+    root = workspace.new_path(spark, "alarm-messages")
+    query = live.start_alarm_messages(_record_stream(spark, folder), tables.thresholds(spark, folder),
+                                      f"{root}/checkpoint", "parquet", {"path": f"{root}/topic"})
+    query.awaitTermination()
+    return live.read_alarm_messages(spark.read.schema("key binary, value string").parquet(f"{root}/topic"))
+
+
+def live_rig_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Rigs that fell silent on the topic for more than 10 s, as known after its last record."""
+    root = workspace.new_path(spark, "outages")
+    runner.run_batches(_record_stream(spark, folder), outages.outage_writer(root), f"{root}/checkpoint", output_mode="append")
+    reports = spark.read.parquet(f"{root}/outages")
+    return reports.where(F.col("epoch") == reports.agg(F.max("epoch")).scalar()).drop("epoch")
+
+
+def live_publish_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish raw readings as they arrive, labelled and printed like the rig does, and return the messages."""
+    root = workspace.new_path(spark, "reading-messages")
+    runner.run_batches(_reading_stream(spark, folder), publish.reading_publisher(root, "parquet", {"path": f"{root}/topic"}),
+                       f"{root}/checkpoint", output_mode="append")
+    return spark.read.parquet(f"{root}/topic").select("key", "value", "seq")
+
+
 def live_sampling_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per rig, samples per second in tumbling 10 s windows of the live topic."""
     root = workspace.new_path(spark, "live-rate")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rigscope import workspace
 from rigscope.functions.formatting import with_log_line
 from rigscope.operators import registers, sequence, spectral
+from rigscope.operators.quantiles import exact_quantiles
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables
 
@@ -127,6 +128,19 @@ def dominant_frequency(spark: SparkSession, folder: str, fs: float = spectral.DE
                                        nperseg=nperseg)
 
 
+def spectrogram_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Rotation speed over whole recordings: the smoothed track of the dominant frequency, and turns per second.
+
+    The spectrogram counts readings as if 100 came a second; the capture's median time step tells how many did.
+    """
+    readings = tables.long_recordings(spark, folder)
+    steps = sequence.time_steps(readings).checkpoint(eager=True)
+    step = exact_quantiles(steps, CAPTURE, "step", {"step": 0.5})
+    track = spectral.ridge(sequence.positions(readings, CAPTURE, "seq"), CAPTURE)
+    speed = F.try_divide(F.col("freq"), F.col("step") * spectral.DEFAULT_FS)
+    return track.join(step, CAPTURE, "left").select("capture", "frame", "t", "freq", speed.alias("speed_hz"))
+
+
 def decode_register_dumps(spark: SparkSession, folder: str, afs_sel: int = 3) -> DataFrame:
     """Register dumps decoded into g, degrees Celsius and raw gyro counts."""
     return registers.decode(tables.register_dumps(spark, folder), afs_sel)

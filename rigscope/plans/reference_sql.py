@@ -413,6 +413,37 @@ LIVE_SAMPLING_RATE_SQL = (
     "(SELECT max(epoch_us(\"timestamp\")) FROM stream_records) - 5000000")
 
 # Query name -> reference SQL.
+THRESHOLD_BACKTEST_SQL = _with(
+    "SELECT n.conf, n.run, (SELECT count(*) FROM band b WHERE b.conf = n.conf AND b.run < n.run)::BIGINT AS n_fit, "
+    "max(f.q99) AS q99, count(*)::BIGINT AS n_cycles, "
+    "CASE WHEN max(f.q99) IS NOT NULL THEN count(*) FILTER (WHERE d.duration > f.q99 AND NOT isnan(d.duration)) END::BIGINT AS n_alarms "
+    "FROM (SELECT conf, max(run) AS run FROM durations GROUP BY conf) n JOIN durations d ON d.conf = n.conf AND d.run = n.run "
+    "LEFT JOIN (SELECT b.conf, quantile_cont(b.duration, 0.99) AS q99 FROM band b "
+    "WHERE b.run < (SELECT max(run) FROM durations m WHERE m.conf = b.conf) GROUP BY b.conf) f ON f.conf = n.conf GROUP BY n.conf, n.run")
+DRIVE_RESPONSE_SQL = (
+    f"WITH levels AS ({CYCLE_DRIVE_SETPOINTS_SQL}), {PARSED_LINES_CTE}, "
+    "used AS (SELECT conf, setpoint::DOUBLE AS s, duration AS d FROM band JOIN levels USING (conf, run, cycle) WHERE setpoint IS NOT NULL), "
+    "ok AS (SELECT conf, max(s) > min(s) AND max(d) - min(d) >= 1e-7 AS varied FROM used GROUP BY conf) "
+    "SELECT conf, count(*)::BIGINT AS n_cycles, CASE WHEN any_value(varied) THEN regr_slope(d, s) END AS slope, "
+    "CASE WHEN any_value(varied) THEN regr_intercept(d, s) END AS intercept, CASE WHEN any_value(varied) THEN corr(s, d) END AS corr "
+    "FROM used JOIN ok USING (conf) GROUP BY conf")
+CONF_CYCLE_SHAPE_SQL = _with(
+    "SELECT conf, least(floor((time - t0) / (t1 - t0) * 50), 49)::INTEGER AS bin, count(*)::BIGINT AS n, "
+    "avg(x) FILTER (WHERE isfinite(x)) AS mean_x, avg(y) FILTER (WHERE isfinite(y)) AS mean_y, avg(z) FILTER (WHERE isfinite(z)) AS mean_z "
+    "FROM (SELECT DISTINCT ON (path, line_no) * FROM clean WHERE NOT isnan(time)) JOIN "
+    "(SELECT conf, run, cycle, min(time) AS t0, max(time) AS t1 FROM clean WHERE NOT isnan(time) GROUP BY conf, run, cycle) USING (conf, run, cycle) "
+    "WHERE t1 - t0 > 0.05 AND t1 - t0 < 100 GROUP BY 1, 2")
+PUBLISH_LIVE_ALARMS_SQL = (
+    f"WITH alarms AS (SELECT * FROM ({LIVE_SLOW_CYCLE_ALARMS_SQL}) WHERE alarm) "
+    "SELECT window_start, window_end, device, conf, cycle, q99, duration_s FROM alarms a WHERE NOT EXISTS ("
+    "SELECT 1 FROM alarms b WHERE b.window_start = a.window_start - INTERVAL 5 SECOND AND b.device IS NOT DISTINCT FROM a.device "
+    "AND b.conf = a.conf AND b.cycle = a.cycle)")
+LIVE_RIG_OUTAGES_SQL = (
+    "WITH seen AS (SELECT decode(key) AS device, \"timestamp\" AS silent_from, "
+    "lead(\"timestamp\") OVER (PARTITION BY key ORDER BY \"timestamp\") AS back_at FROM stream_records WHERE key IS NOT NULL), "
+    "timed AS (SELECT *, epoch_us(coalesce(back_at, (SELECT max(\"timestamp\") FROM stream_records))) - epoch_us(silent_from) AS us FROM seen) "
+    "SELECT device, silent_from, back_at, us / 1e6 AS silence_s FROM timed WHERE us > 10000000")
+
 QUERIES = {
     "parse_samples": PARSE_SAMPLES_SQL,
     "clean_logs": CLEAN_LOGS_SQL,
@@ -470,4 +501,10 @@ QUERIES = {
     "dominant_frequency": DOMINANT_FREQUENCY_SQL,
     "cycle_periods": CYCLE_PERIODS_SQL,
     "live_sampling_rate": LIVE_SAMPLING_RATE_SQL,
+    "threshold_backtest": THRESHOLD_BACKTEST_SQL,
+    "drive_response": DRIVE_RESPONSE_SQL,
+    "conf_cycle_shape": CONF_CYCLE_SHAPE_SQL,
+    "publish_live_alarms": PUBLISH_LIVE_ALARMS_SQL,
+    "live_publish_readings": PUBLISH_RAW_READINGS_SQL,
+    "live_rig_outages": LIVE_RIG_OUTAGES_SQL,
 }

@@ -26,6 +26,11 @@ def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_READINGS).parquet(table_path(folder, "raw_readings"))
 
 
+def long_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Long bench recordings with changing speed, as ``raw_readings``."""
+    return spark.read.schema(schemas.RAW_READINGS).parquet(table_path(folder, "long_recordings"))
+
+
 def register_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Register dumps already loaded as a table: path, line_no and 14 bytes."""
     return spark.read.schema(schemas.REGISTER_DUMPS).parquet(table_path(folder, "register_dumps"))

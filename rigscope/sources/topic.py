@@ -33,13 +33,14 @@ def read_topic_stream(spark: SparkSession, source_format: str = "kafka",
     return reader.load(path)
 
 
-def publish(messages: DataFrame, sink_format: str = "kafka", options: dict | None = None
-            ) -> None:
+def publish(messages: DataFrame, sink_format: str = "kafka", options: dict | None = None,
+            mode: str = "errorifexists") -> None:
     """Write ``key``/``value`` messages with a batch job.
 
     One task sends all messages of a key, in ``seq`` order; the sort spills, so a
     capture may be of any length.  The Kafka sink's producer raises on a
-    failed delivery, which fails the task and the job.
+    failed delivery, which fails the task and the job. ``mode`` says what a file sink does
+    with a folder that exists.
     """
     opts = dict(options or {})
     path = opts.pop("path", None)
@@ -49,4 +50,4 @@ def publish(messages: DataFrame, sink_format: str = "kafka", options: dict | Non
     if sink_format == "kafka":
         writer.format("kafka").save()
     else:
-        writer.mode("errorifexists").format(sink_format).save(path)
+        writer.mode(mode).format(sink_format).save(path)

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rigscope.functions import parsing
 from rigscope.operators.records import decode_records, valid_lines
+from rigscope.streaming.runner import start_append
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
@@ -41,6 +43,14 @@ def with_lateness(stream: DataFrame, delay: str = LATENESS,
     return stream.withWatermark(column, delay)
 
 
+def _per_window(records: DataFrame, size: str, slide: str, lateness: str) -> DataFrame:
+    """``windowed_cycles`` with the ``window`` itself, which carries the watermark on."""
+    lines = measured_lines(with_lateness(records, lateness))
+    return lines.groupBy(F.window("timestamp", size, slide), "device", "conf", "cycle").agg(
+        F.min("time").alias("mint"), F.max("time").alias("maxt"),
+        F.count(F.lit(1)).alias("n"))
+
+
 def windowed_cycles(records: DataFrame, size: str = WINDOW, slide: str = SLIDE,
                     lateness: str = LATENESS) -> DataFrame:
     """First and last sample time of each cycle inside sliding event-time
@@ -50,10 +60,7 @@ def windowed_cycles(records: DataFrame, size: str = WINDOW, slide: str = SLIDE,
     emitted once its end passes the watermark, and records older than the
     watermark are dropped.
     """
-    lines = measured_lines(with_lateness(records, lateness))
-    agg = lines.groupBy(F.window("timestamp", size, slide), "device", "conf", "cycle").agg(
-        F.min("time").alias("mint"), F.max("time").alias("maxt"),
-        F.count(F.lit(1)).alias("n"))
+    agg = _per_window(records, size, slide, lateness)
     return agg.select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"),
                       "device", "conf", "cycle", "mint", "maxt", "n")
@@ -76,6 +83,45 @@ def slow_cycle_alarms(records: DataFrame, thresholds: DataFrame, size: str = WIN
     return out.where(F.col("alarm")) if only_alarms else out
 
 
+def first_alarms(records: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The alarms of :func:`slow_cycle_alarms`, but one for each unbroken series of windows.
+
+    A slow cycle alarms in every window it touches. Each alarm is therefore also counted in
+    the next window, by a second windowed aggregation over the first one's
+    event time; where a window finds its own alarm alone, a series begins.
+    """
+    th = thresholds.select("conf", F.col("q99").cast("double").alias("q99"))
+    duration = F.col("maxt") - F.col("mint")
+    alarms = (_per_window(records, WINDOW, SLIDE, LATENESS).join(th, "conf").where(~F.isnan("q99") & (duration > F.col("q99")))
+              .select("window", "device", "conf", "cycle", "q99", duration.alias("duration_s")))
+    series = alarms.groupBy(F.window(F.window_time("window"), WINDOW, SLIDE).alias("seen"), "device", "conf", "cycle").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.struct(F.col("window.start").alias("start"), "q99", "duration_s")).alias("_last"))
+    return series.where((F.col("_n") == 1) & (F.col("_last.start") == F.col("seen.start"))).select(
+        F.col("seen.start").alias("window_start"), F.col("seen.end").alias("window_end"), "device", "conf", "cycle", "_last.q99", "_last.duration_s")
+
+
+ALARM_MESSAGE = ("window_start timestamp, window_end timestamp, device string, conf bigint, cycle bigint, "
+                 "q99 double, duration_s double")
+
+
+def start_alarm_messages(records: DataFrame, thresholds: DataFrame, checkpoint: str, fmt: str = "kafka",
+                         options: dict | None = None, interval: str | None = None) -> StreamingQuery:
+    """Send one message per slow cycle, keyed by rig, to the sink named by the caller.
+
+    Returns the running query, to watch and to stop. ``options`` are the sink's (servers and topic, or a path);
+    without an ``interval`` like ``"10 seconds"`` the query ends once the present input is drained. After
+    a restart with the same ``checkpoint`` no alarm is missing.
+    """
+    alarms = first_alarms(records, thresholds)
+    messages = alarms.select(F.encode("device", "UTF-8").alias("key"), F.to_json(F.struct("*")).alias("value"))
+    return start_append(messages, checkpoint, fmt, options, interval=interval)
+
+
+def read_alarm_messages(messages: DataFrame) -> DataFrame:
+    """The alarms that messages carry in ``value``."""
+    return messages.select(F.from_json(F.col("value").cast("string"), ALARM_MESSAGE).alias("_alarm")).select("_alarm.*")
+
+
 def cycle_extents(records: DataFrame) -> DataFrame:
     """Always-current extent of every cycle per rig, for update-mode output:
     record count, first and last record timestamp and duration."""

@@ -32,4 +32,10 @@ EXTRA_JOBS = {
     "dominant_frequency": recordings.dominant_frequency,
     "cycle_periods": archive.cycle_periods,
     "live_sampling_rate": live.live_sampling_rate,
+    "threshold_backtest": archive.threshold_backtest,
+    "drive_response": archive.drive_response,
+    "conf_cycle_shape": archive.conf_cycle_shape,
+    "publish_live_alarms": live.publish_live_alarms,
+    "live_publish_readings": live.live_publish_readings,
+    "live_rig_outages": live.live_rig_outages,
 }
