@@ -161,8 +161,24 @@ def live_threshold_refit(spark: SparkSession, folder: str,
     # The alarm job reads the newest threshold version at every micro-batch.
     alarms = refit.alarm_writer(spark, f"{root}/thresholds", tables.thresholds(spark, folder),
                                 f"{root}/alarms")
-    runner.run_batches(live.cycle_extents(_record_stream(spark, folder)), handle,
-                       f"{root}/checkpoint", output_mode="update")
-    runner.run_batches(live.windowed_cycles(_record_stream(spark, folder)), alarms,
-                       f"{root}/alarm-checkpoint", output_mode="append")
+    runner.finish(
+        runner.start_batches(live.cycle_extents(_record_stream(spark, folder)), handle,
+                             f"{root}/checkpoint", output_mode="update"),
+        runner.start_batches(live.windowed_cycles(_record_stream(spark, folder)), alarms,
+                             f"{root}/alarm-checkpoint", output_mode="append"))
     return spark.read.parquet(archive_io.latest_version(spark, f"{root}/thresholds"))
+
+
+def live_sketch_thresholds(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """As :func:`live_threshold_refit` for topics that run for years: durations of closed
+    cycles are kept in sketches, so no refit reads old cycles, at a rank error of
+    about 0.2 %. Alarms are scored at the same time, with the newest thresholds."""
+    root = target or workspace.new_path(spark, "sketch-refit")
+    thresholds = tables.thresholds(spark, folder)
+    runner.finish(
+        runner.start_batches(live.closed_cycles(_record_stream(spark, folder)), refit.sketch_writer(root, thresholds),
+                             f"{root}/checkpoint", output_mode="append"),
+        runner.start_batches(live.windowed_cycles(_record_stream(spark, folder)),
+                             refit.alarm_writer(spark, f"{root}/thresholds", thresholds, f"{root}/alarms"),
+                             f"{root}/alarm-checkpoint", output_mode="append"))
+    return spark.read.parquet(archive_io.latest_version(spark, f"{root}/thresholds")).select("conf", "name", "q99", "source", "n_cycles")

@@ -134,6 +134,18 @@ def cycle_extents(records: DataFrame) -> DataFrame:
                       (F.col("_maxt") - F.col("_mint")).alias("duration"))
 
 
+def closed_cycles(records: DataFrame, pause: str = "5 seconds", lateness: str = LATENESS) -> DataFrame:
+    """Every cycle once, after its last record: rig, conf, run, cycle and duration.
+
+    A cycle ends when no record of it came for ``pause``, so one whose numbers a restarted rig uses
+    again is another cycle. Records later than ``lateness`` are dropped.
+    """
+    lines = measured_lines(with_lateness(records, lateness))
+    span = lines.groupBy(F.session_window("timestamp", pause), "device", "conf", "run", "cycle").agg(
+        F.min("time").alias("_first"), F.max("time").alias("_last"))
+    return span.select("device", "conf", "run", "cycle", (F.col("_last") - F.col("_first")).alias("duration"))
+
+
 def sampling_rate(records: DataFrame, size: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
     """Per rig, valid samples per second in tumbling event-time windows.
 

@@ -65,6 +65,32 @@ def refit_writer(spark: SparkSession, root: str, thresholds: DataFrame
     return handle
 
 
+def sketch_writer(root: str, thresholds: DataFrame, q: float = 0.99, k: int = 1000) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler for closed cycles (:func:`rigscope.streaming.live.closed_cycles`):
+    refit without reading old cycles.
+
+    A configuration's durations are kept as one KLL sketch, to which each micro-batch merges its own.
+    The rank error is about 2 / ``k``, whatever the number of cycles, and a sketch takes a few
+    kilobytes. ``root/sketches/epoch=<id>`` holds those of each micro-batch, from which a replayed
+    one starts again; thresholds are published as versions under ``root/thresholds``.
+    """
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        sketches = cycles.in_band(batch).groupBy("conf").agg(
+            F.kll_sketch_agg_double("duration", k).alias("sketch"), F.count(F.lit(1)).alias("n_cycles"))
+        if epoch:
+            sketches = sketches.unionByName(spark.read.parquet(f"{root}/sketches/epoch={epoch - 1}"))
+        path = f"{root}/sketches/epoch={epoch}"
+        (sketches.groupBy("conf").agg(F.kll_merge_agg_double("sketch", k).alias("sketch"), F.sum("n_cycles").alias("n_cycles"))
+         .write.mode("overwrite").parquet(path))
+        known = spark.read.parquet(path)
+        fitted = known.select("conf", F.lit(None).cast("string").alias("name"), F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias("q99"))
+        merged = bl.merge_thresholds(thresholds, fitted).join(known.select("conf", "n_cycles"), "conf", "left").fillna(0, ["n_cycles"])
+        archive_io.publish_version(merged, f"{root}/thresholds")
+
+    return handle
+
+
 def alarm_writer(spark: SparkSession, thresholds_root: str, fallback: DataFrame, out_root: str
                  ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler for closed window measurements (the output of

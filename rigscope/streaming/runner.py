@@ -40,10 +40,10 @@ def run_append(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parque
         raise q.exception()
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                checkpoint: str, output_mode: str = "update",
-                available_now: bool = True) -> None:
-    """Run a query whose micro-batches are handled by ``handler(df, epoch)``.
+def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+                  checkpoint: str, output_mode: str = "update",
+                  available_now: bool = True) -> StreamingQuery:
+    """Start a query whose micro-batches are handled by ``handler(df, epoch)``.
 
     The handler must be idempotent per epoch (overwrite what it wrote for that
     epoch), which makes the whole query exactly-once across restarts.
@@ -52,10 +52,26 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    return writer.start()
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait for queries that run at the same time; the first failure is raised and stops the others."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+            if q.exception():
+                raise q.exception()
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+                checkpoint: str, output_mode: str = "update",
+                available_now: bool = True) -> None:
+    """As :func:`start_batches`, and wait for the end."""
+    finish(start_batches(stream, handler, checkpoint, output_mode, available_now))
 
 
 def changelog_writer(root: str) -> Callable[[DataFrame, int], None]:

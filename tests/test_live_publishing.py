@@ -8,8 +8,8 @@ import pytest
 from rigscope import schemas
 from rigscope.functions.formatting import with_log_line
 from rigscope.operators import sequence
-from rigscope.sources import topic
-from rigscope.streaming import live, outages, publish, runner
+from rigscope.sources import archive, topic
+from rigscope.streaming import live, outages, publish, refit, runner
 
 START = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
 RECORDS = schemas.TOPIC_RECORDS
@@ -71,6 +71,33 @@ def test_one_message_for_each_slow_cycle(spark, scratch):
     assert len(sent[0]) <= len(sent[1]) <= 3
 
 
+def test_refits_from_sketches_reach_the_running_alarms(spark, scratch):
+    root = f"{scratch}/sketches"
+    rng = np.random.default_rng(12)
+    durations = rng.uniform(0.06, 0.5, 4000)
+    # Cycles of two samples, 200 a second; the second half takes twice as long.
+    durations[2000:] *= 2
+    lines = [("a", k / 200, f"{time:.9f}:{k}:3:0:1,1,1") for k, d in enumerate(durations) for time in (k, k + d)]
+    thresholds = spark.createDataFrame([(3, "x", 9.0), (4, "kept", 1.5)], schemas.THRESHOLDS)
+    fitted = []
+
+    def run():
+        def stream():
+            return topic.read_topic_stream(spark, "parquet", path=f"{root}/in")
+
+        runner.finish(
+            runner.start_batches(live.closed_cycles(stream()), refit.sketch_writer(root, thresholds), f"{root}/checkpoint", "append"),
+            runner.start_batches(live.windowed_cycles(stream()), refit.alarm_writer(spark, f"{root}/thresholds", thresholds, f"{root}/alarms"),
+                                 f"{root}/alarm-checkpoint", "append"))
+        fitted.append({r.conf: r for r in spark.read.parquet(archive.latest_version(spark, f"{root}/thresholds")).collect()})
+
+    fed(spark, f"{root}/in", [records(spark, lines[:4000] + [("b", 30, "")]), records(spark, [(r, s + 40, v) for r, s, v in lines[4000:]] + [("b", 90, "")])], run)
+    for found, known in zip(fitted, (durations[:2000], durations)):
+        assert found[3].n_cycles == len(known) and abs((known <= found[3].q99).mean() - 0.99) < 0.005
+        assert (found[4].q99, found[4].name, found[4].n_cycles) == (1.5, "kept", 0)
+    assert spark.read.parquet(f"{root}/alarms").select("thresholds_version").distinct().count() >= 2
+
+
 @pytest.mark.parametrize("size", [1, 333])
 def test_labels_carry_on_across_batches_and_restarts(spark, scratch, size):
     root = f"{scratch}/published-{size}"
