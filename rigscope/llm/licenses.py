@@ -3,7 +3,9 @@
 Stretches of the text are compared with licence templates by the Dice coefficient
 of their word bigrams, after case, marks and line breaks are normalised away. A
 stretch begins and ends with a bigram of the template; where several templates
-fit, the one that shares most and differs least names the licence.
+fit, the one that shares most and differs least names the licence. Licences of one
+family differ in a word or a number, which the coefficient alone would forgive: what
+tells a template from its siblings must stand in the text.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from rigscope.llm.tables import batch
 
 MIN_DICE = 0.8
+#: Templates of different licences that resemble each other so much are siblings.
+_SIBLING_DICE = 0.4
 
 _BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
                 "following conditions are met:")
@@ -39,8 +43,31 @@ def _gnu_notice(name: str, version: str) -> str:
             "later version.")
 
 
+#: GNU licences: SPDX prefix, name, versions.
+_GNU = (("GPL", "General Public", ("1", "2", "3")), ("LGPL", "Lesser General Public", ("2.1", "3")),
+        ("LGPL", "Library General Public", ("2",)), ("AGPL", "Affero General Public", ("1", "3")))
+#: Creative Commons licences by their conditions, and what their versions are called.
+_CC_CONDITIONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                  "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _families() -> dict[str, list[str]]:
+    """The notices of licences that come in many versions."""
+    gnu = {f"{prefix}-{version if '.' in version else version + '.0'}": [
+        f"This work is licensed under the GNU {name} License, version {version}.", _gnu_notice(name, version)]
+        for prefix, name, versions in _GNU for version in versions}
+    cc = {f"CC-{short}-{version}": [
+        f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {conditions} {version} {kind} License.",
+        f"This work is licensed under a Creative Commons {conditions} {version} License."]
+        for short, conditions in _CC_CONDITIONS.items() for version, kind in _CC_VERSIONS.items()}
+    return gnu | cc
+
+
 #: SPDX identifier to the notices and paragraphs that state the licence.
-TEMPLATES = {
+TEMPLATES = _families() | {
+    "Apache-1.0": ["Licensed under the Apache License, Version 1.0."],
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
@@ -60,30 +87,16 @@ TEMPLATES = {
     ],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_OPENING + _BSD_CONDITIONS + _BSD_DISCLAIMER],
     "ISC": [
+        "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", _gnu_notice("General Public", "2")],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        _gnu_notice("General Public", "3"),
-    ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", _gnu_notice("Lesser General Public", "3")],
-    "LGPL-2.1": [_gnu_notice("Lesser General Public", "2.1")],
-    "AGPL-3.0": [_gnu_notice("Affero General Public", "3")],
+    "MPL-1.1": ["Licensed under the Mozilla Public License 1.1."],
     "MPL-2.0": [
+        "Licensed under the Mozilla Public License 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
@@ -110,6 +123,10 @@ class LicenseMatcher:
         for t, (_, pairs) in enumerate(self._templates):
             for pair in pairs:
                 self._with[pair].append(t)
+        #: Of each template, what tells it from each sibling.
+        self._telling = [{frozenset(pairs - others) for other, others in self._templates if other != name
+                          and pairs - others and 2 * len(pairs & others) >= _SIBLING_DICE * (len(pairs) + len(others))}
+                         for name, pairs in self._templates]
 
     def _stretches(self, t: int, places: list[int], pairs: list[tuple[str, str]]) -> Iterator[tuple[int, float, str, int, int]]:
         """From each of ``places``, where bigrams of template ``t`` stand, the stretch
@@ -127,7 +144,8 @@ class LicenseMatcher:
                 seen.update(pairs[at:last + 1])
                 at = last + 1
                 dice = 2 * shared / (len(seen) + len(wanted))
-                if dice >= self._min and (best is None or 3 * shared - len(seen) - len(wanted) > best[0]):
+                if (dice >= self._min and (best is None or 3 * shared - len(seen) - len(wanted) > best[0])
+                        and all(len(telling & seen) >= self._min * len(telling) for telling in self._telling[t])):
                     best = (3 * shared - len(seen) - len(wanted), dice, name, first, last)
             if best:
                 yield best
