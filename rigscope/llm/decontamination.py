@@ -19,7 +19,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigscope.llm.tables import let
+from rigscope.llm.tables import let, staged
 
 #: Masks of one length; together they meet most patterns of changed words.
 MASKS = ("1101001101", "1010110011", "1100101011")
@@ -61,13 +61,32 @@ def _item_seeds(hashes: Column, lengths: Sequence[int]) -> Column:
     return F.coalesce(seeds(hashes), *[F.when(F.size(hashes) == n, F.array(_whole(hashes, n))) for n in lengths])
 
 
-def _seeded(table: DataFrame, key: str, words: str, found: Callable[[Column], Column], at_each: int) -> DataFrame:
+def _seeded(table: DataFrame, key: str, found: Callable[[Column], Column], at_each: int) -> DataFrame:
     """A row for each seed of ``found``, which gives ``at_each`` of them at each
-    place: ``key``, all word hashes as ``words``, and the seed's place."""
-    both = let(word_hashes(F.col("text")), lambda h: F.struct(h.alias("words"), found(h).alias("seeds")))
+    place: ``key``, the number of words as ``<key>_words``, and the seed's place."""
+    both = let(word_hashes(F.col("text")), lambda h: F.struct(F.size(h).alias("words"), found(h).alias("seeds")))
     # The outer form: the other makes Spark compute all seeds once more to skip empty ones.
-    return (table.select(key, both.alias("_both")).select(key, "_both", F.posexplode_outer("_both.seeds").alias("_n", "seed"))
-            .select(key, F.col("_both.words").alias(words), "seed", F.floor(F.col("_n") / at_each).cast("int").alias(f"{key}_at")))
+    return (table.select(key, both.alias("_both")).select(key, F.col("_both.words").alias(f"{key}_words"), F.posexplode_outer("_both.seeds").alias("_n", "seed"))
+            .select(key, f"{key}_words", "seed", F.floor(F.col("_n") / at_each).cast("int").alias(f"{key}_at")))
+
+
+def _compared(docs: DataFrame, benchmark: DataFrame, diagonals: DataFrame) -> DataFrame:
+    """For each diagonal the ``places`` of the item's words that stand on it in the document.
+
+    A document's words are hashed once, and each diagonal takes only the words beside its item.
+    """
+    def beside(words: Column) -> Column:
+        return F.transform("_diagonals", lambda d: F.struct(
+            d["item_id"].alias("item_id"), d["start"].alias("start"), d["item_words"].alias("item_words"),
+            F.slice(words, F.greatest(d["start"], F.lit(0)) + 1, d["item_words"] + F.least(d["start"], F.lit(0))).alias("_part")))
+
+    per_document = diagonals.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("item_id", "start", "item_words")).alias("_diagonals"))
+    parts = docs.select("doc_id", "text").join(per_document, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
+        "doc_id", F.inline(let(word_hashes(F.col("text")), beside)))
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("_item")).distinct()
+    before = -F.least("start", F.lit(0))
+    same = F.filter(F.sequence(before, before + F.size("_part") - 1), lambda i: F.get("_item", i) == F.get("_part", i - before))
+    return parts.where(F.size("_part") > 0).join(items, "item_id").select("doc_id", "item_id", "start", same.alias("places"), "item_words")
 
 
 def _in_stretches(places: Column) -> Column:
@@ -91,19 +110,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     length = F.size(word_hashes(F.col("text")))
     short = benchmark.select(length.alias("n")).where((F.col("n") > 0) & (F.col("n") < len(MASKS[0]))).distinct()
     lengths = sorted(row.n for row in short.collect())
-    items = _seeded(benchmark.select("item_id", "text").distinct(), "item_id", "item", lambda h: _item_seeds(h, lengths), len(MASKS))
+    items = _seeded(benchmark.select("item_id", "text").distinct(), "item_id", lambda h: _item_seeds(h, lengths), len(MASKS))
+    # A seed that an item repeats, like a row of zeros, counts at its first place alone.
+    items = items.groupBy("item_id", F.col("item_id_words").alias("item_words"), "seed").agg(F.min("item_id_at").alias("item_id_at"))
     blocks = max(1, ceil(items.count() / max_seeds))
-    documents = _seeded(docs, "doc_id", "words", lambda h: seeds(h, lengths), len(MASKS) + len(lengths))
-    found = None
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
-        # Two joins, for the item's words need not stand beside each of its seeds.
-        hits = (documents.join(F.broadcast(some.select("seed", "item_id", "item_id_at")), "seed")
-                .join(F.broadcast(some.select("item_id", "item").distinct()), "item_id")
-                .withColumn("start", F.col("doc_id_at") - F.col("item_id_at")))
-        same = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.get("item", i) == F.get("words", F.col("start") + i))
-        hits = hits.select("doc_id", "item_id", "start", same.alias("places"), F.size("item").alias("item_words"))
-        found = hits if found is None else found.unionByName(hits)
+    documents = _seeded(docs, "doc_id", lambda h: seeds(h, lengths), len(MASKS) + len(lengths))
+    hits = [documents.join(F.broadcast(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)), "seed") for block in range(blocks)]
+    # Seeds on one diagonal are one row before any words are compared.
+    diagonals = staged(reduce(DataFrame.unionByName, hits).select(
+        "doc_id", "item_id", "item_words", (F.col("doc_id_at") - F.col("item_id_at")).alias("start")).distinct(), "diagonals")
+    found = _compared(docs, benchmark, diagonals)
     enough = F.when(F.col("item_words") < len(MASKS[0]), F.col("item_words")).otherwise(min_share * F.col("item_words"))
     diagonals = (found.groupBy("doc_id", "item_id", "start").agg(F.first("places").alias("places"), F.first("item_words").alias("item_words"))
                  .withColumn("places", F.when(F.size("places") >= enough, F.col("places")).otherwise(_in_stretches(F.col("places")))))
