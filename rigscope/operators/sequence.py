@@ -217,15 +217,15 @@ def reading_gaps(readings: DataFrame, by: str = "capture", order: str = "seq") -
 
 
 def time_steps(df: DataFrame, by: Sequence[str] = ("capture",), order: str = "seq", time: str = "time",
-               block_size: int = DEFAULT_BLOCK) -> DataFrame:
+               block_size: int = DEFAULT_BLOCK, block: F.Column | None = None) -> DataFrame:
     """``step``: the time from each reading to the next one in ``order``, gaps ignored,
-    repeated readings counted once."""
+    repeated readings counted once. ``block`` is that of :func:`positions`."""
     by = list(by)
-    rows = _ordered_in_blocks(df, by, order, block_size)
+    rows = _ordered_in_blocks(df, by, order, block_size, block)
     within = Window.partitionBy(*by, "_blk").orderBy(order)
     steps = rows.select(*by, (F.col(time) - F.lag(time).over(within)).alias("step")).where("step is not null")
     # Steps from one block to the next: a row for each block.
-    ends = df.groupBy(*by, _block_of(order, block_size).alias("_blk")).agg(
+    ends = df.groupBy(*by, (_block_of(order, block_size) if block is None else block).alias("_blk")).agg(
         F.min_by(time, order).alias("_first"), F.max_by(time, order).alias("_last"))
     seams = ends.select(*by, (F.col("_first") - F.lag("_last").over(Window.partitionBy(*by).orderBy("_blk"))).alias("step"))
     return steps.unionByName(seams.where("step is not null"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rigscope import workspace
 from rigscope.operators import baseline as bl
-from rigscope.operators import cycles, histogram, logs, orbits, profile
+from rigscope.operators import causes, cycles, histogram, logs, orbits, profile
 from rigscope.operators.quantiles import describe, exact_quantiles
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables
@@ -260,6 +260,12 @@ def batch_slow_cycle_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return bl.score(d, bl.fit_q99(d))
 
 
+def slow_cycle_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each slow archived cycle took its time: a restarted rig, a pause in sampling, or slow rotation."""
+    slow = batch_slow_cycle_alarms(spark, folder).where(F.col("alarm") & orbits.finite(F.col("duration"))).drop("alarm")
+    return causes.slow_cycle_causes(clean_logs(spark, folder), slow.checkpoint(eager=True))
+
+
 def conf_alarm_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per conf: cycles scored, alarms and their share."""
     return bl.alarm_rates(batch_slow_cycle_alarms(spark, folder))
@@ -314,6 +320,11 @@ def conf_cycle_shape(spark: SparkSession, folder: str) -> DataFrame:
     return orbits.cycle_shape(clean_logs(spark, folder))
 
 
+def cycle_shape_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived cycles that vibrate unlike their configuration's mean waveform, whatever time they take."""
+    return orbits.shape_alarms(orbits.cycle_waveforms(clean_logs(spark, folder)).checkpoint(eager=True))
+
+
 def conf_phase_ellipse(spark: SparkSession, folder: str) -> DataFrame:
     """Centre and half axes of every archived cycle's x-y orbit."""
     return orbits.fit_ellipses(clean_logs(spark, folder))

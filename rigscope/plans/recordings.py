@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rigscope import workspace
 from rigscope.functions.formatting import with_log_line
-from rigscope.operators import registers, sequence, spectral
+from rigscope.operators import orders, registers, sequence, spectral
 from rigscope.operators.quantiles import exact_quantiles
 from rigscope.sources import archive as archive_io
 from rigscope.sources import tables
@@ -141,6 +141,11 @@ def spectrogram_ridge(spark: SparkSession, folder: str) -> DataFrame:
     return track.join(step, CAPTURE, "left").select("capture", "frame", "t", "freq", speed.alias("speed_hz"))
 
 
+def order_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """Vibration of every turn at multiples of its own rotation speed."""
+    return orders.harmonics(tables.long_recordings(spark, folder))
+
+
 def decode_register_dumps(spark: SparkSession, folder: str, afs_sel: int = 3) -> DataFrame:
     """Register dumps decoded into g, degrees Celsius and raw gyro counts."""
     return registers.decode(tables.register_dumps(spark, folder), afs_sel)

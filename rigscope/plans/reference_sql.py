@@ -443,6 +443,43 @@ LIVE_RIG_OUTAGES_SQL = (
     "lead(\"timestamp\") OVER (PARTITION BY key ORDER BY \"timestamp\") AS back_at FROM stream_records WHERE key IS NOT NULL), "
     "timed AS (SELECT *, epoch_us(coalesce(back_at, (SELECT max(\"timestamp\") FROM stream_records))) - epoch_us(silent_from) AS us FROM seen) "
     "SELECT device, silent_from, back_at, us / 1e6 AS silence_s FROM timed WHERE us > 10000000")
+SLOW_CYCLE_CAUSES_SQL = _with(
+    ", slow AS (SELECT conf, run, cycle, duration, q99 FROM durations JOIN fitted USING (conf) WHERE duration > q99 AND isfinite(duration)), "
+    "steps AS (SELECT conf, run, cycle, time - lag(time) OVER (PARTITION BY conf, run, cycle ORDER BY time) AS step "
+    "FROM (SELECT DISTINCT conf, run, cycle, time FROM clean JOIN slow USING (conf, run, cycle) WHERE NOT isnan(time))), "
+    "pauses AS (SELECT conf, run, cycle, max(step) - median(step) AS pause_s FROM steps GROUP BY conf, run, cycle), "
+    "files AS (SELECT conf, run, cycle, count(DISTINCT path)::BIGINT AS n_paths FROM clean GROUP BY conf, run, cycle) "
+    "SELECT conf, run, cycle, duration, q99, n_paths, pause_s, CASE WHEN n_paths > 1 THEN 'restart' "
+    "WHEN duration - pause_s <= q99 THEN 'pause' ELSE 'slow' END AS cause "
+    "FROM slow JOIN pauses USING (conf, run, cycle) JOIN files USING (conf, run, cycle)")
+CYCLE_SHAPE_ALARMS_SQL = _with(
+    ", spans AS (SELECT conf, run, cycle, min(time) AS t0, max(time) AS t1 FROM clean WHERE NOT isnan(time) GROUP BY conf, run, cycle), "
+    "ends AS (SELECT path, min(line_no) AS a, max(line_no) AS b FROM clean GROUP BY path), "
+    "cut AS (SELECT DISTINCT conf, run, cycle FROM clean JOIN ends USING (path) WHERE line_no IN (a, b)), "
+    "used AS (SELECT conf, run, cycle, least(floor((time - t0) / (t1 - t0) * 50), 49) AS bin, unnest(['x', 'y', 'z']) AS channel, unnest([x, y, z]) AS v "
+    "FROM (SELECT DISTINCT ON (path, line_no) * FROM clean WHERE NOT isnan(time)) JOIN spans USING (conf, run, cycle) "
+    "ANTI JOIN cut USING (conf, run, cycle) WHERE t1 - t0 > 0.05 AND t1 - t0 < 100), "
+    "reference AS (SELECT conf, bin, channel, avg(v) AS r FROM used WHERE isfinite(v) GROUP BY ALL), "
+    "own AS (SELECT conf, run, cycle, bin, channel, avg(v) FILTER (WHERE isfinite(v)) AS m FROM used GROUP BY ALL), "
+    "scores AS (SELECT conf, run, cycle, sqrt(avg((m - r) * (m - r))) AS score FROM own LEFT JOIN reference USING (conf, bin, channel) GROUP BY ALL), "
+    "limits AS (SELECT conf, quantile_cont(score, 0.99) AS q99 FROM scores GROUP BY conf) "
+    "SELECT conf, run, cycle, score, q99, coalesce(score > q99 + 1e-9, false) AS alarm FROM scores JOIN limits USING (conf)")
+ORDER_TRACKING_SQL = (
+    "WITH once AS (SELECT DISTINCT ON (capture, seq) capture, seq, time, x, y, z FROM long_recordings), "
+    f"signs AS (SELECT * REPLACE (if({_NAN_X}, 0, x) AS x), x >= 0 AND NOT {_NAN_X} AS up FROM once), "
+    "edges AS (SELECT *, up AND NOT coalesce(lag(up) OVER w, false) AS edge FROM signs WINDOW w AS (PARTITION BY capture ORDER BY seq)), "
+    "counted AS (SELECT *, sum(edge::INT) OVER (PARTITION BY capture ORDER BY seq) AS cycle FROM edges), "
+    "turns AS (SELECT capture, cycle, time AS t0, lead(time) OVER w AS t1, seq AS s0, lead(seq) OVER w AS s1 FROM counted WHERE edge "
+    "WINDOW w AS (PARTITION BY capture ORDER BY seq)), "
+    "points AS (SELECT t.capture, t.cycle, seq, (time - t0) / (t1 - t0) AS p, 1 / (t1 - t0) AS speed_hz, "
+    "unnest(['x', 'y', 'z']) AS channel, unnest([x, y, z]) AS v "
+    "FROM turns t JOIN counted c ON c.capture = t.capture AND (c.cycle = t.cycle OR c.seq = t.s1) WHERE t1 - t0 > 0.05 AND t1 - t0 < 100), "
+    "waves AS (SELECT *, v * cos(2 * pi() * harmonic * p) AS re, v * sin(2 * pi() * harmonic * p) AS im FROM points, range(1, 11) h(harmonic)), "
+    "pieces AS (SELECT *, (re + lag(re) OVER w) / 2 * (p - lag(p) OVER w) AS dre, (im + lag(im) OVER w) / 2 * (p - lag(p) OVER w) AS dim FROM waves "
+    "WINDOW w AS (PARTITION BY capture, cycle, harmonic, channel ORDER BY seq)), "
+    "amps AS (SELECT capture, cycle, harmonic, channel, any_value(speed_hz) AS speed_hz, 2 * sqrt(sum(dre) ** 2 + sum(dim) ** 2) AS amp FROM pieces GROUP BY ALL) "
+    "SELECT capture, cycle::BIGINT, harmonic::INT, any_value(speed_hz), max(amp) FILTER (WHERE channel = 'x'), max(amp) FILTER (WHERE channel = 'y'), "
+    "max(amp) FILTER (WHERE channel = 'z') FROM amps GROUP BY capture, cycle, harmonic")
 
 QUERIES = {
     "parse_samples": PARSE_SAMPLES_SQL,
@@ -507,4 +544,7 @@ QUERIES = {
     "publish_live_alarms": PUBLISH_LIVE_ALARMS_SQL,
     "live_publish_readings": PUBLISH_RAW_READINGS_SQL,
     "live_rig_outages": LIVE_RIG_OUTAGES_SQL,
+    "slow_cycle_causes": SLOW_CYCLE_CAUSES_SQL,
+    "cycle_shape_alarms": CYCLE_SHAPE_ALARMS_SQL,
+    "order_tracking": ORDER_TRACKING_SQL,
 }

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("log_lines", "raw_readings", "stream_records", "register_dumps",
+TABLES = ("log_lines", "raw_readings", "long_recordings", "stream_records", "register_dumps",
           "conf_names", "thresholds")
 
 

@@ -38,4 +38,7 @@ EXTRA_JOBS = {
     "publish_live_alarms": live.publish_live_alarms,
     "live_publish_readings": live.live_publish_readings,
     "live_rig_outages": live.live_rig_outages,
+    "slow_cycle_causes": archive.slow_cycle_causes,
+    "cycle_shape_alarms": archive.cycle_shape_alarms,
+    "order_tracking": recordings.order_tracking,
 }
