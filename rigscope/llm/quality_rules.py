@@ -29,6 +29,8 @@ _MEDIAN = 2.366
 _LEAST = (0.08, 0.25, 0.08)
 #: The language counts in a stratum's centre and covariance like so many documents.
 LANGUAGE_WEIGHT = 50
+#: A stratum is split into so many parts where its documents meet its bounds: one source may hold any share of a corpus.
+PARTS = 64
 _AXES = range(3)
 _PAIRS = [(i, j) for i in _AXES for j in _AXES if i <= j]
 
@@ -72,6 +74,7 @@ def _vectors(counts: DataFrame) -> DataFrame:
     return counts.withColumns({
         "x0": F.log((F.col("word_chars") + 100) / words), "x1": F.log1p(10 * F.col("n_symbols") / words),
         "x2": (F.col("n_repeat_words") + F.col("n_dup_lines")) / words,
+        "part": F.pmod(F.xxhash64("doc_id", "word_chars", "n_words"), F.lit(PARTS)),
         "stratum": F.concat(F.lit("source\t"), language, F.lit("\t"), F.coalesce("source", F.lit(""))),
         "language": F.concat(F.lit("language\t"), language)})
 
@@ -88,8 +91,14 @@ def _distance(centred: list[Column]) -> Column:
     return sum((centred[i] * centred[j] * cofactor(i, j) for i in _AXES for j in _AXES), F.lit(0.0)) / determinant
 
 
+def _of_stratum(vectors: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table of one row a stratum, whose rows are copied to every part of it."""
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    return vectors.join(table.withColumn("part", parts), ["stratum", "part"], how)
+
+
 def _with_distance(vectors: DataFrame, fits: DataFrame) -> DataFrame:
-    return (vectors.join(fits, "stratum")
+    return (_of_stratum(vectors, fits)
             .withColumn("distance", _distance([F.col(f"x{i}") - F.col(f"m{i}") for i in _AXES]))
             .drop(*fits.drop("stratum").columns))
 
@@ -106,8 +115,8 @@ def fit_strata(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
         *[_floored(i, j, ((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)) for i, j in _PAIRS]), "strata")
     for _ in range(steps):
         measured = _with_distance(vectors, fits)
-        near = measured.groupBy("stratum").agg(F.percentile_approx("distance", CORE, 1000).alias("_core"))
-        core = measured.join(near, "stratum").where("distance <= _core")
+        near = staged(measured.groupBy("stratum").agg(F.percentile_approx("distance", CORE, 1000).alias("_core")), "cores")
+        core = _of_stratum(measured, near).where("distance <= _core")
         fits = staged(core.groupBy("stratum").agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in _AXES],
             *[_floored(i, j, F.covar_pop(f"x{i}", f"x{j}")) for i, j in _PAIRS]), "strata")
@@ -121,7 +130,7 @@ def fit_strata(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
 def fit_blended(vectors: DataFrame, language_weight: float) -> DataFrame:
     """Centre and covariance of each stratum, blended by its number of documents with those of its language."""
     axes = [f"x{i}" for i in _AXES]
-    fits = fit_strata(vectors.select(F.explode(F.array("stratum", "language")).alias("stratum"), *axes))
+    fits = fit_strata(vectors.select(F.explode(F.array("stratum", "language")).alias("stratum"), "part", *axes))
     values = [c for c in fits.columns if c != "stratum"]
     own = F.col("_n") / (F.col("_n") + language_weight)
     return (vectors.groupBy("stratum", "language").agg(F.count("*").alias("_n")).join(fits, "stratum")
@@ -140,10 +149,10 @@ def judge(docs: DataFrame, language_weight: float = LANGUAGE_WEIGHT, cutoff: flo
     counts = count_text(docs).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     vectors = staged(_vectors(counts), "vectors")
-    fits = fit_blended(vectors.where(~F.col("base_failed")), language_weight)
+    fits = staged(fit_blended(vectors.where(~F.col("base_failed")), language_weight), "strata")
     columns = [c for c in fits.columns if c != "stratum"]
-    measured = vectors.join(fits, "stratum", "left").withColumn(
+    measured = _of_stratum(vectors, fits, "left").withColumn(
         "distance", _distance([F.col(f"x{i}") - F.col(f"m{i}") for i in _AXES]))
     return measured.withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))
-    ).drop(*columns, "stratum", "language", "x0", "x1", "x2")
+    ).drop(*columns, "stratum", "language", "part", "x0", "x1", "x2")
