@@ -43,7 +43,7 @@ def test_harmonics_do_not_depend_on_speed(spark):
 
     def track(speed):
         rows = [("made up", 2 * i, float(i / 400 / speed), float(v), float("nan"), 1.0) for i, v in enumerate(x)]
-        rows += [("made up", 8000 + i, 10.0 + i, 1.0, 1.0, 1.0) for i in range(300)]  # then the rig rests
+        rows += [("made up", 8000 + i, (10.0 + i) / speed, 1.0, 1.0, 1.0) for i in range(300)]  # then the rig rests
         readings = spark.createDataFrame(rows + rows[:90], "capture string, seq long, time double, x double, y double, z double")
         return {(r.cycle, r.harmonic): r for r in orders.harmonics(readings).collect()}
 
