@@ -3,103 +3,103 @@
 The rig prints reals with C's ``%f``: six decimals, rounded half to even from
 the exact binary value of the double.  Java's formatter rounds the shortest
 decimal representation half up instead, so ``0.0078125`` would print as
-``0.007813`` where the rig prints ``0.007812``.  :func:`with_fixed6` does the
+``0.007813`` where the rig prints ``0.007812``.  :func:`fixed6` does the
 rounding exactly with double arithmetic (an exact product split in two
-doubles) that Spark evaluates in codegen, staged over a few projections.
+doubles).  Its steps are lambdas, which Spark evaluates one by one: generated
+as one method they would be too long for the JVM to compile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# From 2**63 on the integer part no longer fits a bigint; such values fall back
-# to Java's formatter, which pads the shortest digits with zeros.
-_EXACT_LIMIT = 2.0 ** 63
+# From here on doubles are whole numbers that no longer fit a bigint.
+_BIGINT_LIMIT = 2.0 ** 63
 # Veltkamp splitting constant 2**27 + 1.
 _SPLITTER = 134217729.0
 _MICRO = 1000000
+# Large whole numbers are held as digits of this base, lowest first.
+_BASE = 10 ** 9
 
 
-def _lit(v: float) -> Column:
-    return F.lit(v).cast("double")
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _stages(v: str, tag: str) -> list[tuple[list[Column], list[str]]]:
-    """Successive projections that format column ``v`` into ``{tag}_txt``.
+def _rounded(s: Column) -> Column:
+    """The product ``p + err`` rounded half to even; ``n`` is ``p`` rounded."""
+    n, err, rest = s["n"], s["err"], s["p"] - s["n"]
+    up, down = 0.5 - rest, -0.5 - rest
+    odd = F.pmod(n, F.lit(2.0)) != 0
+    return F.when((err > up) | ((err == up) & odd), n + 1).when((err < down) | ((err == down) & odd), n - 1).otherwise(n)
 
-    Each stage is (new columns, intermediates carried on).  Every intermediate
-    is computed once, and only live intermediates are carried, which keeps the
-    generated code of each operator small enough to be split and compiled.
-    """
-    def c(name: str) -> Column:
-        return F.col(f"{tag}_{name}")
-
-    def n(name: str) -> str:
-        return f"{tag}_{name}"
-
-    x = F.col(v)
-    finite = ~F.isnan(x) & (F.abs(x) < _lit(_EXACT_LIMIT))
-    split = c("fr") * _lit(_SPLITTER)
-    d = c("p") - c("n")
-    up, dn = _lit(0.5) - d, _lit(-0.5) - d
-    even = F.pmod(c("n"), _lit(2.0)) == 0
-    return [
-        # v - trunc(v) is exact; fr lies in (-1, 1).
-        ([F.when(finite, x.try_cast("bigint")).alias(n("ip"))], []),
-        ([(x - c("ip").cast("double")).alias(n("fr"))], [n("ip")]),
-        # fr * 1e6 as an exact sum p + err (Dekker's product; 1e6 needs no split).
-        ([(c("fr") * _lit(_MICRO)).alias(n("p")), (split - (split - c("fr"))).alias(n("hi"))],
-         [n("ip"), n("fr")]),
-        ([F.rint(c("p")).alias(n("n")),
-          ((c("hi") * _lit(_MICRO) - c("p")) + (c("fr") - c("hi")) * _lit(_MICRO)).alias(n("err"))],
-         [n("ip"), n("p")]),
-        ([F.when(c("err") > up, c("n") + 1)
-          .when(c("err") < dn, c("n") - 1)
-          .when(c("err") == up, F.when(even, c("n")).otherwise(c("n") + 1))
-          .when(c("err") == dn, F.when(even, c("n")).otherwise(c("n") - 1))
-          .otherwise(c("n")).cast("bigint").alias(n("r"))], [n("ip")]),
-        ([_text(x, c("ip"), F.abs(c("r")), finite).alias(n("txt"))], []),
-    ]
-
-
-def _text(x: Column, ip: Column, frac_abs: Column, finite: Column) -> Column:
-    # ip and the rounded fraction share a sign; |rounded| <= 10**6.
-    carry = frac_abs >= F.lit(_MICRO)
-    int_part = F.abs(ip) + F.when(carry, F.lit(1)).otherwise(F.lit(0))
-    frac = frac_abs - F.when(carry, F.lit(_MICRO)).otherwise(F.lit(0))
-    negative = (x < 0) | ((x == 0) & (x.cast("string") == "-0.0"))
-    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")),
-                    int_part.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 6, "0"))
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(x), F.lit("nan"))
-            .when(x == float("inf"), F.lit("inf"))
-            .when(x == float("-inf"), F.lit("-inf"))
-            .when(finite, text)
-            .otherwise(F.format_string("%.6f", x)))
 
+def _small(size: Column) -> Column:
+    """Text of a number from 0 to below 2**63."""
+    def product(s: Column) -> Column:
+        # The fraction times 1e6 as an exact sum p + err (Dekker's product; 1e6 needs no split).
+        split = s["fr"] * _SPLITTER
+        return F.struct(s["ip"].alias("ip"), s["fr"].alias("fr"), (s["fr"] * float(_MICRO)).alias("p"), (split - (split - s["fr"])).alias("hi"))
 
-def with_fixed6(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add text columns formatted like C ``printf("%f")``.
+    def error(s: Column) -> Column:
+        err = (s["hi"] * float(_MICRO) - s["p"]) + (s["fr"] - s["hi"]) * float(_MICRO)
+        return F.struct(s["ip"].alias("ip"), s["p"].alias("p"), F.rint(s["p"]).alias("n"), err.alias("err"))
+
+    def text(s: Column) -> Column:
+        carry = s["micro"] >= _MICRO
+        return F.concat(F.when(carry, s["ip"] + 1).otherwise(s["ip"]).cast("string"), F.lit("."),
+                        F.lpad(F.when(carry, F.lit(0)).otherwise(s["micro"]).cast("string"), 6, "0"))
+
+    parts = _let(size.cast("bigint"), lambda ip: F.struct(ip.alias("ip"), (size - ip.cast("double")).alias("fr")))
+    rounded = _let(_let(_let(parts, product), error), lambda s: F.struct(s["ip"].alias("ip"), _rounded(s).cast("bigint").alias("micro")))
+    return _let(rounded, text)
+
+
+def _large(size: Column) -> Column:
+    """Text of a finite number from 2**63 on: its leading bits, doubled as often as its exponent says."""
+    def over_base(t: Column) -> Column:
+        return ((t - t % _BASE) / _BASE).cast("bigint")
+
+    def times(digits: Column, factor: Column) -> Column:
+        def step(done: Column, digit: Column) -> Column:
+            return _let(digit * factor + done["carry"], lambda t: F.struct(
+                over_base(t).alias("carry"), F.concat(done["out"], F.array(t % _BASE)).alias("out")))
+
+        start = F.struct(F.lit(0).cast("bigint").alias("carry"), F.array().cast("array<bigint>").alias("out"))
+        return F.aggregate(digits, start, step, lambda s: F.when(s["carry"] > 0, F.concat(s["out"], F.array(s["carry"]))).otherwise(s["out"]))
 
-    ``columns`` maps each new column to the double column it formats.  NaN
-    prints ``nan``, infinities ``inf`` and ``-inf``; negative zero and
+    def text(exponent: Column) -> Column:
+        factors = F.concat(F.array_repeat(F.lit(2 ** 20).cast("bigint"), F.floor(exponent / 20).cast("int")),
+                           F.array(F.pow(F.lit(2.0), exponent % 20).cast("bigint")))
+        bits = _let((size / F.pow(F.lit(2.0), exponent)).cast("bigint"), lambda q: F.array(q % _BASE, over_base(q)))
+        return F.array_join(F.transform(F.reverse(F.aggregate(factors, bits, times)), lambda digit, i: F.when(
+            i == 0, digit.cast("string")).otherwise(F.lpad(digit.cast("string"), 9, "0"))), "")
+
+    return F.concat(_let(F.floor(F.log2(size)) - 54, text), F.lit(".000000"))
+
+
+def fixed6(value: Column) -> Column:
+    """A double printed like C ``printf("%f")``, whatever its size.
+
+    NaN prints ``nan``, infinities ``inf`` and ``-inf``; negative zero and
     negative values that round to zero keep their sign (``-0.000000``).
-    On large tables set ``spark.sql.codegen.hugeMethodLimit=8000``: the JVM leaves
-    longer generated methods uncompiled, which is about five times slower.
     """
-    original = list(df.columns)
-    plans = [(new, src, f"_fx{i}") for i, (new, src) in enumerate(columns.items())]
-    all_stages = [_stages(src, tag) for _, src, tag in plans]
-    out = df
-    done: list[str] = []
-    for depth in range(len(all_stages[0])):
-        new_cols = [col for stages in all_stages for col in stages[depth][0]]
-        carried = [name for stages in all_stages for name in stages[depth][1]]
-        out = out.select(*original, *done, *carried, *new_cols)
-        if depth == len(all_stages[0]) - 1:
-            done = [f"{tag}_txt" for _, _, tag in plans]
-    return out.select(*original, *[F.col(f"{tag}_txt").alias(new) for new, _, tag in plans])
+    def text(v: Column) -> Column:
+        size = F.abs(v)
+        negative = (v < 0) | ((v == 0) & (v.cast("string") == "-0.0"))
+        digits = F.when(size < _BIGINT_LIMIT, _small(size)).when(size == float("inf"), "inf").otherwise(_large(size))
+        return F.when(F.isnan(v), "nan").when(v.isNotNull(), F.concat(F.when(negative, "-").otherwise(""), digits))
+
+    return _let(value.cast("double"), text)
+
+
+def with_fixed6(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add text columns printed by :func:`fixed6`; ``columns`` maps each to the double column it prints."""
+    return df.select("*", *[fixed6(F.col(source)).alias(new) for new, source in columns.items()])
 
 
 def with_log_line(df: DataFrame, out: str = "value", keep: tuple[str, ...] | None = None,

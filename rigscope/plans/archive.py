@@ -364,7 +364,7 @@ def baseline_from_text(spark: SparkSession, archive_root: str, names: DataFrame,
     ``conf=<c>/batch=<b>`` layout are dropped: the conf written in each line
     is the truth."""
     out = target or workspace.new_path(spark, "baseline")
-    lines = archive_io.scan_log_text(spark, archive_root, glob).select("path", "line_no", "value")
+    lines = archive_io.read_log_values(spark, archive_root, glob)
     durations = cycles.durations(logs.clean_logs(lines)).checkpoint(eager=True)
     archive_io.write_baseline(bl.fit_baseline(durations, names), out, overwrite=overwrite)
     return archive_io.read_baseline(spark, out)

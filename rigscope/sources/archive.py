@@ -26,6 +26,19 @@ MAX_LINES_PER_FILE = 2_000_000
 LINES_PER_BLOCK = 1_000_000
 
 
+def _text_reader(spark: SparkSession, root: str, glob: str | None) -> DataFrame:
+    reader = spark.read.format("text")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.load(root)
+
+
+def read_log_values(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """The lines of log text files under ``root`` as ``value`` alone: a plain scan, for
+    jobs to which a line's place does not matter. Numbering lines shuffles the whole archive."""
+    return _text_reader(spark, root, glob).select("value")
+
+
 def scan_log_text(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Read log text files under ``root`` as one row per line.
 
@@ -37,10 +50,7 @@ def scan_log_text(spark: SparkSession, root: str, glob: str | None = None) -> Da
     is never numbered in a single task.
     """
     from rigscope.operators.sequence import positions
-    reader = spark.read.format("text")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
+    df = _text_reader(spark, root, glob)
     extra = [c for c in df.columns if c != "value"]
     base = df.select(
         F.col("_metadata.file_path").alias("path"),
