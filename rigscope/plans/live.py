@@ -21,7 +21,7 @@ from rigscope.streaming import live, outages, publish, refit, runner, segment
 
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.read_topic_stream(spark, "parquet", path=folder, glob="stream_records.parquet")
+    return topic.read_topic_stream(spark, "parquet", path=tables.stream_path(folder, "stream_records"))
 
 
 def _reading_stream(spark: SparkSession, folder: str) -> DataFrame:
