@@ -25,8 +25,7 @@ def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reading_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.readStream.schema(schemas.RAW_READINGS)
-            .option("pathGlobFilter", "raw_readings.parquet").parquet(folder))
+    return spark.readStream.schema(schemas.RAW_READINGS).parquet(tables.stream_path(folder, "raw_readings"))
 
 
 # --- batch reports on recorded records --------------------------------------
