@@ -39,6 +39,7 @@ def stores(spark, scratch):
     live.live_sampling_rate,
     live.live_segment_readings,
     live.live_sketch_thresholds,
+    live.live_threshold_refit,
     live.publish_live_alarms,
 ], ids=lambda job: job.__name__)
 def test_folder_of_files_reads_like_one_file(spark, stores, job):
