@@ -43,6 +43,7 @@ def stores(spark, scratch):
     live.live_slow_cycle_alarms,
     live.parse_stream,
     live.stream_to_archive,
+    live.windowed_cycles,
     live.publish_live_alarms,
 ], ids=lambda job: job.__name__)
 def test_folder_of_files_reads_like_one_file(spark, stores, job):
