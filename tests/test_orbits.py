@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from rigscope import schemas
 from rigscope.operators import orbits, sequence, spectral
+from rigscope.operators.cycles import in_band
+from rigscope.plans import archive
 
 SAMPLES = "conf long, run long, cycle long, path string, line_no long, time double, x double, y double, z double"
 
@@ -73,3 +76,16 @@ def test_ridge_follows_a_changing_tone(spark):
     assert np.allclose([r.freq for r in track], [np.median(peaks[max(0, k - 2):k + 3]) for k in range(19)])
     steps = sorted(r.step for r in sequence.time_steps(readings, block_size=700).collect())
     assert len(steps) == n - 1 and np.allclose(steps, 0.001)
+
+
+@pytest.mark.parametrize("job", [archive.conf_phase_ellipse], ids=lambda job: job.__name__)
+def test_a_longer_archive_takes_more_tasks_not_larger_ones(spark, scratch, monkeypatch, job):
+    dealt = []
+    monkeypatch.setattr(orbits, "LINES_PER_TASK", 40, raising=False)
+    monkeypatch.setattr(orbits, "in_band", lambda d, lo, hi: dealt.append(d.rdd.getNumPartitions()) or in_band(d, lo, hi))
+    for turns in (20, 40):
+        lines = [("a", i, f"{i / 100:f}:{i // 50}:0:1:{np.cos(i / 8):f},{np.sin(i / 8):f},1.0") for i in range(50 * turns)]
+        folder = f"{scratch}/{job.__name__}-{turns}"
+        spark.createDataFrame(lines, schemas.LOG_LINES).write.parquet(f"{folder}/log_lines.parquet")
+        assert job(spark, folder).count() > 0
+    assert dealt == [25, 50]
