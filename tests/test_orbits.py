@@ -78,7 +78,7 @@ def test_ridge_follows_a_changing_tone(spark):
     assert len(steps) == n - 1 and np.allclose(steps, 0.001)
 
 
-@pytest.mark.parametrize("job", [archive.conf_phase_ellipse], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [archive.conf_phase_ellipse, archive.cycle_shape_alarms], ids=lambda job: job.__name__)
 def test_a_longer_archive_takes_more_tasks_not_larger_ones(spark, scratch, monkeypatch, job):
     dealt = []
     monkeypatch.setattr(orbits, "LINES_PER_TASK", 40, raising=False)
@@ -89,3 +89,10 @@ def test_a_longer_archive_takes_more_tasks_not_larger_ones(spark, scratch, monke
         spark.createDataFrame(lines, schemas.LOG_LINES).write.parquet(f"{folder}/log_lines.parquet")
         assert job(spark, folder).count() > 0
     assert dealt == [25, 50]
+
+
+def test_cut_cycles_holds_no_lines(spark):
+    samples = spark.createDataFrame([(1, 2, i // 3, "a", i) for i in range(12)] + [(1, 3, 7, "b", 5)], "conf long, run long, cycle long, path string, line_no long")
+    cut = orbits.cut_cycles(samples)
+    assert sorted(map(tuple, cut.collect())) == [(1, 2, 0), (1, 2, 3), (1, 3, 7)]
+    assert "SortAggregate" not in cut._jdf.queryExecution().executedPlan().toString()
