@@ -78,7 +78,7 @@ def test_ridge_follows_a_changing_tone(spark):
     assert len(steps) == n - 1 and np.allclose(steps, 0.001)
 
 
-@pytest.mark.parametrize("job", [archive.conf_phase_ellipse, archive.cycle_shape_alarms], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [archive.conf_phase_ellipse, archive.conf_cycle_shape, archive.cycle_shape_alarms], ids=lambda job: job.__name__)
 def test_a_longer_archive_takes_more_tasks_not_larger_ones(spark, scratch, monkeypatch, job):
     dealt = []
     monkeypatch.setattr(orbits, "LINES_PER_TASK", 40, raising=False)
