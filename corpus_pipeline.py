@@ -21,9 +21,7 @@ def set_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Write each text's language into ``lang``, whatever stood there, and drop texts
     in which none can be told: null, or without a letter."""
     found = language.language_of(F.col("text"), language.learn_prototypes(docs))
-    # Written first: a filter on the result would have it computed twice.
-    told = staged(docs.withColumn("lang", found["lang_pred"]), "told")
-    return told.where(F.col("lang") != language.UNDETERMINED)
+    return docs.withColumn("lang", found["lang_pred"]).where(F.col("lang") != language.UNDETERMINED)
 
 
 def _with_row(docs: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             scores.extend(np.clip(cosines[np.arange(len(best)), best], 0, 1))
         return pd.DataFrame({"lang_pred": found, "score": scores})
 
-    return compare(text)
+    # Spark repeats a deterministic function below a filter on its result.
+    return compare.asNondeterministic()(text)
 
 
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
