@@ -11,8 +11,10 @@ byte are stitched to the start of the next piece.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -57,13 +59,13 @@ class PieceCodec:
         cut = [WORD_END.split(text) for text in texts]
         if len(self._words) > _REMEMBERED:
             self._words.clear()
-        new = [word for word in {word for words in cut for word in words} if word not in self._words]
+        new = list(set(chain.from_iterable(cut)).difference(self._words))
         # A letter before the word keeps the model from adding a blank.
         for word, ids in zip(new, self._model.encode([f"a{word}" for word in new], num_threads=1)):
             ids = ids[len(self._lead):]
             same = b"".join(map(self.spelling.__getitem__, ids)) == word.encode()
-            self._words[word] = np.array(ids, "<u4").tobytes() if same else None
-        found = [[self._words[word] for word in words] for words in cut]
+            self._words[word] = array("I", ids).tobytes() if same else None
+        found = [list(map(self._words.__getitem__, words)) for words in cut]
         return [None if None in ids else b"".join(ids) for ids in found]
 
 

@@ -14,7 +14,6 @@ of the second while both are there. Exactly one token that ends the prefix passe
 from __future__ import annotations
 
 import json
-import os
 import re
 import struct
 from array import array
@@ -29,9 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A token never crosses from a word into the blanks after it.
-WORD_END = re.compile(r"(?<=\S)(?= )")
-#: How byte-level files cut words into pieces that are encoded each.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+WORD_END = re.compile(r"(?= )(?<=\S)")
+#: How byte-level files cut words into pieces that are encoded each; the most frequent kind is tried first.
+_PIECE = regex.compile(r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Characters of which every Unicode version in use says the same. Texts with others
 #: are left to ``tokenizers`` to cut.
 _SETTLED = re.compile("[\x00-\u0557\u0590-\u0887\u0900-\u0c5b\u0d00-\u206f\u3000-\ua7cd\uac00-\uffff\U0001f000-\U0002a6df]*")
@@ -93,13 +92,22 @@ class TokenTrie:
                 reached.add(token)
                 self._tokens.add_word(text, (token, len(text)))
         self._tokens.make_automaton()
-        self._fits = lru_cache(1 << 17)(lambda a, b: self._first_merge_across(a, b) == _NEVER)
+        self._fits = lru_cache(1 << 17)(self._stay_apart)
 
     def _first_merge_across(self, a: int, b: int) -> int:
         """The first merge between the end of ``a`` and the start of ``b``. Of equal merges the leftmost goes first."""
         return min((rank for end, until in self._ends[a] for start, before in self._starts[b]
                     if (rank := self._ranks.get((end, start), _NEVER)) < until and rank <= before), default=_NEVER)
 
+    def _stay_apart(self, a: int, b: int) -> bool:
+        """Whether nothing merges between the end of ``a`` and the start of ``b``."""
+        for end, until in self._ends[a]:
+            for start, before in self._starts[b]:
+                rank = self._ranks.get((end, start))
+                if rank is not None and rank < until and rank <= before:
+                    return False
+        return True
+
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Every word and its tokens. In sorted order the words walk their trie depth
         first: ``last`` holds the last token of each prefix on the path to the node."""
@@ -107,8 +115,12 @@ class TokenTrie:
         last: list[int] = []
         path = ""
         for word in sorted(words):
-            del last[len(os.path.commonprefix((path, word))):]
-            known = len(last)
+            known = 0
+            for here, before in zip(word, path):
+                if here != before:
+                    break
+                known += 1
+            del last[known:]
             for end, (token, length) in self._tokens.iter(word):  # what ends at each place, longest first
                 if end == known and (length > end or fits(last[end - length], token)):
                     last.append(token)
@@ -152,7 +164,7 @@ class TextCodec:
             self._ids = dict(self._mark_ids)
         spelled = {piece.encode().decode("latin-1"): piece for piece in pieces if piece not in self._ids}
         for word, ids in self._trie.encode(spelled):
-            self._ids[spelled[word]] = struct.pack(f"<{len(ids)}I", *ids)
+            self._ids[spelled[word]] = array("I", ids).tobytes()
 
     def encode(self, texts: list[str | None], marks: bool = True) -> list[bytes]:
         """The ids of each text (None: empty) as little-endian 32-bit integers. With
